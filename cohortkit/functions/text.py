@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def concat_name(first: Column | str, last: Column | str) -> Column:
@@ -25,7 +26,7 @@ def _normalize(values: pd.Series) -> pd.Series:
         na_action="ignore")
 
 
-_normalize_udf = F.pandas_udf(_normalize, "string")
+_normalize_udf = F.pandas_udf(_normalize, StringType())
 
 
 def normalize_name(c: Column | str) -> Column:
