@@ -38,7 +38,7 @@ def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
 
 
-def patients_from_csv(rows: DataFrame, strict: bool = True) -> DataFrame:
+def patients_from_csv(rows: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ingest transform: one patients row per delivered row.
 
     With ``strict`` a malformed birth date fails the job; otherwise such rows
@@ -50,6 +50,7 @@ def patients_from_csv(rows: DataFrame, strict: bool = True) -> DataFrame:
         concat_name("FIRST", "LAST").alias("full_name"),
         F.col("GENDER"),
         F.col("RACE"),
+        *[F.col(c) for c in keep],
     )
 
 

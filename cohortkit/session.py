@@ -13,6 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Version of the lake folder layout; a new layout starts new tables and
+# streaming checkpoints instead of resuming incompatible ones.
+LAKE_LAYOUT = "v1"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -60,7 +64,7 @@ def dataset_tag(source: str) -> str:
 
 def lake_root(spark: SparkSession, source: str) -> str:
     """Stable lake folder for tables derived from the source folder ``source``."""
-    return f"{workspace(spark)}/cohortkit/{dataset_tag(source)}"
+    return f"{workspace(spark)}/cohortkit/{LAKE_LAYOUT}/{dataset_tag(source)}"
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
