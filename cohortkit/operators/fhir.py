@@ -58,8 +58,9 @@ def bundle_entries(bundles: DataFrame, json_col: str = "raw_json_data",
 
 def has_resource(entry: Column | str = "entry") -> Column:
     """The element is an object holding a non-null ``resource`` object."""
-    return json_type(F.try_variant_get(entry if isinstance(entry, Column) else F.col(entry),
-                                       "$.resource", "variant")) == "OBJECT"
+    resource = F.try_variant_get(entry if isinstance(entry, Column) else F.col(entry),
+                                 "$.resource", "variant")
+    return F.coalesce(json_type(resource) == "OBJECT", F.lit(False))
 
 
 def filter_resource_type(entries: DataFrame, resource_type: str) -> DataFrame:

@@ -52,7 +52,7 @@ def bin_width(min_col: Column, max_col: Column, max_bins: int = 20) -> Column:
         return ((x - F.pmod(x, w)) / w).cast("long")
 
     fits = F.filter(widths, lambda w: floor_div(max_col, w) - floor_div(min_col, w) + 1 <= max_bins)
-    return F.element_at(fits, 1)
+    return F.try_element_at(fits, F.lit(1))
 
 
 def value_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:

@@ -46,6 +46,10 @@ def upsert_encounters(spark: SparkSession, landing: str, lake: str, checkpoint:
 
     stream = file_stream(spark, landing, "parquet", ENCOUNTER_SCHEMA, name_glob, max_files)
     run_until_caught_up(stream, apply, checkpoint)
+    if not list_loads(spark, current):
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(
+            CURRENT_COLUMNS, ("string", "timestamp", "timestamp", "string", "string", "double",
+                              "timestamp"))))
     return table_scan(spark, current).select(*CURRENT_COLUMNS)
 
 
