@@ -46,16 +46,29 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.select(*cols)
 
 
-def latest_encounters(encounters: DataFrame, count_as: str | None = None) -> DataFrame:
+def latest_encounters(encounters: DataFrame, count_as: str | None = None,
+                      columns: Sequence[str] | None = None) -> DataFrame:
     """Current version of each encounter: non-NULL Id, greatest ingested_at,
-    then greatest TOTAL_CLAIM_COST, then greatest PAYER_COVERAGE."""
-    return pick_per_key(encounters.where(F.col("Id").isNotNull()), ["Id"],
-                        ENCOUNTER_VERSION_ORDER, greatest=True, count_as=count_as)
+    then greatest TOTAL_CLAIM_COST, then greatest PAYER_COVERAGE.
 
+    ``columns`` limits the carried payload to what the caller uses, so the
+    scan reads only those columns (a struct built before an aggregate is not
+    pruned afterwards).
+    """
+    df = encounters.where(F.col("Id").isNotNull())
+    if columns is not None:
+        keep = ["Id", *ENCOUNTER_VERSION_ORDER]
+        df = df.select(*keep, *[c for c in columns if c not in keep])
+    return pick_per_key(df, ["Id"], ENCOUNTER_VERSION_ORDER, greatest=True, count_as=count_as)
 
-def first_copies(messages: DataFrame) -> DataFrame:
+
+def first_copies(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per message_id: the copy that arrived first, ties by the
-    smallest VALUE with NULL first.  Redelivered and exact copies collapse."""
+    smallest VALUE with NULL first.  Redelivered and exact copies collapse.
+    ``columns`` limits the carried payload (and so the scan)."""
+    if columns is not None:
+        keep = ["message_id", "arrived_at", "VALUE"]
+        messages = messages.select(*keep, *[c for c in columns if c not in keep])
     return pick_per_key(messages, ["message_id"], ["arrived_at", "VALUE"], greatest=False)
 
 

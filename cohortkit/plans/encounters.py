@@ -35,8 +35,10 @@ ENCOUNTER_RENAMES = {
 }
 
 
-def _latest(spark: SparkSession, root: str, count_as: str | None = None) -> DataFrame:
-    return latest_encounters(read_table(spark, root, "encounter_extract"), count_as)
+def _latest(spark: SparkSession, root: str, *columns: str, count_as: str | None = None) -> DataFrame:
+    """Current encounter versions carrying ``columns`` (all when none given)."""
+    return latest_encounters(read_table(spark, root, "encounter_extract"), count_as,
+                             list(columns) if columns else None)
 
 
 def _organizations(spark: SparkSession, root: str, *cols: str) -> DataFrame:
@@ -68,7 +70,8 @@ def encounter_latest_version(spark: SparkSession, root: str, lake: str | None =
     published as a full replace, so applying the same rows again changes
     nothing."""
     lake = lake or lake_root(spark, root)
-    current = _latest(spark, root, count_as="versions").select(
+    current = _latest(spark, root, "START", "STOP", "PATIENT", "ORGANIZATION", "ENCOUNTERCLASS",
+                      count_as="versions").select(
         F.col("Id").alias("encounter_id"), F.col("START").alias("start_ts"),
         F.col("STOP").alias("stop_ts"), F.col("PATIENT").alias("patient_id"),
         F.col("ORGANIZATION").alias("organization_id"),
@@ -81,7 +84,7 @@ def encounter_latest_version(spark: SparkSession, root: str, lake: str | None =
 
 def encounter_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Current encounters whose patient or organization is unknown or missing."""
-    latest = _latest(spark, root)
+    latest = _latest(spark, root, "PATIENT", "ORGANIZATION")
     known_patients = (read_table(spark, root, "patient_extract")
                       .where(F.col("Id").isNotNull()).select(F.col("Id").alias("pid")).distinct()
                       .withColumn("known_patient", F.lit(True)))
@@ -101,7 +104,7 @@ def encounter_interval_errors(spark: SparkSession, root: str) -> DataFrame:
     """Current encounters with no stop time or a stop before the start."""
     problem = (F.when(F.col("STOP").isNull(), "no_stop")
                .when(F.col("STOP") < F.col("START"), "stop_before_start"))
-    return (_latest(spark, root).withColumn("problem", problem)
+    return (_latest(spark, root, "START", "STOP").withColumn("problem", problem)
             .where(F.col("problem").isNotNull())
             .select(F.col("Id").alias("encounter_id"), F.col("START").alias("start_ts"),
                     F.col("STOP").alias("stop_ts"), "problem"))
@@ -109,7 +112,7 @@ def encounter_interval_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_encounter_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per patient: encounters, first and last start, inpatient stays, cost."""
-    return (_latest(spark, root).where(F.col("PATIENT").isNotNull())
+    return (_latest(spark, root, "PATIENT", "START", "ENCOUNTERCLASS").where(F.col("PATIENT").isNotNull())
             .groupBy(F.col("PATIENT").alias("patient_id")).agg(
                 F.count(F.lit(1)).alias("encounters"),
                 F.min("START").alias("first_start"), F.max("START").alias("last_start"),
@@ -119,7 +122,7 @@ def patient_encounter_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def org_monthly_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Monthly encounters, distinct patients and claim cost per organization."""
-    return (_latest(spark, root)
+    return (_latest(spark, root, "ORGANIZATION", "START", "PATIENT")
             .groupBy(F.col("ORGANIZATION").alias("organization_id"),
                      F.date_format("START", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("encounters"),
@@ -129,7 +132,7 @@ def org_monthly_encounters(spark: SparkSession, root: str) -> DataFrame:
 
 def _with_org(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     orgs = _organizations(spark, root, *cols)
-    latest = _latest(spark, root)
+    latest = _latest(spark, root, "ORGANIZATION")
     return latest.join(orgs, latest["ORGANIZATION"] == orgs["Id"]).drop(orgs["Id"])
 
 
@@ -161,15 +164,19 @@ def org_state_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def org_top_patients(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Each organization's ``k`` patients with the most encounters."""
-    counts = (_latest(spark, root)
+    """Each organization's ``k`` patients with the most encounters.
+
+    Spark limits each organization to ``k`` rows per task before the shuffle
+    (partial WindowGroupLimit), so the dominant hospital ships at most ``k``
+    rows from every task.
+    """
+    counts = (_latest(spark, root, "ORGANIZATION", "PATIENT")
               .where(F.col("ORGANIZATION").isNotNull() & F.col("PATIENT").isNotNull())
               .groupBy(F.col("ORGANIZATION").alias("organization_id"),
                        F.col("PATIENT").alias("patient_id"))
               .agg(F.count(F.lit(1)).alias("encounters")))
     top = top_k_per_group(counts, ["organization_id"],
-                          [F.desc("encounters"), F.asc("patient_id")], k,
-                          salt_on=["patient_id"])
+                          [F.desc("encounters"), F.asc("patient_id")], k)
     return top.select("organization_id", "rank", "patient_id", "encounters")
 
 
@@ -189,7 +196,7 @@ def _valid_spans(df: DataFrame) -> DataFrame:
 def encounter_length_of_stay(spark: SparkSession, root: str) -> DataFrame:
     """Length of stay in minutes per encounter class: count, mean, min, max
     and lower median."""
-    stays = _valid_spans(_latest(spark, root)).withColumn(
+    stays = _valid_spans(_latest(spark, root, "ENCOUNTERCLASS", "START", "STOP")).withColumn(
         "minutes", minutes_between(F.col("START"), F.col("STOP")))
     return stays.groupBy(F.col("ENCOUNTERCLASS").alias("encounter_class")).agg(
         F.count(F.lit(1)).alias("encounters"), F.avg("minutes").alias("avg_minutes"),
@@ -198,7 +205,8 @@ def encounter_length_of_stay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _inpatient_stays(spark: SparkSession, root: str) -> DataFrame:
-    return _valid_spans(_latest(spark, root).where(F.col("ENCOUNTERCLASS") == "inpatient"))
+    return _valid_spans(_latest(spark, root, "ENCOUNTERCLASS", "START", "STOP", "PATIENT", "ORGANIZATION")
+                        .where(F.col("ENCOUNTERCLASS") == "inpatient"))
 
 
 def inpatient_readmissions_30d(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +225,7 @@ def inpatient_daily_census(spark: SparkSession, root: str, year: int = 2024) ->
 
 def encounter_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of a patient's current encounters whose time spans overlap."""
-    spans = _valid_spans(_latest(spark, root))
+    spans = _valid_spans(_latest(spark, root, "PATIENT", "START", "STOP"))
     return overlapping_pairs(spans, key="PATIENT", id_col="Id", start="START", stop="STOP") \
         .withColumnRenamed("PATIENT", "patient_id")
 
@@ -228,7 +236,7 @@ def encounter_class_by_age_band(spark: SparkSession, root: str) -> DataFrame:
               .select("Id", strict_date("BIRTHDATE").alias("birth_date"))
               .where(F.col("Id").isNotNull() & F.col("birth_date").isNotNull())
               .groupBy("Id").agg(F.max("birth_date").alias("birth_date")))
-    latest = _latest(spark, root)
+    latest = _latest(spark, root, "ENCOUNTERCLASS", "PATIENT", "START")
     joined = latest.join(births.withColumnRenamed("Id", "pid"),
                          latest["PATIENT"] == F.col("pid"), "left")
     age = F.year("START") - F.year("birth_date")
@@ -240,7 +248,8 @@ def encounter_class_by_age_band(spark: SparkSession, root: str) -> DataFrame:
 def claim_cost_model(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares fit of claim cost on duration in hours and encounter
     class (ambulatory is the baseline)."""
-    rows = _valid_spans(_latest(spark, root)).where(F.col("TOTAL_CLAIM_COST").isNotNull())
+    rows = _valid_spans(_latest(spark, root, "START", "STOP", "ENCOUNTERCLASS")).where(
+        F.col("TOTAL_CLAIM_COST").isNotNull())
     rows = rows.withColumn("hours", (F.unix_micros("STOP") - F.unix_micros("START")) / 3.6e9)
     coefficients = category_ols(rows, "TOTAL_CLAIM_COST", "hours", "ENCOUNTERCLASS", "ambulatory")
     return spark.createDataFrame(coefficients, "term string, coefficient double")

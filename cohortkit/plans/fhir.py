@@ -217,7 +217,8 @@ def condition_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def encounter_source_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Encounters matched between the extract and FHIR Encounter resources."""
-    extract = latest_encounters(read_table(spark, root, "encounter_extract")).select(
+    extract = latest_encounters(read_table(spark, root, "encounter_extract"),
+                                columns=["START", "ENCOUNTERCLASS"]).select(
         F.col("Id").alias("encounter_id"), F.col("START").alias("x_start"),
         F.col("ENCOUNTERCLASS").alias("x_class"))
     rows = (_resources(spark, root, "Encounter", keep=("bundle_id", "received_at"))

@@ -33,13 +33,14 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "observation_stream")
 
 
-def readings(spark: SparkSession, root: str) -> DataFrame:
-    return first_copies(_stream(spark, root))
+def readings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Deduplicated readings carrying ``columns`` (all when none given)."""
+    return first_copies(_stream(spark, root), list(columns) if columns else None)
 
 
 def observation_latest_value(spark: SparkSession, root: str) -> DataFrame:
     """The most recent reading of every code for every patient."""
-    picked = pick_per_key(readings(spark, root).select("PATIENT", "CODE", "DATE", "message_id",
+    picked = pick_per_key(readings(spark, root, "PATIENT", "CODE", "DATE", "UNITS").select("PATIENT", "CODE", "DATE", "message_id",
                                                        "VALUE", "UNITS"),
                           ["PATIENT", "CODE"], ["DATE", "message_id"], greatest=True)
     return picked.select("PATIENT", "CODE", "DATE", "VALUE", "UNITS", "message_id")
@@ -47,7 +48,7 @@ def observation_latest_value(spark: SparkSession, root: str) -> DataFrame:
 
 def observation_daily_code_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily count, mean and sample standard deviation per code."""
-    r = readings(spark, root).withColumn("value", clean_number("VALUE"))
+    r = readings(spark, root, "CODE", "DATE").withColumn("value", clean_number("VALUE"))
     return (r.groupBy("CODE", F.to_date("DATE").alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count("value").alias("numeric_readings"),
@@ -76,7 +77,7 @@ def observation_value_quarantine(spark: SparkSession, root: str, lake: str | Non
     lake = lake or lake_root(spark, root)
     reason = (F.when(F.col("VALUE").isNull(), "null_value")
               .when(clean_number("VALUE").isNull(), "not_numeric"))
-    bad = (readings(spark, root).where(F.col("TYPE") == "numeric")
+    bad = (readings(spark, root, "TYPE", "CODE").where(F.col("TYPE") == "numeric")
            .select("message_id", "CODE", "VALUE", reason.alias("reason"))
            .where(F.col("reason").isNotNull()))
     table_write(bad, f"{lake}/observations_quarantine")
@@ -87,7 +88,7 @@ def vital_threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One alert per numeric vital reading outside its code's safe range."""
     low = F.create_map(*[x for code, (lo, _) in VITAL_RANGES.items() for x in (F.lit(code), F.lit(lo))])
     high = F.create_map(*[x for code, (_, hi) in VITAL_RANGES.items() for x in (F.lit(code), F.lit(hi))])
-    r = (readings(spark, root).where(F.col("CODE").isin(*VITAL_RANGES))
+    r = (readings(spark, root, "PATIENT", "CODE", "DATE").where(F.col("CODE").isin(*VITAL_RANGES))
          .withColumn("value", clean_number("VALUE"))
          .withColumn("lo", low[F.col("CODE")]).withColumn("hi", high[F.col("CODE")]))
     alert = (F.when(F.col("value") < F.col("lo"), "low")
@@ -103,8 +104,10 @@ def vitals_enriched_stream(spark: SparkSession, root: str) -> DataFrame:
     Readings without an encounter bypass the join (NULL keys would all land
     in one shuffle partition); a hot encounter is split by AQE's skew join.
     """
-    r = readings(spark, root).select("message_id", "PATIENT", "CODE", "DATE", "ENCOUNTER")
-    enc = latest_encounters(read_table(spark, root, "encounter_extract")).select(
+    r = readings(spark, root, "PATIENT", "CODE", "DATE", "ENCOUNTER").select(
+        "message_id", "PATIENT", "CODE", "DATE", "ENCOUNTER")
+    enc = latest_encounters(read_table(spark, root, "encounter_extract"),
+                            columns=["ENCOUNTERCLASS", "ORGANIZATION"]).select(
         F.col("Id").alias("ENCOUNTER"), F.col("ENCOUNTERCLASS").alias("encounter_class"),
         F.col("ORGANIZATION").alias("organization_id"))
     orgs = broadcast_if_small(read_table(spark, root, "organizations")
@@ -123,7 +126,7 @@ def vitals_enriched_stream(spark: SparkSession, root: str) -> DataFrame:
 def approx_vital_percentiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Median and 95th percentile of each numeric vital-sign code from
     mergeable quantile sketches (rank error at most n / ``accuracy``)."""
-    r = (readings(spark, root).where(F.col("CATEGORY") == "vital-signs")
+    r = (readings(spark, root, "CATEGORY", "CODE").where(F.col("CATEGORY") == "vital-signs")
          .withColumn("value", clean_number("VALUE")).where(F.col("value").isNotNull()))
     return (r.groupBy("CODE").agg(
         F.count(F.lit(1)).alias("n"),
@@ -148,8 +151,8 @@ def approx_top_patients_by_readings(spark: SparkSession, root: str, k: int = 20)
 
 
 def _numeric_vitals(spark: SparkSession, root: str) -> DataFrame:
-    return (readings(spark, root).withColumn("value", clean_number("VALUE"))
-            .where(F.col("value").isNotNull()))
+    return (readings(spark, root, "PATIENT", "CODE", "CATEGORY", "DATE")
+            .withColumn("value", clean_number("VALUE")).where(F.col("value").isNotNull()))
 
 
 def vitals_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +184,7 @@ def vitals_sliding_windows(spark: SparkSession, root: str) -> DataFrame:
 def observation_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Each patient's readings grouped into sessions split by gaps of more
     than ``gap_minutes``."""
-    r = readings(spark, root).select("PATIENT", "DATE", "CODE")
+    r = readings(spark, root, "PATIENT", "DATE", "CODE").select("PATIENT", "DATE", "CODE")
     with_start = session_starts(r, "PATIENT", "DATE", gap_minutes * 60)
     return (with_start.groupBy("PATIENT", "session_start")
             .agg((F.max("DATE") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
