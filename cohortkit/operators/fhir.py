@@ -50,6 +50,17 @@ def explode_entries(parsed: DataFrame, keep: Sequence[str] = ("bundle_id",)) ->
         json_text("entry", "$.resource.id").alias("resource_id"))
 
 
+def json_explode(df: DataFrame, col: str, path: str = "$.entry", strict: bool = False,
+                 out: str = "element", index: str = "position") -> DataFrame:
+    """One row per element of the JSON array at ``path`` of the text column
+    ``col``, with its zero-based position.  A missing, NULL or non-array
+    value gives no rows; malformed text fails the job when ``strict``,
+    otherwise gives no rows."""
+    parse = F.parse_json if strict else F.try_parse_json
+    return (df.select("*", F.posexplode(F.try_variant_get(parse(F.col(col)), path, "array<variant>"))
+                      .alias(index, out)))
+
+
 def bundle_entries(bundles: DataFrame, json_col: str = "raw_json_data",
                    keep: Sequence[str] = ("bundle_id",), strict: bool = False) -> DataFrame:
     """Parse and explode in one go; see ``explode_entries``."""

@@ -26,6 +26,11 @@ def average_age_expr(col: str = "birth_date", as_of_year: int = 2024) -> Column:
     return F.lit(float(as_of_year)) - F.avg(F.year(col))
 
 
+def average_age(df: DataFrame, col: str = "birth_date", as_of_year: int = 2024) -> DataFrame:
+    """One row: reference year minus the mean birth year (unrounded)."""
+    return df.agg(average_age_expr(col, as_of_year).alias("average_age"))
+
+
 def dashboard_metrics(df: DataFrame, col: str = "birth_date", as_of_year: int = 2024) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("total_patients"),
                   average_age_expr(col, as_of_year).alias("average_age"))
@@ -41,6 +46,11 @@ def distribution(df: DataFrame, col: str = "GENDER") -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
 
+def gender_distribution(df: DataFrame, col: str = "GENDER") -> DataFrame:
+    """Count and share per gender value: the data behind the pie chart."""
+    return distribution(df, col)
+
+
 def bin_width(min_col: Column, max_col: Column, max_bins: int = 20) -> Column:
     """Smallest width w in 1, 2, 5, 10, 20, ... with
     floor(max/w) - floor(min/w) + 1 <= max_bins."""
@@ -83,6 +93,12 @@ def histogram(df: DataFrame, col: str = "age", max_bins: int = 20, width: int |
             .select(*by, "bin_start", (F.col("bin_start") + w).alias("bin_end"), "n"))
 
 
+def age_histogram(df: DataFrame, col: str = "age", max_bins: int = 20,
+                  width: int | None = None) -> DataFrame:
+    """Equal-width age bins ``bin_start, bin_end, n``: the age chart's data."""
+    return histogram(df, col, max_bins, width)
+
+
 def preview(df: DataFrame, n: int = 100, order_by: Sequence[str] | None = None) -> DataFrame:
     """First ``n`` rows in a repeatable order (ascending, NULLs last)."""
     order = order_by if order_by is not None else df.columns
