@@ -159,8 +159,9 @@ def vitals_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
     """Hourly tumbling windows of numeric vital signs per patient and code.
 
     A reading counts only if it arrived no later than two hours after its
-    window closed, the same rule a streaming job with a two-hour watermark
-    applies (see ``cohortkit.streaming.vitals``); here it is applied exactly.
+    window closed.  This is the batch form over a whole table; the streaming
+    job in ``cohortkit.streaming.vitals`` produces the same rows window by
+    window as data arrives.
     """
     r = (_numeric_vitals(spark, root).where(F.col("CATEGORY") == "vital-signs")
          .withColumn("w", F.window("DATE", "1 hour"))

@@ -7,9 +7,10 @@ import pytest
 from cohortkit.plans import encounters, fhir, history, linkage, observations, patients
 from cohortkit.plans.sql import reference_sql
 from cohortkit.streaming import bundles, encounters as encounter_stream, observations as obs_stream
+from cohortkit.streaming import vitals
 from compare import diff, duckdb_connection, duckdb_rows, spark_rows
 
-MODULES = (patients, encounters, fhir, history, linkage, observations, bundles,
+MODULES = (vitals, patients, encounters, fhir, history, linkage, observations, bundles,
            encounter_stream, obs_stream)
 SQL = reference_sql()
 
@@ -32,3 +33,11 @@ def test_matches_reference(spark, data_dir, scratch, name, scale):
     got = spark_rows(df)
     assert list(df.columns) == list(columns)
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("name", ["vitals_hourly_windows", "vitals_sliding_windows"])
+def test_batch_windows_match_reference(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.001"
+    df = getattr(observations, name)(spark, folder)
+    columns, expected = duckdb_rows(duckdb_connection(folder), SQL[name])
+    assert spark_rows(df) == expected

@@ -11,6 +11,7 @@ from cohortkit.streaming.bundles import flatten_bundles
 from cohortkit.streaming.encounters import upsert_encounters
 from cohortkit.streaming.observations import ingest_observations
 from cohortkit.streaming.patients import ingest_patient_arrivals
+from cohortkit.streaming.vitals import hourly_vital_windows
 
 T0 = dt.datetime(2024, 5, 1, 8, 0)
 
@@ -109,3 +110,29 @@ def test_patient_arrivals_keep_greatest_delivery(spark, scratch):
     assert [(r.patient_id, r.full_name, r.delivery) for r in out.collect()] == [("1", "A Z", "2024-04-01")]
     assert ingest_patient_arrivals(spark, landing, f"{scratch}/lake", f"{scratch}/ck").count() == 1
     assert spark.read.parquet(f"{scratch}/lake/patients_arrival_quarantine").count() == 1
+
+
+def test_hourly_windows_across_batches(spark, scratch):
+    landing = f"{scratch}/landing"
+    now = time.time()
+
+    def reading(mid, hour, minute, value, arrive_hour, arrive_minute):
+        event = T0.replace(hour=hour, minute=minute)
+        arrived = T0.replace(hour=arrive_hour, minute=arrive_minute)
+        return (mid, event, "p1", None, "vital-signs", "VS-001", "Heart rate", value, "/min", "numeric", arrived)
+
+    first = [reading(1, 10, 5, "70", 10, 6), reading(2, 10, 50, "80", 10, 51), reading(3, 9, 10, "60", 9, 11)]
+    second = [reading(4, 10, 30, "90", 12, 30),   # window 10-11 closed at 11:00, 1.5 h late: kept
+              reading(5, 9, 40, "99", 12, 30),    # window 9-10 closed at 10:00, 2.5 h late: dropped
+              reading(2, 10, 50, "85", 12, 31),   # redelivered copy: ignored
+              reading(6, 13, 0, "75", 13, 1)]
+    land(spark, spark.createDataFrame(first, SCHEMA), landing, "a", now - 100)
+    out = hourly_vital_windows(spark, landing, f"{scratch}/lake")
+    assert sorted((r.window_start.hour, r.n) for r in out.collect()) == [(9, 1), (10, 2)]
+    land(spark, spark.createDataFrame(second, SCHEMA), landing, "b", now - 50)
+    out = hourly_vital_windows(spark, landing, f"{scratch}/lake")
+    got = sorted((r.window_start.hour, r.n, r.min_value, r.max_value) for r in out.collect())
+    assert got == [(9, 1, 60.0, 60.0), (10, 3, 70.0, 90.0), (13, 1, 75.0, 75.0)]
+    closed = sorted(r.window_start.hour for r in spark.read.parquet(f"{scratch}/lake/vitals_hourly").collect())
+    assert closed == [9, 10]
+    assert hourly_vital_windows(spark, landing, f"{scratch}/lake").count() == 3
