@@ -241,3 +241,18 @@ def encounter_source_reconcile(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("in_fhir", F.lit(False)).alias("in_fhir"),
         match("x_start", "f_start").alias("start_match"),
         match("x_class", "f_class").alias("class_match"))
+
+
+def condition_onset_before_birth(spark: SparkSession, root: str) -> DataFrame:
+    """Condition resources whose onset day (UTC) precedes the birth date of
+    the current version of the Patient they refer to."""
+    births = (_latest_patient_resources(spark, root)
+              .select("patient_id", strict_date(F.try_variant_get("resource_content", "$.birthDate",
+                                                                  "string")).alias("birth_date"))
+              .where(F.col("birth_date").isNotNull()))
+    conditions = (_resources(spark, root, "Condition")
+                  .select("bundle_id", *fhir.condition_fields())
+                  .where(F.col("onset").isNotNull() & F.col("patient_id").isNotNull()))
+    return (conditions.join(births, "patient_id")
+            .where(F.to_date("onset") < F.col("birth_date"))
+            .select("bundle_id", "condition_id", "patient_id", "code", "onset", "birth_date"))

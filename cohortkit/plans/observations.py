@@ -190,3 +190,28 @@ def observation_sessions(spark: SparkSession, root: str, gap_minutes: int = 30)
     return (with_start.groupBy("PATIENT", "session_start")
             .agg((F.max("DATE") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
                  F.count(F.lit(1)).alias("n"), F.countDistinct("CODE").alias("codes")))
+
+
+def observation_outside_encounter(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose event time lies outside the span of the encounter they
+    name: before its START, or after its STOP when it has one.
+
+    Readings without an encounter never enter the join; a hot encounter (one
+    monitored stay sending a large share of readings) is split by AQE's skew
+    join handling.
+    """
+    r = (readings(spark, root, "PATIENT", "ENCOUNTER", "CODE", "DATE")
+         .where(F.col("ENCOUNTER").isNotNull()))
+    enc = latest_encounters(read_table(spark, root, "encounter_extract"),
+                            columns=["START", "STOP"]).select(
+        F.col("Id").alias("ENCOUNTER"), F.col("START").alias("start_ts"),
+        F.col("STOP").alias("stop_ts"))
+    joined = r.join(enc, "ENCOUNTER")
+    before = F.col("DATE") < F.col("start_ts")
+    after = F.col("stop_ts").isNotNull() & (F.col("DATE") > F.col("stop_ts"))
+    minutes = F.when(before, F.unix_micros("start_ts") - F.unix_micros("DATE")) \
+        .otherwise(F.unix_micros("DATE") - F.unix_micros("stop_ts")) / 6e7
+    return (joined.where(before | after)
+            .select("message_id", "PATIENT", "ENCOUNTER", "CODE", "DATE", "start_ts", "stop_ts",
+                    F.when(before, "before_start").otherwise("after_stop").alias("problem"),
+                    minutes.alias("minutes_outside")))

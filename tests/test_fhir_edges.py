@@ -75,3 +75,34 @@ def test_indented_bundle_file(spark, scratch):
 def test_single_parse_per_bundle(spark):
     plan = fhir.patients_from_fhir(bundles(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parse_json") <= 1
+
+
+def test_condition_onset_before_birth(spark, scratch):
+    import datetime as dt
+    import json
+    import os
+
+    from cohortkit.plans.fhir import condition_onset_before_birth
+
+    def bundle(bid, received, entries):
+        return (bid, json.dumps({"entry": [{"resource": e} for e in entries]}), "f", received)
+
+    # Made-up patients and conditions, written for this test.
+    rows = [
+        bundle(1, dt.datetime(2024, 1, 1), [
+            {"resourceType": "Patient", "id": "p1", "birthDate": "1990-05-01"},
+            {"resourceType": "Condition", "id": "c1", "subject": {"reference": "urn:uuid:p1"},
+             "code": {"coding": [{"code": "X"}]}, "onsetDateTime": "1990-04-30T23:00:00Z"},
+            {"resourceType": "Condition", "id": "c2", "subject": {"reference": "Patient/p1"},
+             "onsetDateTime": "1990-05-01T00:00:00Z"}]),
+        bundle(2, dt.datetime(2024, 6, 1), [
+            {"resourceType": "Patient", "id": "p1", "birthDate": "1991-01-01"},
+            {"resourceType": "Condition", "id": "c3", "subject": {"reference": "urn:uuid:p2"},
+             "onsetDateTime": "1900-01-01T00:00:00Z"}]),
+    ]
+    folder = f"{scratch}/data"
+    os.makedirs(folder)
+    spark.createDataFrame(rows, "bundle_id bigint, raw_json_data string, source_file string, "
+                                "received_at timestamp").coalesce(1).write.parquet(f"{folder}/fhir_bundles.parquet")
+    got = sorted((r.condition_id, r.birth_date) for r in condition_onset_before_birth(spark, folder).collect())
+    assert got == [("c1", dt.date(1991, 1, 1)), ("c2", dt.date(1991, 1, 1))]
