@@ -11,12 +11,15 @@ from cohortkit.streaming.common import file_stream, read_appended, run_until_cau
 OBSERVATION_SCHEMA = ("message_id bigint, DATE timestamp, PATIENT string, ENCOUNTER string, "
                       "CATEGORY string, CODE string, DESCRIPTION string, VALUE string, "
                       "UNITS string, TYPE string, arrived_at timestamp")
+# Schema of the observations lake table: the message plus its partitions.
+INGESTED_SCHEMA = OBSERVATION_SCHEMA + ", arrival_day date, batch_id bigint"
 OBSERVATION_COLUMNS = ("message_id", "DATE", "PATIENT", "ENCOUNTER", "CATEGORY", "CODE",
                        "DESCRIPTION", "VALUE", "UNITS", "TYPE", "arrived_at")
 
 
 def ingest_observations(spark: SparkSession, landing: str, lake: str, checkpoint: str,
-                        name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+                        name_glob: str | None = None, max_files: int | None = None,
+                        lookback_days: int | None = None) -> DataFrame:
     """Append each message once to the observations lake table.
 
     Within a batch the first copy of each message_id is kept (least
@@ -24,19 +27,28 @@ def ingest_observations(spark: SparkSession, landing: str, lake: str, checkpoint
     earlier batches are dropped with an anti join, so redeliveries arriving
     in later batches never duplicate a message.  Only the id column of
     earlier batches is read.
+
+    The table is partitioned by arrival day.  By default every earlier id is
+    checked, which is exact whatever the delay between copies; a deployment
+    that knows its redelivery horizon can pass ``lookback_days`` so that only
+    the arrival-day partitions within that horizon are read.
     """
     table = f"{lake}/observations"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_copies(batch.select(*OBSERVATION_COLUMNS))
-        seen = read_appended(spark, table, OBSERVATION_SCHEMA + ", batch_id bigint",
-                             before_batch=batch_id).select("message_id")
-        write_batch(fresh.join(seen, "message_id", "left_anti"), table, batch_id)
+        fresh = first_copies(batch.select(*OBSERVATION_COLUMNS)).withColumn(
+            "arrival_day", F.to_date("arrived_at"))
+        seen = read_appended(spark, table, INGESTED_SCHEMA, before_batch=batch_id)
+        if lookback_days is not None:
+            first_day = fresh.agg(F.min("arrival_day")).first()[0]
+            if first_day is not None:
+                seen = seen.where(F.col("arrival_day") >= F.date_sub(F.lit(first_day), lookback_days))
+        write_batch(fresh.join(seen.select("message_id"), "message_id", "left_anti"), table,
+                    batch_id, partition_by=["arrival_day"])
 
     stream = file_stream(spark, landing, "parquet", OBSERVATION_SCHEMA, name_glob, max_files)
     run_until_caught_up(stream, apply, checkpoint)
-    return read_appended(spark, table, OBSERVATION_SCHEMA + ", batch_id bigint") \
-        .select(*OBSERVATION_COLUMNS)
+    return read_appended(spark, table, INGESTED_SCHEMA).select(*OBSERVATION_COLUMNS)
 
 
 def observation_stream_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:

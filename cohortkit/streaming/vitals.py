@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.numbers import clean_number
 from cohortkit.streaming.common import file_stream, table_exists
-from cohortkit.streaming.observations import OBSERVATION_SCHEMA, ingest_observations
+from cohortkit.streaming.observations import INGESTED_SCHEMA, ingest_observations
 
 LATENESS = "2 hours"
-INGESTED_SCHEMA = OBSERVATION_SCHEMA + ", batch_id bigint"
 
 
 def _windowed(readings: DataFrame, size: str, slide: str | None, by: list[str],

@@ -52,6 +52,17 @@ def test_observation_ingest_exactly_once(spark, scratch):
     assert again.count() == 3
 
 
+def test_observation_ingest_with_lookback(spark, scratch):
+    landing = f"{scratch}/landing"
+    now = time.time()
+    land(spark, spark.createDataFrame(obs_rows([(1, "70", 1), (2, "71", 2)]), SCHEMA), landing, "a", now - 100)
+    land(spark, spark.createDataFrame(obs_rows([(2, "72", 60 * 24 * 3), (3, "73", 60 * 24 * 3)]), SCHEMA),
+         landing, "b", now - 50)
+    exact = ingest_observations(spark, landing, f"{scratch}/lake", f"{scratch}/ck", max_files=1,
+                                lookback_days=7)
+    assert sorted((r.message_id, r.VALUE) for r in exact.collect()) == [(1, "70"), (2, "71"), (3, "73")]
+
+
 ENC = ("Id string, START timestamp, STOP timestamp, PATIENT string, ORGANIZATION string, "
        "PROVIDER string, PAYER string, ENCOUNTERCLASS string, CODE string, DESCRIPTION string, "
        "BASE_ENCOUNTER_COST double, TOTAL_CLAIM_COST double, PAYER_COVERAGE double, "
