@@ -44,3 +44,18 @@ def strip_reference(c: Column | str, *prefixes: str) -> Column:
     e.g. ``urn:uuid:`` or ``Patient/`` in a FHIR subject reference."""
     alternatives = "|".join(re.escape(p) for p in prefixes)
     return F.regexp_replace(_col(c), f"^(?:{alternatives})", "")
+
+
+INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+FRACTION_TYPES = ("DECIMAL", "DOUBLE", "FLOAT")
+
+
+def json_number_text(v: Column | str, path: str) -> Column:
+    """A JSON number at ``path`` as the text a JSON reader prints for it:
+    integers as their digits, other numbers as a double (``20.0``, ``37.1``).
+    VARIANT keeps ``20.0`` as an exact decimal whose plain text would drop the
+    fraction, so it is formatted through a double.  NULL for non-numbers."""
+    raw = F.try_variant_get(_col(v), path, "variant")
+    kind = json_type(raw)
+    return (F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(raw, "$", "bigint").cast("string"))
+            .when(kind.isin(*FRACTION_TYPES), F.try_variant_get(raw, "$", "double").cast("string")))

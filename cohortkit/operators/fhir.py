@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import iso_instant, strict_date
-from cohortkit.functions.json import json_text, json_type, strip_reference
+from cohortkit.functions.json import (INTEGER_TYPES, FRACTION_TYPES, json_number_text, json_text,
+                                      json_type, strip_reference)
 
 # Prefixes a subject reference may carry before the patient id.
 PATIENT_REF_PREFIXES = ("urn:uuid:", "Patient/")
@@ -148,8 +149,7 @@ def observation_fields(resource: str = "resource") -> list[Column]:
     stays NULL), ``value_text`` the same value as text."""
     r = F.col(resource)
     raw = F.try_variant_get(r, "$.valueQuantity.value", "variant")
-    is_number = json_type(raw).isin("DECIMAL", "DOUBLE", "FLOAT", "BIGINT", "INT",
-                                    "SMALLINT", "TINYINT")
+    is_number = json_type(raw).isin(*INTEGER_TYPES, *FRACTION_TYPES)
     value = F.when(is_number, F.try_variant_get(raw, "$", "double"))
     return [F.col("resource_id").alias("observation_id"),
             subject_patient(resource).alias("patient_id"),
@@ -157,7 +157,7 @@ def observation_fields(resource: str = "resource") -> list[Column]:
             json_text(r, "$.category[0].coding[0].code").alias("category"),
             iso_instant(json_text(r, "$.effectiveDateTime")).alias("effective"),
             value.alias("value"),
-            F.when(is_number, json_text(r, "$.valueQuantity.value")).alias("value_text"),
+            json_number_text(r, "$.valueQuantity.value").alias("value_text"),
             json_text(r, "$.valueQuantity.unit").alias("unit")]
 
 
