@@ -18,6 +18,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
