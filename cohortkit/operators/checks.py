@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark type names written the way a column contract states them.
+# Spark type names written the way a model declares column types.
 TYPE_NAMES = {"string": "string", "date": "date", "timestamp": "timestamp",
               "bigint": "bigint", "int": "int", "double": "double", "boolean": "boolean"}
 

@@ -67,7 +67,7 @@ def fhir_staging_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def birth_date_type_check(spark: SparkSession, root: str) -> DataFrame:
-    """Declared type of staging ``birth_date`` against the contract type date."""
+    """Declared type of staging ``birth_date`` against the type the model declares for it: date."""
     return check_column_type(_untyped_staging(spark, root), "birth_date", "date")
 
 

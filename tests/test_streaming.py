@@ -28,6 +28,7 @@ def land(spark, df, folder, name, mtime):
     return target
 
 
+# All rows below are made up for these tests.
 def obs_rows(items):
     return [(mid, T0, "p1", None, "vital-signs", "VS-001", "Heart rate", value, "/min", "numeric",
              T0 + dt.timedelta(minutes=minutes)) for mid, value, minutes in items]
