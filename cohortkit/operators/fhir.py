@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import iso_instant, strict_date
+from cohortkit.operators.parallel import spread_for_cpu
 from cohortkit.functions.json import (INTEGER_TYPES, FRACTION_TYPES, json_number_text, json_text,
                                       json_type, strip_reference)
 
@@ -30,6 +31,7 @@ def parse_bundles(bundles: DataFrame, json_col: str = "raw_json_data",
                   strict: bool = False) -> DataFrame:
     """Add ``doc``, the parsed bundle.  Non-strict parsing drops bundles that
     are not valid JSON (and rows without text)."""
+    bundles = spread_for_cpu(bundles)
     if strict:
         return bundles.withColumn("doc", F.parse_json(F.col(json_col)))
     return (bundles.withColumn("doc", F.try_parse_json(F.col(json_col)))
@@ -166,6 +168,7 @@ def bundle_parse_failures(bundles: DataFrame, json_col: str = "raw_json_data",
     """Bundles that cannot be flattened, with a reason: ``malformed_json``,
     or ``no_entry_array`` when the document is not an object or its ``entry``
     is missing, NULL or not an array.  An empty array is fine."""
+    bundles = spread_for_cpu(bundles)
     doc = F.try_parse_json(F.col(json_col))
     entry_type = json_type(F.try_variant_get(doc, "$.entry", "variant"))
     reason = (F.when(doc.isNull(), F.lit("malformed_json"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import fhir
+from cohortkit.operators.parallel import spread_for_cpu
 from cohortkit.streaming.common import file_stream, read_appended, run_until_caught_up, write_batch
 
 BUNDLE_SCHEMA = "bundle_id bigint, raw_json_data string, source_file string, received_at timestamp"
@@ -23,7 +24,7 @@ def flatten_bundles(spark: SparkSession, landing: str, lake: str, checkpoint: st
     quarantine = f"{lake}/fhir_stream_quarantine"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("doc", F.try_parse_json("raw_json_data"))
+        parsed = spread_for_cpu(batch).withColumn("doc", F.try_parse_json("raw_json_data"))
         write_batch(parsed.where(F.col("doc").isNull()).select("bundle_id", "source_file",
                                                                   "received_at"),
                     quarantine, batch_id)
