@@ -12,7 +12,7 @@ OBSERVATION_SCHEMA = ("message_id bigint, DATE timestamp, PATIENT string, ENCOUN
                       "CATEGORY string, CODE string, DESCRIPTION string, VALUE string, "
                       "UNITS string, TYPE string, arrived_at timestamp")
 # Schema of the observations lake table: the message plus its partitions.
-INGESTED_SCHEMA = OBSERVATION_SCHEMA + ", arrival_day date, batch_id bigint"
+INGESTED_SCHEMA = OBSERVATION_SCHEMA + ", arrival_month string, batch_id bigint"
 OBSERVATION_COLUMNS = ("message_id", "DATE", "PATIENT", "ENCOUNTER", "CATEGORY", "CODE",
                        "DESCRIPTION", "VALUE", "UNITS", "TYPE", "arrived_at")
 
@@ -28,23 +28,25 @@ def ingest_observations(spark: SparkSession, landing: str, lake: str, checkpoint
     in later batches never duplicate a message.  Only the id column of
     earlier batches is read.
 
-    The table is partitioned by arrival day.  By default every earlier id is
-    checked, which is exact whatever the delay between copies; a deployment
-    that knows its redelivery horizon can pass ``lookback_days`` so that only
-    the arrival-day partitions within that horizon are read.
+    The table is partitioned by arrival month (``yyyy-MM``).  By default every
+    earlier id is checked, which is exact whatever the delay between copies; a
+    deployment that knows its redelivery horizon can pass ``lookback_days`` so
+    that only the month partitions reaching into that horizon are read.
     """
     table = f"{lake}/observations"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = first_copies(batch.select(*OBSERVATION_COLUMNS)).withColumn(
-            "arrival_day", F.to_date("arrived_at"))
+            "arrival_month", F.date_format("arrived_at", "yyyy-MM"))
         seen = read_appended(spark, table, INGESTED_SCHEMA, before_batch=batch_id)
         if lookback_days is not None:
-            first_day = fresh.agg(F.min("arrival_day")).first()[0]
-            if first_day is not None:
-                seen = seen.where(F.col("arrival_day") >= F.date_sub(F.lit(first_day), lookback_days))
+            first = fresh.agg(F.min("arrived_at")).first()[0]
+            if first is not None:
+                horizon = F.date_format(F.lit(first) - F.expr(f"INTERVAL {int(lookback_days)} DAYS"),
+                                        "yyyy-MM")
+                seen = seen.where(F.col("arrival_month") >= horizon)
         write_batch(fresh.join(seen.select("message_id"), "message_id", "left_anti"), table,
-                    batch_id, partition_by=["arrival_day"])
+                    batch_id, partition_by=["arrival_month"])
 
     stream = file_stream(spark, landing, "parquet", OBSERVATION_SCHEMA, name_glob, max_files)
     run_until_caught_up(stream, apply, checkpoint)
