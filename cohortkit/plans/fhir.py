@@ -99,16 +99,16 @@ def fhir_bundle_parse_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_patient_resources(spark: SparkSession, root: str) -> DataFrame:
-    """Per Patient id, the resource from the most recently received bundle
-    (then greatest bundle_id, then first position), with its version count."""
+    """Per Patient id, the staging fields of the resource from the most
+    recently received bundle (then greatest bundle_id, then first position),
+    with its version count.  Fields are extracted before the pick, so only a
+    few short strings travel through the aggregation."""
     rows = (_resources(spark, root, "Patient", keep=("bundle_id", "received_at"))
             .where(F.col("resource_id").isNotNull())
             .select(F.col("resource_id").alias("patient_id"), "bundle_id", "received_at",
-                    (-F.col("entry_index")).alias("neg_index"),
-                    F.to_json("resource").alias("resource_json")))
-    picked = pick_per_key(rows, ["patient_id"], ["received_at", "bundle_id", "neg_index"],
-                          greatest=True, count_as="versions")
-    return picked.withColumn("resource_content", F.parse_json("resource_json"))
+                    (-F.col("entry_index")).alias("neg_index"), *fhir.patient_fields("resource")))
+    return pick_per_key(rows, ["patient_id"], ["received_at", "bundle_id", "neg_index"],
+                        greatest=True, count_as="versions")
 
 
 def fhir_patient_latest_version(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
@@ -117,7 +117,8 @@ def fhir_patient_latest_version(spark: SparkSession, root: str, lake: str | None
     lake = lake or lake_root(spark, root)
     _write_quarantine(spark, root, lake)
     current = _latest_patient_resources(spark, root).select(
-        "patient_id", "bundle_id", "received_at", "versions", *fhir.patient_fields())
+        "patient_id", "bundle_id", "received_at", "versions", "birth_date", "last_name",
+        "first_name", "gender")
     table_write(current, f"{lake}/fhir_patients_current")
     return table_scan(spark, f"{lake}/fhir_patients_current")
 
@@ -247,8 +248,7 @@ def condition_onset_before_birth(spark: SparkSession, root: str) -> DataFrame:
     """Condition resources whose onset day (UTC) precedes the birth date of
     the current version of the Patient they refer to."""
     births = (_latest_patient_resources(spark, root)
-              .select("patient_id", strict_date(F.try_variant_get("resource_content", "$.birthDate",
-                                                                  "string")).alias("birth_date"))
+              .select("patient_id", strict_date("birth_date").alias("birth_date"))
               .where(F.col("birth_date").isNotNull()))
     conditions = (_resources(spark, root, "Condition")
                   .select("bundle_id", *fhir.condition_fields())
