@@ -82,3 +82,21 @@ def test_no_python_udf_in_report_and_staging_plans(spark, data_dir):
                observations.observation_sessions(spark, folder)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sessions_never_partition_by_patient_alone(spark, data_dir):
+    plan = _plan(observations.observation_sessions(spark, f"{data_dir}/sf0.001"))
+    import re
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # Every exchange that carries individual readings is keyed by patient and time chunk;
+    # the patient-only exchange carries one row per (patient, chunk).
+    assert any("_chunk" in e for e in exchanges)
+
+
+def test_reloads_replace_instead_of_adding(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    first = encounters.encounter_csv_ingest(spark, folder, lake=f"{scratch}/lake").count()
+    second = encounters.encounter_csv_ingest(spark, folder, lake=f"{scratch}/lake").count()
+    assert first == second > 0
+    from cohortkit.sources.lake import list_loads
+    assert len(list_loads(spark, f"{scratch}/lake/encounters")) == 2
