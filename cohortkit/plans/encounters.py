@@ -17,6 +17,7 @@ from cohortkit.operators.intervals import (daily_occupancy, minutes_between,
                                            overlapping_pairs, readmissions)
 from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.operators.patients import latest_delivery
+from cohortkit.operators.quantiles import lower_quantile
 from cohortkit.operators.ranking import top_k_per_group
 from cohortkit.operators.regression import category_ols
 from cohortkit.operators.versions import latest_encounters
@@ -195,13 +196,15 @@ def _valid_spans(df: DataFrame) -> DataFrame:
 
 def encounter_length_of_stay(spark: SparkSession, root: str) -> DataFrame:
     """Length of stay in minutes per encounter class: count, mean, min, max
-    and lower median."""
-    stays = _valid_spans(_latest(spark, root, "ENCOUNTERCLASS", "START", "STOP")).withColumn(
-        "minutes", minutes_between(F.col("START"), F.col("STOP")))
-    return stays.groupBy(F.col("ENCOUNTERCLASS").alias("encounter_class")).agg(
+    and lower median (exact, without ranking a whole class in one task)."""
+    stays = (_valid_spans(_latest(spark, root, "ENCOUNTERCLASS", "START", "STOP"))
+             .select(F.col("ENCOUNTERCLASS").alias("encounter_class"),
+                     minutes_between(F.col("START"), F.col("STOP")).alias("minutes")))
+    stats = stays.groupBy("encounter_class").agg(
         F.count(F.lit(1)).alias("encounters"), F.avg("minutes").alias("avg_minutes"),
-        F.min("minutes").alias("min_minutes"), F.max("minutes").alias("max_minutes"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY minutes)").alias("median_minutes"))
+        F.min("minutes").alias("min_minutes"), F.max("minutes").alias("max_minutes"))
+    median = lower_quantile(stays, ["encounter_class"], "minutes", 0.5, out="median_minutes")
+    return stats.join(median, "encounter_class")
 
 
 def _inpatient_stays(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ including a hot key and odd rows (ties, NULLs, zero-length spans)."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import itertools
 import random
 
@@ -132,3 +133,18 @@ def test_histogram_width_rule(spark):
                                                              (90, 100, 1)]
     single = histogram(spark.createDataFrame([(7,)], "age long"), "age").collect()
     assert [(r.bin_start, r.bin_end, r.n) for r in single] == [(7, 8, 1)]
+
+
+def test_lower_quantile_matches_sorting(spark):
+    from cohortkit.operators.quantiles import lower_quantile
+    rng = random.Random(13)
+    rows = [("hot", float(rng.choice([1, 2, 2, 3, 30, 30, 30, 90]) + rng.choice([0, 0.5]))) for _ in range(5000)]
+    rows += [("one", 7.0), ("two", 1.0), ("two", 9.0), ("ties", 4.0), ("ties", 4.0), ("ties", 4.0)]
+    rows += [("wide", float(i)) for i in range(301)] + [("nulls", None), ("nulls", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.m for r in lower_quantile(df, ["g"], "v", 0.5, out="m").collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        values = sorted(v for k, v in rows if k == g and v is not None)
+        expected[g] = values[max(math.ceil(len(values) * 0.5), 1) - 1]
+    assert got == expected
