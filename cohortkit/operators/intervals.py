@@ -89,10 +89,14 @@ def daily_occupancy(stays: DataFrame, group: str, start: str, stop: str,
 def readmissions(stays: DataFrame, key: str, id_col: str, start: str, stop: str,
                  within_hours: int = 720) -> DataFrame:
     """Stays starting at or after the previous stay's end, at most
-    ``within_hours`` later; stays ordered by start, then id."""
-    w = Window.partitionBy(key).orderBy(start, id_col)
-    prev = (stays.withColumn("prev_id", F.lag(id_col).over(w))
-            .withColumn("prev_stop", F.lag(stop).over(w)))
+    ``within_hours`` later; stays ordered by start, then id.  The previous
+    stay is found per (patient, month) with a carry-over between months
+    (``previous_row``), so a patient with very many stays is not ranked in
+    one task."""
+    from cohortkit.operators.sessions import previous_row
+    prev = previous_row(stays.select(key, id_col, start, stop), key, [start, id_col],
+                        [id_col, stop], chunk_ts=start)
+    prev = prev.withColumnRenamed(f"prev_{id_col}", "prev_id").withColumnRenamed(f"prev_{stop}", "prev_stop")
     gap = F.unix_micros(F.col(start)) - F.unix_micros(F.col("prev_stop"))
     return (prev.where(F.col("prev_stop").isNotNull() & (gap >= 0)
                        & (gap <= F.lit(within_hours * 3_600_000_000)))

@@ -47,3 +47,27 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
     rows = rows.join(carried, [key, "_chunk"])
     return (rows.withColumn(out, F.coalesce("_local", "_carried"))
             .drop("_chunk", "_opens", "_is_start", "_local", "_carried"))
+
+
+def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str],
+                 chunk_ts: str, chunk: str = "month", prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``carry``: the value on the row
+    just before, per ``key`` in ``order`` (a total order whose first column is
+    the timestamp ``chunk_ts``); NULL on a key's first row.
+
+    Rows look back inside their (key, time chunk); the first row of a chunk
+    takes the last row of the key's previous non-empty chunk from a table with
+    one row per chunk, so no task holds all rows of a hot key.
+    """
+    rows = df.withColumn("_chunk", F.date_trunc(chunk, F.col(chunk_ts)))
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
+    per_chunk = rows.groupBy(key, "_chunk").agg(F.max(packed).alias("_last"))
+    per_key = Window.partitionBy(key).orderBy("_chunk")
+    per_chunk = per_chunk.select(key, "_chunk", F.lag("_last").over(per_key).alias("_before"))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
+    rows = rows.join(per_chunk, [key, "_chunk"])
+    first = F.row_number().over(in_chunk) == 1
+    for i, c in enumerate(carry):
+        rows = rows.withColumn(prefix + c, F.when(first, F.col(f"_before._c{i}"))
+                               .otherwise(F.lag(c).over(in_chunk)))
+    return rows.drop("_chunk", "_before")

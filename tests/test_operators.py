@@ -148,3 +148,24 @@ def test_lower_quantile_matches_sorting(spark):
         values = sorted(v for k, v in rows if k == g and v is not None)
         expected[g] = values[max(math.ceil(len(values) * 0.5), 1) - 1]
     assert got == expected
+
+
+def test_previous_row_matches_sequential_scan(spark):
+    from cohortkit.operators.sessions import previous_row
+    rng = random.Random(21)
+    rows = []
+    for key, n in (("hot", 300), ("a", 12), ("b", 1)):
+        for i in range(n):
+            ts = T0 + dt.timedelta(days=rng.randint(0, 400), hours=rng.choice([0, 0, 5]))
+            rows.append((key, ts, f"{key}{i:04d}"))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id string")
+    got = {(r.k, r.id, r.prev_id, r.prev_ts) for r in
+           previous_row(df, "k", ["ts", "id"], ["id", "ts"], chunk_ts="ts").collect()}
+    expected = set()
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        prev = (None, None)
+        for _, ts, rid in ordered:
+            expected.add((key, rid, prev[0], prev[1]))
+            prev = (rid, ts)
+    assert got == expected
