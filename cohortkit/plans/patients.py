@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.dates import age_band, age_years, is_bad_date_text, strict_date
+from cohortkit.functions.dates import age_band, age_years, is_bad_date_text
 from cohortkit.operators import report
 from cohortkit.operators.checks import check_not_null, check_unique
 from cohortkit.operators.patients import latest_delivery, loaded_patients, with_age
