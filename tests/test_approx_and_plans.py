@@ -100,3 +100,18 @@ def test_reloads_replace_instead_of_adding(spark, data_dir, scratch):
     assert first == second > 0
     from cohortkit.sources.lake import list_loads
     assert len(list_loads(spark, f"{scratch}/lake/encounters")) == 2
+
+
+def test_ingest_and_flattening_do_not_shuffle(spark, scratch):
+    from cohortkit.operators.fhir import patients_from_fhir
+    from cohortkit.operators.patients import patients_from_csv
+    from cohortkit.sources.csv import csv_scan
+    path = f"{scratch}/p.csv"
+    with open(path, "w") as f:
+        f.write("Id,BIRTHDATE,FIRST,LAST,RACE,GENDER\n1,1980-01-01,A,B,c,F\n")
+    assert "Exchange" not in _plan(patients_from_csv(csv_scan(spark, path)))
+    # Enough input splits for every core: the bundles are parsed where they are read.
+    bundles = spark.createDataFrame([(i, '{"entry":[]}') for i in range(64)],
+                                    "bundle_id bigint, raw_json_data string").repartition(64)
+    plan = _plan(patients_from_fhir(bundles, strict=False).where("patient_id is not null"))
+    assert plan.count("Exchange") == 1
