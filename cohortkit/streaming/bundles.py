@@ -17,9 +17,10 @@ RESOURCE_SCHEMA = ("bundle_id bigint, entry_index int, resource_id string, recei
 def flatten_bundles(spark: SparkSession, landing: str, lake: str, checkpoint: str,
                     name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Append every typed entry of each arriving bundle to the table of its
-    resource type (the ``resource_type=<type>`` folders of
-    ``fhir_resources``, case-sensitive), keeping the resource as JSON text.
-    Unparsable bundles are recorded in ``fhir_stream_quarantine``."""
+    resource type, keeping the resource as JSON text.  Each type's table is
+    the folder ``fhir_resources/resource_type=<type>`` (case-sensitive) and
+    can be read on its own.  Unparsable bundles are recorded in
+    ``fhir_stream_quarantine``."""
     resources = f"{lake}/fhir_resources"
     quarantine = f"{lake}/fhir_stream_quarantine"
 
@@ -33,7 +34,7 @@ def flatten_bundles(spark: SparkSession, landing: str, lake: str, checkpoint: st
         typed = entries.where(F.col("resource_type").isNotNull()).select(
             "bundle_id", "entry_index", "resource_id", "received_at",
             F.to_json("resource").alias("resource_json"), "resource_type")
-        write_batch(typed, resources, batch_id, partition_by=["resource_type"])
+        write_batch(typed, resources, batch_id, partition_by=["resource_type"], batch_innermost=True)
 
     stream = file_stream(spark, landing, "parquet", BUNDLE_SCHEMA, name_glob, max_files)
     run_until_caught_up(stream, apply, checkpoint)

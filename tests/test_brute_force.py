@@ -219,3 +219,14 @@ def test_current_merge_replays_deliveries(spark, data_dir, scale, scratch):
     lake = f"{scratch}/lake"
     same(history.patient_current_merge(spark, folder, lake=lake).collect(), expected)
     same(history.patient_current_merge(spark, folder, lake=lake).collect(), expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_bundle_stream_flatten(spark, data_dir, scale, scratch):
+    from cohortkit.streaming.bundles import fhir_bundle_stream_flatten
+    folder = f"{data_dir}/{scale}"
+    expected = [(b["bundle_id"], i, resource_type(e), text(get(e, "resource", "id")),
+                 b["received_at"].replace(tzinfo=None))
+                for b, i, e in entries(folder) if resource_type(e) is not None]
+    got = fhir_bundle_stream_flatten(spark, folder, lake=f"{scratch}/lake").collect()
+    same(got, expected)

@@ -102,6 +102,8 @@ def test_bundle_stream_tables_per_type(spark, scratch):
     assert sorted((r.entry_index, r.resource_type, r.resource_id) for r in out.collect()) == [
         (0, "Patient", "a"), (1, "patient", None)]
     assert spark.read.parquet(f"{scratch}/lake/fhir_stream_quarantine").count() == 1
+    patients = spark.read.parquet(f"{scratch}/lake/fhir_resources/resource_type=Patient")
+    assert [r.resource_id for r in patients.collect()] == ["a"]
     assert flatten_bundles(spark, landing, f"{scratch}/lake", f"{scratch}/ck").count() == 2
 
 
