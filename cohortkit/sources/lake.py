@@ -69,9 +69,16 @@ def table_scan(spark: SparkSession, location: str, format: str = "parquet") -> D
     return spark.read.format(format).load(f"{location.rstrip('/')}/{loads[-1]}")
 
 
-def table_replace(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a catalog working table; a rerun never adds rows."""
-    df.write.mode("overwrite").saveAsTable(name)
+def table_replace(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Create or replace a catalog working table; a rerun never adds rows.
+
+    With ``path`` the table's files live there (an external table), so a new
+    session with an empty catalog can replace it again.
+    """
+    writer = df.write.mode("overwrite")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 
