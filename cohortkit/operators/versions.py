@@ -84,3 +84,26 @@ def chosen_patient_rows(extract: DataFrame, per: Sequence[str] = ("delivery",),
 def tuple_struct(columns: Sequence[str]) -> Column:
     """A struct of ``columns`` for NULL-safe whole-tuple comparison."""
     return F.struct(*[F.col(c) for c in columns])
+
+
+def merge_versions(current: DataFrame | None, incoming: DataFrame, keys: Sequence[str],
+                   order: Sequence[str], count_col: str = "versions") -> DataFrame:
+    """Merge new rows into a current table holding one row per key and the
+    number of rows seen per key.
+
+    ``incoming`` holds raw rows (without ``count_col``); they are picked and
+    counted per key, then combined with ``current``: the greater ``order``
+    tuple wins and the counts add up.  Both steps are map-side combinable
+    aggregations.
+    """
+    picked = pick_per_key(incoming, keys, order, greatest=True, count_as=count_col)
+    if current is None:
+        return picked
+    both = current.select(*picked.columns).unionByName(picked)
+    payload = [c for c in picked.columns if c not in (*keys, *order, count_col)]
+    fields = [*order, *payload]
+    packed = F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(fields)])
+    merged = both.groupBy(*keys).agg(F.max(packed).alias("_pick"),
+                                     F.sum(count_col).cast("long").alias(count_col))
+    return merged.select(*keys, *[F.col(f"_pick.f{i}").alias(c) for i, c in enumerate(fields)],
+                         count_col).select(*picked.columns)

@@ -20,9 +20,9 @@ from cohortkit.operators.patients import latest_delivery
 from cohortkit.operators.quantiles import lower_quantile
 from cohortkit.operators.ranking import top_k_per_group
 from cohortkit.operators.regression import category_ols
-from cohortkit.operators.versions import latest_encounters
+from cohortkit.operators.versions import latest_encounters, merge_versions
 from cohortkit.session import lake_root
-from cohortkit.sources.lake import table_scan, table_write
+from cohortkit.sources.lake import list_loads, table_scan, table_write
 from cohortkit.sources.tables import read_table
 
 # Lake column names of the encounter extract, in source order.
@@ -67,20 +67,35 @@ def encounter_csv_ingest(spark: SparkSession, root: str, lake: str | None = None
 
 def encounter_latest_version(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Current encounters table: one row per encounter id, its latest version
-    and how many rows carried that id.  Recomputed from all rows and
-    published as a full replace, so applying the same rows again changes
-    nothing."""
+    and how many rows carried that id.
+
+    The table is merged incrementally: a run reads only extract rows loaded
+    after the table's newest ``ingested_at`` (a filter that reaches the
+    Parquet scan), merges them by id and publishes the result as a new load.
+    Applying the same rows again finds nothing newer and changes nothing.
+    """
     lake = lake or lake_root(spark, root)
-    current = _latest(spark, root, "START", "STOP", "PATIENT", "ORGANIZATION", "ENCOUNTERCLASS",
-                      count_as="versions").select(
+    location = f"{lake}/encounters_current"
+    current = table_scan(spark, location) if list_loads(spark, location) else None
+    watermark = current.agg(F.max("ingested_at")).first()[0] if current is not None else None
+    rows = read_table(spark, root, "encounter_extract").where(F.col("Id").isNotNull())
+    if watermark is not None:
+        rows = rows.where(F.col("ingested_at") > F.lit(watermark))
+    incoming = rows.select(
         F.col("Id").alias("encounter_id"), F.col("START").alias("start_ts"),
         F.col("STOP").alias("stop_ts"), F.col("PATIENT").alias("patient_id"),
         F.col("ORGANIZATION").alias("organization_id"),
         F.col("ENCOUNTERCLASS").alias("encounter_class"),
         F.col("TOTAL_CLAIM_COST").alias("total_claim_cost"),
-        F.col("PAYER_COVERAGE").alias("payer_coverage"), "ingested_at", "versions")
-    table_write(current, f"{lake}/encounters_current")
-    return table_scan(spark, f"{lake}/encounters_current")
+        F.col("PAYER_COVERAGE").alias("payer_coverage"), "ingested_at")
+    if current is not None and incoming.limit(1).count() == 0:
+        return current
+    merged = merge_versions(current, incoming, ["encounter_id"],
+                            ["ingested_at", "total_claim_cost", "payer_coverage"])
+    table_write(merged.select("encounter_id", "start_ts", "stop_ts", "patient_id", "organization_id",
+                              "encounter_class", "total_claim_cost", "payer_coverage", "ingested_at",
+                              "versions"), location)
+    return table_scan(spark, location)
 
 
 def encounter_orphans(spark: SparkSession, root: str) -> DataFrame:

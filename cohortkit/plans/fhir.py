@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import age_band, age_years, strict_date
 from cohortkit.operators import fhir
 from cohortkit.operators.checks import check_column_type, check_summary
-from cohortkit.operators.versions import latest_encounters, pick_per_key
+from cohortkit.operators.versions import latest_encounters, merge_versions, pick_per_key
 from cohortkit.session import lake_root
-from cohortkit.sources.lake import model_view, table_scan, table_write
+from cohortkit.sources.lake import list_loads, model_view, table_scan, table_write
 from cohortkit.sources.tables import read_table
 
 AS_OF_YEAR = 2024
@@ -112,15 +112,33 @@ def _latest_patient_resources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fhir_patient_latest_version(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Current FHIR patient table: per id the newest version and how many
-    Patient entries carried that id; published as a full replace."""
+    """Current FHIR patient table: per id the version from the most recently
+    received bundle, and how many Patient entries carried that id.
+
+    Merged incrementally: a run parses only bundles received after the
+    table's newest ``received_at``, records the unparsable ones among them in
+    the quarantine, merges their Patient entries by id and publishes the
+    result as a new load.  A rerun with nothing newer changes nothing.
+    """
     lake = lake or lake_root(spark, root)
-    _write_quarantine(spark, root, lake)
-    current = _latest_patient_resources(spark, root).select(
-        "patient_id", "bundle_id", "received_at", "versions", "birth_date", "last_name",
-        "first_name", "gender")
-    table_write(current, f"{lake}/fhir_patients_current")
-    return table_scan(spark, f"{lake}/fhir_patients_current")
+    location = f"{lake}/fhir_patients_current"
+    current = table_scan(spark, location) if list_loads(spark, location) else None
+    watermark = current.agg(F.max("received_at")).first()[0] if current is not None else None
+    bundles = _bundles(spark, root)
+    if watermark is not None:
+        bundles = bundles.where(F.col("received_at") > F.lit(watermark))
+    if current is not None and bundles.limit(1).count() == 0:
+        return current.drop("neg_index")
+    table_write(fhir.bundle_parse_failures(bundles), f"{lake}/fhir_quarantine")
+    rows = (fhir.filter_resource_type(fhir.bundle_entries(bundles, keep=("bundle_id", "received_at")),
+                                      "Patient")
+            .where(F.col("resource_id").isNotNull())
+            .select(F.col("resource_id").alias("patient_id"), "bundle_id", "received_at",
+                    (-F.col("entry_index")).alias("neg_index"), *fhir.patient_fields("resource")))
+    merged = merge_versions(current, rows, ["patient_id"], ["received_at", "bundle_id", "neg_index"])
+    table_write(merged.select("patient_id", "bundle_id", "received_at", "versions", "birth_date",
+                              "last_name", "first_name", "gender", "neg_index"), location)
+    return table_scan(spark, location).drop("neg_index")
 
 
 def fhir_reference_integrity(spark: SparkSession, root: str) -> DataFrame:

@@ -115,3 +115,35 @@ def test_ingest_and_flattening_do_not_shuffle(spark, scratch):
                                     "bundle_id bigint, raw_json_data string").repartition(64)
     plan = _plan(patients_from_fhir(bundles, strict=False).where("patient_id is not null"))
     assert plan.count("Exchange") == 1
+
+
+def _halves(spark, data_dir, scratch, table, ts):
+    """Two data-set folders: rows up to the median ``ts``, then all rows."""
+    src = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+    cut = src.selectExpr(f"percentile_approx(unix_micros({ts}), 0.5)").first()[0]
+    early, full = f"{scratch}/early", f"{scratch}/full"
+    src.where(F.unix_micros(ts) <= cut).write.parquet(f"{early}/{table}.parquet")
+    src.write.parquet(f"{full}/{table}.parquet")
+    return early, full
+
+
+def test_incremental_encounter_merge_equals_one_shot(spark, data_dir, scratch):
+    early, full = _halves(spark, data_dir, scratch, "encounter_extract", "ingested_at")
+    lake = f"{scratch}/lake"
+    encounters.encounter_latest_version(spark, early, lake=lake)
+    stepwise = encounters.encounter_latest_version(spark, full, lake=lake)
+    once = encounters.encounter_latest_version(spark, full, lake=f"{scratch}/other")
+    assert stepwise.exceptAll(once).count() == 0 and once.exceptAll(stepwise).count() == 0
+    again = encounters.encounter_latest_version(spark, full, lake=lake)
+    assert again.exceptAll(once).count() == 0 and again.count() == once.count()
+
+
+def test_incremental_fhir_patient_merge_equals_one_shot(spark, data_dir, scratch):
+    from cohortkit.plans import fhir
+    early, full = _halves(spark, data_dir, scratch, "fhir_bundles", "received_at")
+    lake = f"{scratch}/lake"
+    fhir.fhir_patient_latest_version(spark, early, lake=lake)
+    stepwise = fhir.fhir_patient_latest_version(spark, full, lake=lake)
+    once = fhir.fhir_patient_latest_version(spark, full, lake=f"{scratch}/other")
+    assert stepwise.exceptAll(once).count() == 0 and once.exceptAll(stepwise).count() == 0
+    assert fhir.fhir_patient_latest_version(spark, full, lake=lake).count() == once.count()

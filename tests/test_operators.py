@@ -169,3 +169,12 @@ def test_previous_row_matches_sequential_scan(spark):
             expected.add((key, rid, prev[0], prev[1]))
             prev = (rid, ts)
     assert got == expected
+
+
+def test_merge_versions_adds_counts_and_keeps_greatest(spark):
+    from cohortkit.operators.versions import merge_versions
+    first = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("b", 5, "y")], "k string, t int, v string")
+    current = merge_versions(None, first, ["k"], ["t"])
+    second = spark.createDataFrame([("a", 3, "z"), ("c", 2, "w"), ("b", 4, "old")], "k string, t int, v string")
+    merged = {tuple(r) for r in merge_versions(current, second, ["k"], ["t"]).collect()}
+    assert merged == {("a", 3, "z", 3), ("b", 5, "y", 2), ("c", 2, "w", 1)}
