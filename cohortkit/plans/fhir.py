@@ -14,7 +14,7 @@ from cohortkit.functions.dates import age_band, age_years, strict_date
 from cohortkit.operators import fhir
 from cohortkit.operators.checks import check_column_type, check_summary
 from cohortkit.operators.versions import latest_encounters, merge_versions, pick_per_key
-from cohortkit.session import lake_root
+from cohortkit.session import lake_root, workspace
 from cohortkit.sources.lake import list_loads, model_view, table_scan, table_write
 from cohortkit.sources.tables import read_table
 
@@ -142,12 +142,21 @@ def fhir_patient_latest_version(spark: SparkSession, root: str, lake: str | None
 
 
 def fhir_reference_integrity(spark: SparkSession, root: str) -> DataFrame:
-    """Clinical resources whose subject points to no Patient in any bundle."""
-    entries = _entries(spark, root)
+    """Clinical resources whose subject points to no Patient in any bundle.
+
+    Bundles are parsed once into a compact table of entry ids and subject
+    references, checkpointed to the shared checkpoint folder; the known ids
+    and the clinical entries are both read from it.
+    """
+    workspace(spark)
+    entries = (_entries(spark, root)
+               .where(F.col("resource_type").isin("Patient", *CLINICAL_TYPES))
+               .select("bundle_id", "entry_index", "resource_type", "resource_id",
+                       fhir.subject_patient("resource").alias("patient_ref"))
+               .checkpoint())
     known = (entries.where((F.col("resource_type") == "Patient") & F.col("resource_id").isNotNull())
              .select(F.col("resource_id").alias("known_id")).distinct())
-    clinical = (entries.where(F.col("resource_type").isin(*CLINICAL_TYPES))
-                .withColumn("patient_ref", fhir.subject_patient("resource")))
+    clinical = entries.where(F.col("resource_type").isin(*CLINICAL_TYPES))
     dangling = clinical.join(known, clinical["patient_ref"] == known["known_id"], "left_anti")
     return dangling.select("bundle_id", "entry_index", "resource_type", "resource_id", "patient_ref")
 
@@ -183,26 +192,39 @@ def fhir_dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
         (F.lit(float(AS_OF_YEAR)) - F.col("year_sum") / F.col("dated")).alias("group_average_age"))
 
 
-def _condition_codes(spark: SparkSession, root: str) -> DataFrame:
+def _patients_and_conditions(spark: SparkSession, root: str, checkpoint: bool = True) -> DataFrame:
+    """Patient and Condition entries reduced to the text fields the condition
+    reports use.  Jobs that read both kinds get it parsed once and
+    checkpointed to the shared checkpoint folder."""
+    workspace(spark)
+    base = (_entries(spark, root, keep=("bundle_id", "received_at"))
+            .where(F.col("resource_type").isin("Patient", "Condition"))
+            .select("bundle_id", "received_at", "entry_index", "resource_type", "resource_id",
+                    F.try_variant_get("resource", "$.birthDate", "string").alias("birth_text"),
+                    fhir.subject_patient("resource").alias("patient_ref"),
+                    F.try_variant_get("resource", "$.code.coding[0].code", "string").alias("code"),
+                    fhir.iso_instant(F.try_variant_get("resource", "$.onsetDateTime", "string"))
+                    .alias("onset")))
+    return base.checkpoint() if checkpoint else base
+
+
+def _condition_codes(base: DataFrame) -> DataFrame:
     """Distinct (patient_id, code) of Condition resources."""
-    conditions = _resources(spark, root, "Condition").select(
-        fhir.subject_patient("resource").alias("patient_id"),
-        F.try_variant_get("resource", "$.code.coding[0].code", "string").alias("code"))
-    return (conditions.where(F.col("patient_id").isNotNull() & F.col("code").isNotNull())
-            .distinct())
+    return (base.where((F.col("resource_type") == "Condition") & F.col("patient_ref").isNotNull()
+                       & F.col("code").isNotNull())
+            .select(F.col("patient_ref").alias("patient_id"), "code").distinct())
 
 
 def condition_prevalence_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Share of each ten-year age band's patients carrying each condition."""
-    patients = (_resources(spark, root, "Patient")
-                .select(F.col("resource_id").alias("patient_id"),
-                        strict_date(F.try_variant_get("resource", "$.birthDate", "string"))
-                        .alias("birth_date"))
+    base = _patients_and_conditions(spark, root)
+    patients = (base.where(F.col("resource_type") == "Patient")
+                .select(F.col("resource_id").alias("patient_id"), strict_date("birth_text").alias("birth_date"))
                 .where(F.col("patient_id").isNotNull() & F.col("birth_date").isNotNull())
                 .groupBy("patient_id").agg(F.max("birth_date").alias("birth_date"))
                 .withColumn("age_band", age_band(age_years("birth_date", AS_OF_YEAR), 10)))
     band_sizes = patients.groupBy("age_band").agg(F.count(F.lit(1)).alias("patients_in_band"))
-    with_code = (_condition_codes(spark, root).join(patients, "patient_id")
+    with_code = (_condition_codes(base).join(patients, "patient_id")
                  .groupBy("age_band", "code").agg(F.count(F.lit(1)).alias("patients_with")))
     return (with_code.join(band_sizes, "age_band")
             .select("age_band", "code", "patients_with", "patients_in_band",
@@ -216,7 +238,7 @@ def condition_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     enumerated once per distinct set (weighted by its patient count), not
     once per patient; a set holds at most the code vocabulary.
     """
-    codes = _condition_codes(spark, root)
+    codes = _condition_codes(_patients_and_conditions(spark, root, checkpoint=False))
     sets = (codes.groupBy("patient_id").agg(F.array_sort(F.collect_set("code")).alias("codes"))
             .groupBy("codes").agg(F.count(F.lit(1)).alias("patients")))
     singles = (sets.select(F.explode("codes").alias("code"), "patients")
@@ -265,12 +287,17 @@ def encounter_source_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def condition_onset_before_birth(spark: SparkSession, root: str) -> DataFrame:
     """Condition resources whose onset day (UTC) precedes the birth date of
     the current version of the Patient they refer to."""
-    births = (_latest_patient_resources(spark, root)
-              .select("patient_id", strict_date("birth_date").alias("birth_date"))
+    base = _patients_and_conditions(spark, root)
+    patients = (base.where((F.col("resource_type") == "Patient") & F.col("resource_id").isNotNull())
+                .select(F.col("resource_id").alias("patient_id"), "received_at", "bundle_id",
+                        (-F.col("entry_index")).alias("neg_index"), "birth_text"))
+    births = (pick_per_key(patients, ["patient_id"], ["received_at", "bundle_id", "neg_index"])
+              .select("patient_id", strict_date("birth_text").alias("birth_date"))
               .where(F.col("birth_date").isNotNull()))
-    conditions = (_resources(spark, root, "Condition")
-                  .select("bundle_id", *fhir.condition_fields())
-                  .where(F.col("onset").isNotNull() & F.col("patient_id").isNotNull()))
+    conditions = (base.where((F.col("resource_type") == "Condition") & F.col("onset").isNotNull()
+                             & F.col("patient_ref").isNotNull())
+                  .select("bundle_id", F.col("resource_id").alias("condition_id"),
+                          F.col("patient_ref").alias("patient_id"), "code", "onset"))
     return (conditions.join(births, "patient_id")
             .where(F.to_date("onset") < F.col("birth_date"))
             .select("bundle_id", "condition_id", "patient_id", "code", "onset", "birth_date"))
