@@ -160,25 +160,29 @@ def patient_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Completeness and validity of each delivery before it is published."""
+    """Completeness and validity of each delivery before it is published.
+
+    Row-level counts come from one aggregation per delivery, which also gives
+    the delivery list that the next-delivery lookup runs over; per-id and
+    per-file counts are two further pre-aggregations.
+    """
     extract = read_table(spark, root, "patient_extract")
-    deliveries = extract.select("delivery").distinct()
-    nxt = deliveries.withColumn(
-        "next_start",
-        F.to_timestamp(F.concat(F.lead("delivery").over(Window.orderBy("delivery")),
-                                F.lit("T00:00:00Z")), "yyyy-MM-dd'T'HH:mm:ssXXX"))
     rows = extract.groupBy("delivery").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("Id").isNull(), 1)).alias("null_ids"),
         F.count(F.when(F.col("BIRTHDATE").isNull(), 1)).alias("null_birth_dates"),
         F.count(F.when(is_bad_date_text("BIRTHDATE"), 1)).alias("bad_birth_dates"),
         F.max("arrived_at").alias("last_arrival"))
+    rows = rows.withColumn(
+        "next_start",
+        F.to_timestamp(F.concat(F.lead("delivery").over(Window.orderBy("delivery")),
+                                F.lit("T00:00:00Z")), "yyyy-MM-dd'T'HH:mm:ssXXX"))
     ids = (extract.where(F.col("Id").isNotNull()).groupBy("delivery", "Id")
            .agg(F.count(F.lit(1)).alias("k"))
            .groupBy("delivery").agg(F.count(F.lit(1)).alias("distinct_ids"),
                                     F.count(F.when(F.col("k") >= 2, 1)).alias("repeated_ids")))
     files = (extract.groupBy("delivery", "source_file").agg(F.max("arrived_at").alias("arrived"))
-             .join(nxt, "delivery")
+             .join(rows.select("delivery", "next_start"), "delivery")
              .groupBy("delivery").agg(
                  F.count(F.lit(1)).alias("files"),
                  F.count(F.when(F.col("next_start").isNotNull()
