@@ -98,19 +98,6 @@ def fhir_bundle_parse_failures(spark: SparkSession, root: str) -> DataFrame:
     return fhir.bundle_parse_failures(_bundles(spark, root))
 
 
-def _latest_patient_resources(spark: SparkSession, root: str) -> DataFrame:
-    """Per Patient id, the staging fields of the resource from the most
-    recently received bundle (then greatest bundle_id, then first position),
-    with its version count.  Fields are extracted before the pick, so only a
-    few short strings travel through the aggregation."""
-    rows = (_resources(spark, root, "Patient", keep=("bundle_id", "received_at"))
-            .where(F.col("resource_id").isNotNull())
-            .select(F.col("resource_id").alias("patient_id"), "bundle_id", "received_at",
-                    (-F.col("entry_index")).alias("neg_index"), *fhir.patient_fields("resource")))
-    return pick_per_key(rows, ["patient_id"], ["received_at", "bundle_id", "neg_index"],
-                        greatest=True, count_as="versions")
-
-
 def fhir_patient_latest_version(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Current FHIR patient table: per id the version from the most recently
     received bundle, and how many Patient entries carried that id.

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from brute import entries, get, instant, parse, resource_type, rows, strict_date, strip, text
+from brute import entries, get, instant, resource_type, rows, strict_date, strip, text
 from cohortkit.plans import encounters, fhir, linkage
 from test_brute_force import same
 
