@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from cohortkit.operators import fhir
 from cohortkit.operators.parallel import spread_for_cpu
@@ -11,16 +12,16 @@ from cohortkit.streaming.common import file_stream, read_appended, run_until_cau
 
 BUNDLE_SCHEMA = "bundle_id bigint, raw_json_data string, source_file string, received_at timestamp"
 RESOURCE_SCHEMA = ("bundle_id bigint, entry_index int, resource_id string, received_at timestamp, "
-                   "resource_json string, resource_type string, batch_id bigint")
+                   "resource_json string, batch_id bigint")
 
 
 def flatten_bundles(spark: SparkSession, landing: str, lake: str, checkpoint: str,
                     name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Append every typed entry of each arriving bundle to the table of its
     resource type, keeping the resource as JSON text.  Each type's table is
-    the folder ``fhir_resources/resource_type=<type>`` (case-sensitive) and
-    can be read on its own.  Unparsable bundles are recorded in
-    ``fhir_stream_quarantine``."""
+    its own folder ``fhir_resources/resource_type=<type>`` (case-sensitive),
+    appended one ``batch_id`` folder per micro-batch.  Unparsable bundles are
+    recorded in ``fhir_stream_quarantine``."""
     resources = f"{lake}/fhir_resources"
     quarantine = f"{lake}/fhir_stream_quarantine"
 
@@ -34,14 +35,29 @@ def flatten_bundles(spark: SparkSession, landing: str, lake: str, checkpoint: st
         typed = entries.where(F.col("resource_type").isNotNull()).select(
             "bundle_id", "entry_index", "resource_id", "received_at",
             F.to_json("resource").alias("resource_json"), "resource_type")
-        write_batch(typed, resources, batch_id, partition_by=["resource_type"], batch_innermost=True)
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            types = [r[0] for r in typed.select("resource_type").distinct().collect()]
+            for resource_type in types:
+                write_batch(typed.where(F.col("resource_type") == resource_type).drop("resource_type"),
+                            type_table(resources, resource_type), batch_id)
+        finally:
+            typed.unpersist()
 
     stream = file_stream(spark, landing, "parquet", BUNDLE_SCHEMA, name_glob, max_files)
     run_until_caught_up(stream, apply, checkpoint)
-    return read_appended(spark, resources, RESOURCE_SCHEMA).select(
+    return read_appended(spark, resources, RESOURCE_SCHEMA + ", resource_type string").select(
         "bundle_id", "entry_index", "resource_type", "resource_id", "received_at")
 
 
+def type_table(resources: str, resource_type: str) -> str:
+    """Folder of the table for one resource type.  The name is %-encoded, so
+    any type name makes a valid, case-preserving folder; Spark decodes it
+    back when the folder is read as a ``resource_type`` partition."""
+    from urllib.parse import quote
+    return f"{resources}/resource_type={quote(resource_type, safe='')}"
+
+
 def fhir_bundle_stream_flatten(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Flatten ``fhir_bundles`` from the data-set folder as a stream."""
     from cohortkit.session import lake_root

@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from cohortkit.streaming.bundles import flatten_bundles
 from cohortkit.streaming.encounters import upsert_encounters
 from cohortkit.streaming.observations import ingest_observations
@@ -107,6 +109,26 @@ def test_bundle_stream_tables_per_type(spark, scratch):
     assert flatten_bundles(spark, landing, f"{scratch}/lake", f"{scratch}/ck").count() == 2
 
 
+def test_replayed_batch_is_not_written_twice_and_nothing_is_deleted(spark, scratch):
+    from cohortkit.streaming.common import batch_folder_state, write_batch
+    table = f"{scratch}/table"
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    write_batch(df, table, 0, ["v"])
+    assert batch_folder_state(spark, f"{table}/batch_id=0") == "committed"
+    write_batch(df, table, 0, ["v"])
+    assert spark.read.parquet(table).count() == 2
+    os.makedirs(f"{table}/batch_id=1/_temporary/0")
+    assert batch_folder_state(spark, f"{table}/batch_id=1") == "empty"
+    write_batch(df, table, 1, ["v"])
+    assert spark.read.parquet(table).count() == 4
+    os.makedirs(f"{table}/batch_id=2")
+    # A made-up, deliberately broken data file standing in for an interrupted commit.
+    with open(f"{table}/batch_id=2/part-0.parquet", "wb") as f:
+        f.write(b"left by an interrupted commit")
+    with pytest.raises(RuntimeError):
+        write_batch(df, table, 2, ["v"])
+
+
 def test_patient_arrivals_keep_greatest_delivery(spark, scratch):
     landing = f"{scratch}/landing"
     header = "Id,BIRTHDATE,DEATHDATE,FIRST,LAST,GENDER,RACE,ETHNICITY,ZIP\n"
