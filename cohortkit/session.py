@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 # Version of the lake folder layout; a new layout starts new tables and
 # streaming checkpoints instead of resuming incompatible ones.
-LAKE_LAYOUT = "v7"
+LAKE_LAYOUT = "v8"
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",

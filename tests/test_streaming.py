@@ -84,12 +84,15 @@ def test_encounter_upsert_late_corrections(spark, scratch):
          landing, "a", now - 100)
     land(spark, spark.createDataFrame([enc("e1", 20.0, 1.0, 5), enc("e2", 5.0, 1.0, 1)], ENC),
          landing, "b", now - 50)
-    land(spark, spark.createDataFrame([enc("e1", 30.0, 1.0, 2), enc("e2", 5.0, 2.0, 1)], ENC),
-         landing, "c", now - 10)
     out = upsert_encounters(spark, landing, f"{scratch}/lake", f"{scratch}/ck", max_files=1)
     assert sorted((r.encounter_id, r.total_claim_cost) for r in out.collect()) == [("e1", 20.0), ("e2", 5.0)]
+    land(spark, spark.createDataFrame([enc("e1", 30.0, 1.0, 2), enc("e2", 5.0, 2.0, 1), enc("e3", 1.0, 1.0, 9)],
+                                      ENC), landing, "c", now - 10)
+    out = upsert_encounters(spark, landing, f"{scratch}/lake", f"{scratch}/ck", max_files=1)
+    assert sorted((r.encounter_id, r.total_claim_cost, r.ingested_at.day) for r in out.collect()) == [
+        ("e1", 20.0, 6), ("e2", 5.0, 2), ("e3", 1.0, 10)]
     again = upsert_encounters(spark, landing, f"{scratch}/lake", f"{scratch}/ck", max_files=1)
-    assert again.count() == 2
+    assert again.count() == 3
     quarantined = spark.read.parquet(f"{scratch}/lake/encounters_stream_quarantine")
     assert quarantined.count() == 1
 
