@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,13 +18,18 @@ def concat_name(first: Column | str, last: Column | str) -> Column:
     return F.concat(first, F.lit(" "), last)
 
 
-def _normalize(values: pd.Series) -> pd.Series:
-    return values.map(
-        lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower(),
-        na_action="ignore")
+def _normalizer():
+    """The pandas UDF, built from a local function so that it is shipped to
+    the Python workers by value: they need not have this package installed."""
+
+    def normalize(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+        return values.map(lambda s: ud.normalize("NFC", s).strip().lower(), na_action="ignore")
+
+    return F.pandas_udf(normalize, StringType())
 
 
-_normalize_udf = F.pandas_udf(_normalize, StringType())
+_normalize_udf = _normalizer()
 
 
 def normalize_name(c: Column | str) -> Column:
