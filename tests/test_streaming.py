@@ -175,3 +175,10 @@ def test_hourly_windows_across_batches(spark, scratch):
     closed = sorted(r.window_start.hour for r in spark.read.parquet(f"{scratch}/lake/vitals_hourly").collect())
     assert closed == [9, 10]
     assert hourly_vital_windows(spark, landing, f"{scratch}/lake").count() == 3
+
+
+def test_empty_landing_folder_loads_nothing(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    out = ingest_patient_arrivals(spark, f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/ck")
+    assert out.count() == 0
+    assert ingest_patient_arrivals(spark, f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/ck").count() == 0
