@@ -145,9 +145,9 @@ def test_patient_arrivals_keep_greatest_delivery(spark, scratch):
         with open(path, "w") as f:
             f.write(header + body)
         os.utime(path, (now - age, now - age))
-    out = ingest_patient_arrivals(spark, landing, f"{scratch}/lake", f"{scratch}/ck")
+    out = ingest_patient_arrivals(spark, landing, f"{scratch}/lake", f"{scratch}/ck", max_files=1)
     assert [(r.patient_id, r.full_name, r.delivery) for r in out.collect()] == [("1", "A Z", "2024-04-01")]
-    assert ingest_patient_arrivals(spark, landing, f"{scratch}/lake", f"{scratch}/ck").count() == 1
+    assert ingest_patient_arrivals(spark, landing, f"{scratch}/lake", f"{scratch}/ck", max_files=1).count() == 1
     assert spark.read.parquet(f"{scratch}/lake/patients_arrival_quarantine").count() == 1
 
 
