@@ -34,12 +34,16 @@ def python_strict_date(text: str):
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(DATE_TEXT, min_size=1, max_size=40))
 def test_strict_date_matches_python(spark, texts):
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strict_date("t").alias("d")).collect()
+    d = strict_date("t")
+    rows = (spark.createDataFrame([(t,) for t in texts], "t string")
+            .select("t", F.year(d).alias("y"), F.month(d).alias("m"), F.dayofmonth(d).alias("day"))
+            .collect())
     for r in rows:
+        if r.t.startswith("0000"):
+            continue  # year zero exists in Spark's calendar but not in Python's
         expected = python_strict_date(r.t)
-        if expected is not None and expected.year == 0:
-            continue
-        assert r.d == expected, r.t
+        got = None if r.y is None else (r.y, r.m, r.day)
+        assert got == (None if expected is None else (expected.year, expected.month, expected.day)), r.t
 
 
 NUMBER_TEXT = st.one_of(st.from_regex(r"\A-?[0-9]{1,6}(\.[0-9]{1,4})?\Z"),
