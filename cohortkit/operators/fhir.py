@@ -60,8 +60,9 @@ def json_explode(df: DataFrame, col: str, path: str = "$.entry", strict: bool =
     value gives no rows; malformed text fails the job when ``strict``,
     otherwise gives no rows."""
     parse = F.parse_json if strict else F.try_parse_json
-    return (df.select("*", F.posexplode(F.try_variant_get(parse(F.col(col)), path, "array<variant>"))
-                      .alias(index, out)))
+    return (spread_for_cpu(df)
+            .select("*", F.posexplode(F.try_variant_get(parse(F.col(col)), path, "array<variant>"))
+                    .alias(index, out)))
 
 
 def bundle_entries(bundles: DataFrame, json_col: str = "raw_json_data",
