@@ -14,7 +14,9 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """The first ``k`` rows of each group under ``order`` (a total order),
     numbered from 1.
 
-    With ``salt_on``, a first pass keeps the top ``k`` within each
+    Spark keeps at most ``k`` rows per group in every task before the shuffle
+    (a partial WindowGroupLimit), so even a group holding a large share of
+    the rows ships only ``k`` rows per task.  With ``salt_on``, a first pass keeps the top ``k`` within each
     (group, hash bucket) so that a group holding a large share of the rows
     is ranked by many tasks; the second pass ranks at most
     ``k * salt_buckets`` survivors per group.
