@@ -170,10 +170,15 @@ def bundle_parse_failures(bundles: DataFrame, json_col: str = "raw_json_data",
     or ``no_entry_array`` when the document is not an object or its ``entry``
     is missing, NULL or not an array.  An empty array is fine."""
     bundles = spread_for_cpu(bundles)
-    doc = F.try_parse_json(F.col(json_col))
-    entry_type = json_type(F.try_variant_get(doc, "$.entry", "variant"))
-    reason = (F.when(doc.isNull(), F.lit("malformed_json"))
-              .when((json_type(doc) != "OBJECT") | entry_type.isNull() | (entry_type != "ARRAY"),
-                    F.lit("no_entry_array")))
+    reason = parse_failure_reason(F.try_parse_json(F.col(json_col)))
     return (bundles.select(*keep, reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def parse_failure_reason(doc: Column) -> Column:
+    """Why a parsed bundle (``try_parse_json`` result) cannot be flattened,
+    or NULL when it can."""
+    entry_type = json_type(F.try_variant_get(doc, "$.entry", "variant"))
+    return (F.when(doc.isNull(), F.lit("malformed_json"))
+            .when((json_type(doc) != "OBJECT") | entry_type.isNull() | (entry_type != "ARRAY"),
+                  F.lit("no_entry_array")))

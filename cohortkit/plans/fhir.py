@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import age_band, age_years, strict_date
+from cohortkit.functions.json import json_text
 from cohortkit.operators import fhir
 from cohortkit.operators.checks import check_column_type, check_summary
+from cohortkit.operators.parallel import spread_for_cpu
 from cohortkit.operators.versions import latest_encounters, merge_versions, pick_per_key
 from cohortkit.session import lake_root, workspace
 from cohortkit.sources.lake import list_loads, model_view, table_scan, table_write
@@ -35,11 +37,6 @@ def _resources(spark: SparkSession, root: str, resource_type: str,
     return fhir.filter_resource_type(_entries(spark, root, keep), resource_type)
 
 
-def _write_quarantine(spark: SparkSession, root: str, lake: str | None) -> None:
-    lake = lake or lake_root(spark, root)
-    table_write(fhir.bundle_parse_failures(_bundles(spark, root)), f"{lake}/fhir_quarantine")
-
-
 def fhir_patient_staging(spark: SparkSession, root: str) -> DataFrame:
     """The patient staging model over every bundle, registered as the view
     ``stg_fhir_patients``.  Parsing is strict: one malformed bundle fails
@@ -50,11 +47,36 @@ def fhir_patient_staging(spark: SparkSession, root: str) -> DataFrame:
 
 def fhir_patient_staging_typed(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Typed patient staging (birth dates as DATE) with unparsable bundles
-    quarantined to a side table; registered as ``stg_fhir_patients_typed``."""
-    _write_quarantine(spark, root, lake)
-    staging = fhir.patients_from_fhir(_bundles(spark, root), typed=True, strict=False,
-                                      keep=("bundle_id",))
-    return model_view(staging.drop("entry_index"), "stg_fhir_patients_typed")
+    quarantined to a side table; registered as ``stg_fhir_patients_typed``.
+
+    Each bundle is parsed once: an outer explode keeps one row for every
+    bundle that cannot be flattened next to the Patient entries of the rest,
+    those compact rows are checkpointed, and the quarantine and the staging
+    rows are both read from them.
+    """
+    lake = lake or lake_root(spark, root)
+    workspace(spark)
+    bundles = spread_for_cpu(_bundles(spark, root))
+    parsed = bundles.select("bundle_id", "source_file", "received_at",
+                            F.try_parse_json("raw_json_data").alias("doc"))
+    rows = parsed.select(
+        "bundle_id", "source_file", "received_at",
+        fhir.parse_failure_reason(F.col("doc")).alias("reason"),
+        F.posexplode_outer(F.try_variant_get("doc", "$.entry", "array<variant>"))
+        .alias("entry_index", "entry"))
+    rows = rows.withColumn("resource", F.try_variant_get("entry", "$.resource", "variant"))
+    compact = (rows.where(F.col("reason").isNotNull()
+                          | (json_text("entry", "$.resource.resourceType") == "Patient"))
+               .select("bundle_id", "source_file", "received_at", "reason",
+                       json_text("entry", "$.resource.id").alias("patient_id"),
+                       *fhir.patient_fields("resource"))
+               .checkpoint())
+    table_write(compact.where(F.col("reason").isNotNull())
+                .select("bundle_id", "source_file", "received_at", "reason"), f"{lake}/fhir_quarantine")
+    staging = (compact.where(F.col("reason").isNull())
+               .select("bundle_id", "patient_id", strict_date("birth_date").alias("birth_date"),
+                       "last_name", "first_name", "gender"))
+    return model_view(staging, "stg_fhir_patients_typed")
 
 
 def _untyped_staging(spark: SparkSession, root: str) -> DataFrame:

@@ -230,3 +230,13 @@ def test_bundle_stream_flatten(spark, data_dir, scale, scratch):
                 for b, i, e in entries(folder) if resource_type(e) is not None]
     got = fhir_bundle_stream_flatten(spark, folder, lake=f"{scratch}/lake").collect()
     same(got, expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_typed_staging_quarantine_lists_failures(spark, data_dir, scale, scratch):
+    from cohortkit.sources.lake import table_scan
+    folder = f"{data_dir}/{scale}"
+    fhir.fhir_patient_staging_typed(spark, folder, lake=f"{scratch}/lake").count()
+    quarantined = sorted((r.bundle_id, r.reason) for r in table_scan(spark, f"{scratch}/lake/fhir_quarantine").collect())
+    expected = sorted((r.bundle_id, r.reason) for r in fhir.fhir_bundle_parse_failures(spark, folder).collect())
+    assert quarantined == expected
