@@ -40,9 +40,9 @@ def readings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 def observation_latest_value(spark: SparkSession, root: str) -> DataFrame:
     """The most recent reading of every code for every patient."""
-    picked = pick_per_key(readings(spark, root, "PATIENT", "CODE", "DATE", "UNITS").select("PATIENT", "CODE", "DATE", "message_id",
-                                                       "VALUE", "UNITS"),
-                          ["PATIENT", "CODE"], ["DATE", "message_id"], greatest=True)
+    r = readings(spark, root, "PATIENT", "CODE", "DATE", "UNITS").select(
+        "PATIENT", "CODE", "DATE", "message_id", "VALUE", "UNITS")
+    picked = pick_per_key(r, ["PATIENT", "CODE"], ["DATE", "message_id"], greatest=True)
     return picked.select("PATIENT", "CODE", "DATE", "VALUE", "UNITS", "message_id")
 
 
