@@ -49,6 +49,7 @@ def check_summary(df: DataFrame, col: str, type_col: str, expected_type: str) ->
     typed = spark.range(1).select(F.lit(type_failures).cast("long").alias("failures"))
     parts = [repeated.select(F.lit("unique").alias("test_name"), F.lit(col).alias("column_name"), "failures"),
              nulls.select(F.lit("not_null").alias("test_name"), F.lit(col).alias("column_name"), "failures"),
-             typed.select(F.lit("column_type").alias("test_name"), F.lit(type_col).alias("column_name"), "failures")]
+             typed.select(F.lit("column_type").alias("test_name"), F.lit(type_col).alias("column_name"),
+                          "failures")]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -28,8 +28,8 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
     bounds = rows.groupBy(key, "_chunk").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
     per_key = Window.partitionBy(key).orderBy("_chunk")
     prev_last = F.lag("_last").over(per_key)
-    bounds = bounds.select(key, "_chunk", (prev_last.isNull() | (micros(F.col("_first")) - micros(prev_last) > gap))
-                           .alias("_opens"))
+    opens = prev_last.isNull() | (micros(F.col("_first")) - micros(prev_last) > gap)
+    bounds = bounds.select(key, "_chunk", opens.alias("_opens"))
 
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(ts)
     prev = F.lag(ts).over(in_chunk)

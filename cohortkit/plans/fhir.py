@@ -228,7 +228,8 @@ def condition_prevalence_by_age_band(spark: SparkSession, root: str) -> DataFram
     """Share of each ten-year age band's patients carrying each condition."""
     base = _patients_and_conditions(spark, root)
     patients = (base.where(F.col("resource_type") == "Patient")
-                .select(F.col("resource_id").alias("patient_id"), strict_date("birth_text").alias("birth_date"))
+                .select(F.col("resource_id").alias("patient_id"),
+                        strict_date("birth_text").alias("birth_date"))
                 .where(F.col("patient_id").isNotNull() & F.col("birth_date").isNotNull())
                 .groupBy("patient_id").agg(F.max("birth_date").alias("birth_date"))
                 .withColumn("age_band", age_band(age_years("birth_date", AS_OF_YEAR), 10)))

@@ -54,14 +54,15 @@ def window_stream(spark: SparkSession, observations: str, out: str, checkpoint:
 
     ingested = spark.read.schema(INGESTED_SCHEMA).parquet(observations).where(where)
     watermark = ingested.agg(F.max("DATE") - F.expr(f"INTERVAL {LATENESS}")).first()[0]
-    open_tail = _finish(_windowed(ingested.where(F.col("DATE") >= F.lit(watermark) - F.expr("INTERVAL 1 DAY")),
-                                  size, slide, by, aggregates), by, metrics) \
-        .where(F.col("window_end") > F.lit(watermark))
+    recent = ingested.where(F.col("DATE") >= F.lit(watermark) - F.expr("INTERVAL 1 DAY"))
+    open_tail = (_finish(_windowed(recent, size, slide, by, aggregates), by, metrics)
+                 .where(F.col("window_end") > F.lit(watermark)))
     closed = spark.read.parquet(out) if table_exists(spark, out) else open_tail.limit(0)
     return closed.select(*open_tail.columns).unionByName(open_tail)
 
 
-def hourly_vital_windows(spark: SparkSession, landing: str, lake: str, name_glob: str | None = None) -> DataFrame:
+def hourly_vital_windows(spark: SparkSession, landing: str, lake: str,
+                         name_glob: str | None = None) -> DataFrame:
     """Hourly tumbling windows of numeric vital signs per patient and code."""
     ingest_observations(spark, landing, lake, f"{lake}/_checkpoints/observations", name_glob)
     return window_stream(
