@@ -147,3 +147,11 @@ def test_incremental_fhir_patient_merge_equals_one_shot(spark, data_dir, scratch
     once = fhir.fhir_patient_latest_version(spark, full, lake=f"{scratch}/other")
     assert stepwise.exceptAll(once).count() == 0 and once.exceptAll(stepwise).count() == 0
     assert fhir.fhir_patient_latest_version(spark, full, lake=lake).count() == once.count()
+
+
+def test_top_patients_limit_rows_before_the_shuffle(spark, data_dir):
+    plan = _plan(encounters.org_top_patients(spark, f"{data_dir}/sf0.001"))
+    limit = plan.find("WindowGroupLimit")
+    assert limit != -1
+    # Reading the plan bottom-up, a partial limit sits below (after, in the text) an exchange.
+    assert plan.rfind("WindowGroupLimit") > plan.find("Exchange")
