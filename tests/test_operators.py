@@ -178,3 +178,19 @@ def test_merge_versions_adds_counts_and_keeps_greatest(spark):
     second = spark.createDataFrame([("a", 3, "z"), ("c", 2, "w"), ("b", 4, "old")], "k string, t int, v string")
     merged = {tuple(r) for r in merge_versions(current, second, ["k"], ["t"]).collect()}
     assert merged == {("a", 3, "z", 3), ("b", 5, "y", 2), ("c", 2, "w", 1)}
+
+
+def test_broadcast_only_below_the_counted_bound(spark):
+    from cohortkit.operators.joins import broadcast_if_small
+    small = spark.range(10)
+    big = spark.range(10)
+    hinted = broadcast_if_small(small, max_rows=10)
+    plain = broadcast_if_small(big, max_rows=9)
+    probe = spark.range(100).withColumnRenamed("id", "k")
+
+    def plan(side):
+        df = probe.join(side, probe["k"] == side["id"])
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "broadcast" in plan(hinted).lower()
+    assert "broadcast" not in plan(plain).lower()
