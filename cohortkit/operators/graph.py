@@ -1,15 +1,15 @@
-"""Connected components of a record-linkage graph.
-
-Records are linked when they share a match key, so the graph is bipartite
-(record id -- key).  Labels start as the id itself; each round every key
-takes the smallest label of its ids and every id the smallest label of its
-keys.  Rounds repeat until no label changes, which takes about as many
-rounds as the longest chain of linked keys.  Each round's labels are
-checkpointed to the shared checkpoint folder, so lineage stays short and a
-lost executor recomputes one round, not the whole history.
-
-Per-key minimums are partial aggregates, so a key shared by a third of all
-records costs one partial row per task; no pairs of records are formed.
+"""Connected components by alternating star contraction.
+
+Edges point from the larger to the smaller id.  A *large star* step hangs every
+larger neighbour of a node on the smallest id around it, a *small star* step
+does the same for the smaller neighbours.  Both keep components whole, and
+repeating them turns each component into one star around its smallest id in a
+number of rounds that grows with the logarithm of the longest chain.
+
+Every step uses per-node minimums (partial aggregates) and joins on node ids,
+whose skewed partitions adaptive execution splits, so a hub with a third of all
+edges is never gathered in one task.  Each round is written to the shared work
+folder: lineage stays short, and a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -17,23 +17,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.session import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    around = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    least = around.groupBy("u").agg(F.min("v").alias("m"))
+    return (around.where("v > u").join(least, "u")
+            .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = edges.join(least, "hi").where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``nodes``: column ``id``; ``links``: columns ``id`` and ``key``.
-    Returns ``id, component`` with component = smallest id of its component."""
-    links = links.select("id", "key").distinct().checkpoint()
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = (links.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl")))
-        offered = (links.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("offer")))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("moved"))
-                   .checkpoint())
-        changed = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.drop("moved")
-        if changed == 0:
+
+def _signature(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo")),
+                    F.sum(F.xxhash64("lo", "hi").cast("decimal(20,0)"))).first()
+    return tuple(row)
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """``edges``: columns ``a`` and ``b`` of one type; self-loops, NULLs and repeats are
+    harmless.  Returns ``id, component`` for every id with an edge to another id;
+    component is the smallest id that can be reached."""
+    stars = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+                   .distinct(), "edges")
+    before = _signature(stars)
+    while before[0]:
+        stars = stored(_small_star(_large_star(stars)), "stars")
+        after = _signature(stars)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    return (stars.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+            .union(stars.select("lo", "lo").distinct()))
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes``: column ``id``; ``links``: columns ``id`` and ``key``, ids sharing a key
+    being linked.  Returns ``id, component`` for every node, component being the
+    smallest id of its component.  Each key becomes a star around its smallest id, so
+    a key shared by many ids costs one edge per id, never a pair of ids."""
+    links = links.select("id", "key")
+    first = links.groupBy("key").agg(F.min("id").alias("b"))
+    found = edge_components(links.join(first, "key").select(F.col("id").alias("a"), "b"))
+    return (nodes.select("id").distinct().join(found, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))

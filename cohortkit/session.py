@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Version of the lake folder layout; a new layout starts new tables and
 # streaming checkpoints instead of resuming incompatible ones.
@@ -70,3 +70,13 @@ def lake_root(spark: SparkSession, source: str) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the workspace, unique to this call."""
     return f"{workspace(spark)}/cohortkit/_runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, write it to a fresh shared folder and read it back.
+
+    Cuts lineage like a checkpoint: executors can be lost afterwards without
+    repeating the work.  Schema and rows are kept, row order is not."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
