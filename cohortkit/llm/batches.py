@@ -18,8 +18,12 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
 
 
+# Rows turned into Python objects at once.
+SLICE_ROWS = 512
+
+
 def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, setup: Callable | None = None) -> DataFrame:
-    """Apply ``function`` to every batch of ``df``.
+    """Apply ``function`` to the rows of ``df``, a few hundred at a time.
 
     It gets one list per column, in order (after the value of ``setup()``, which runs
     once per task, if given) and returns a dict of equally long columns named as in
@@ -30,7 +34,8 @@ def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, setup
         arrow = to_arrow_schema(out)
         first = (setup(),) if setup else ()
         for batch in batches:
-            made = function(*first, *(column.to_pylist() for column in batch.columns))
-            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                made = function(*first, *(c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns))
+                yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
 
     return spread_for_cpu(df).mapInArrow(run, out)

@@ -7,12 +7,24 @@ Each takes the session and the folder with the source tables, like the jobs in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortkit.llm import byte_bpe
 from cohortkit.llm.embedding_dedup import near_duplicate_vectors
 from cohortkit.llm.simhash_dedup import near_duplicate_classes
 from cohortkit.sources.tables import read_table
 
 
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with the multilingual byte-level BPE and decode it again:
+    number of ids, and digests of the ids and of the decoded bytes."""
+    ranks = byte_bpe.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode(read_table(spark, root, "documents"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-copies of every document: 4-word shingles, at most 4 differing bits."""
     return near_duplicate_classes(read_table(spark, root, "documents"), words_per_shingle=4, max_distance=4)
