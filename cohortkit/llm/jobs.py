@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import byte_bpe
+from cohortkit.llm import byte_bpe, personal_data
 from cohortkit.llm.embedding_dedup import near_duplicate_vectors
+from cohortkit.llm.packing import pack
 from cohortkit.llm.simhash_dedup import near_duplicate_classes
 from cohortkit.sources.tables import read_table
 
@@ -33,3 +34,30 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of all embeddings with cosine 0.95 or more."""
     return near_duplicate_vectors(read_table(spark, root, "embeddings"), least_cosine=0.95)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2048 tokens, similar documents together."""
+    return sequences(read_table(spark, root, "documents"))
+
+
+def sequences(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` with the English byte-level BPE; each piece's ids as a checksum."""
+    pieces = pack(docs, byte_bpe.tokenizer_file("byte_bpe_50k.tiktoken"), end_id=1, sequence_length=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what the rules find, and all spans."""
+    docs = read_table(spark, root, "documents")
+    found = personal_data.find_spans(docs, personal_data.train(docs))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+
+    sure = F.filter("spans", lambda s: s.by_rule)
+    counts = [F.size(F.filter(sure, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
