@@ -78,5 +78,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts lineage like a checkpoint: executors can be lost afterwards without
     repeating the work.  Schema and rows are kept, row order is not."""
     path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
