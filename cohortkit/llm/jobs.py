@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import byte_bpe, personal_data
+from cohortkit.llm import byte_bpe, personal_data, quality
 from cohortkit.llm.embedding_dedup import near_duplicate_vectors
 from cohortkit.llm.packing import pack
 from cohortkit.llm.simhash_dedup import near_duplicate_classes
@@ -61,3 +61,13 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of good quality of every document, and whether it stays."""
+    docs = read_table(spark, root, "documents")
+    model = quality.train(docs, read_table(spark, root, "labels"))
+    scored = docs.select("doc_id", quality.quality(model).alias("score"))
+    return scored.select("doc_id", F.col("score.content").alias("content_score"),
+                         F.col("score.metadata").alias("metadata_score"), F.col("score.both").alias("quality"),
+                         quality.is_good(F.col("score")).alias("kept"))
