@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import byte_bpe, personal_data, quality
+from cohortkit.llm import bloom_lm, byte_bpe, personal_data, quality
 from cohortkit.llm.embedding_dedup import near_duplicate_vectors
 from cohortkit.llm.packing import pack
 from cohortkit.llm.simhash_dedup import near_duplicate_classes
@@ -71,3 +71,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", F.col("score.content").alias("content_score"),
                          F.col("score.metadata").alias("metadata_score"), F.col("score.both").alias("quality"),
                          quality.is_good(F.col("score")).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents by an n-gram model that hasn't seen one fifth of them."""
+    docs = read_table(spark, root, "documents")
+
+    def held_out(doc_id: str) -> F.Column:
+        return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 1
+
+    scores = bloom_lm.score(docs, docs.where(~held_out("doc_id")))
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
