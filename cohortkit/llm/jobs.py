@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import bloom_lm, byte_bpe, personal_data, quality
+from cohortkit.llm import bloom_lm, byte_bpe, page_text, personal_data, quality
 from cohortkit.llm.embedding_dedup import near_duplicate_vectors
 from cohortkit.llm.packing import pack
 from cohortkit.llm.simhash_dedup import near_duplicate_classes
@@ -83,3 +83,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = bloom_lm.score(docs, docs.where(~held_out("doc_id")))
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    found = page_text.extract(read_table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
