@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import bloom_lm, byte_bpe, page_text, personal_data, quality
+from cohortkit.llm import bloom_lm, byte_bpe, license_scan, page_text, personal_data, quality
 from cohortkit.llm.embedding_dedup import near_duplicate_vectors
 from cohortkit.llm.packing import pack
+from cohortkit.llm.paragraph_sketch import compare_versions
 from cohortkit.llm.simhash_dedup import near_duplicate_classes
 from cohortkit.sources.tables import read_table
 
@@ -89,3 +90,13 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     found = page_text.extract(read_table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, of an edited version, and how alike they are."""
+    return compare_versions(read_table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that documents are or state."""
+    return license_scan.scan(read_table(spark, root, "documents"))
