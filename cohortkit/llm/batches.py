@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 from cohortkit.operators.parallel import spread_for_cpu
 
 
+def source_columns(df: DataFrame, *columns: Column) -> DataFrame:
+    """Columns of an input table, spread over all cores if it comes in fewer pieces."""
+    return spread_for_cpu(df.select(*columns))
+
+
 def utf8(text: Column | str) -> Column:
     """The UTF-8 bytes of a text column, NULL counting as empty text."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
@@ -38,4 +43,4 @@ def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, setup
                 made = function(*first, *(c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns))
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
 
-    return spread_for_cpu(df).mapInArrow(run, out)
+    return df.mapInArrow(run, out)

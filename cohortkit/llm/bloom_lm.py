@@ -22,8 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import SLICE_ROWS, map_columns, utf8
-from cohortkit.operators.parallel import spread_for_cpu
+from cohortkit.llm.batches import SLICE_ROWS, map_columns, source_columns, utf8
 from cohortkit.session import stored
 
 BASE = 1.5
@@ -73,8 +72,9 @@ def segment(keys: np.ndarray) -> np.ndarray:
 
 
 def _places(keys: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
+    """Bit of each key's segment, which has ``bits`` of them, for one level and probe."""
     salt = np.uint64(0x9E3779B97F4A7C15 * (level * PROBES + probe) % 2**64)
-    return (_mixed(keys + salt) % bits.astype(np.uint64)).astype(np.int64)
+    return (_mixed(keys + salt) % bits).astype(np.int64)
 
 
 def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -85,7 +85,7 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for level in range(1, int(levels.max(initial=0)) + 1):
         held = keys[levels >= level]
         for probe in range(PROBES):
-            bits[_places(held, level, probe, np.array(len(bits)))] = True
+            bits[_places(held, level, probe, np.uint64(len(bits)))] = True
     return np.packbits(bits, bitorder="little")
 
 
@@ -94,19 +94,20 @@ class LogFrequencyFilter:
 
     def __init__(self, segments: dict[int, bytes]):
         parts = [np.frombuffer(segments.get(i, b"\0"), np.uint8) for i in range(SEGMENTS)]
-        self.size = np.array([8 * len(p) for p in parts])
-        self.start = np.cumsum(self.size) - self.size
+        self.size = np.array([8 * len(p) for p in parts], np.uint64)
+        self.start = (np.cumsum(self.size) - self.size).astype(np.int64)
         self.data = np.concatenate(parts)
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         found, open_keys, level = np.zeros(len(keys)), np.arange(len(keys)), 0
+        key, part = keys, segment(keys)
+        start, size = self.start[part], self.size[part]
         while len(open_keys):
             level += 1
             for probe in range(PROBES):
-                key = keys[open_keys]
-                part = segment(key)
-                place = self.start[part] + _places(key, level, probe, self.size[part])
-                open_keys = open_keys[self.data[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1]
+                place = start + _places(key, level, probe, size)
+                hit = np.flatnonzero(self.data[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                open_keys, key, start, size = open_keys[hit], key[hit], start[hit], size[hit]
             found[open_keys] = BASE ** (level - 1)
             if level == 120:
                 break
@@ -165,7 +166,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     Repeated rows and rows without an id are scored each for itself.  Without training
     texts every token counts as unknown.  Other columns are not read."""
     spark = docs.sparkSession
-    counted = (spread_for_cpu(training.select(utf8(text_col).alias("text")))
+    counted = (source_columns(training, utf8(text_col).alias("text"))
                .mapInArrow(_count, "segment int, pairs boolean, keys binary, counts binary"))
     model = stored(counted.groupBy("segment").applyInArrow(
         _merge, "segment int, bits binary, words array<long>, counts array<long>"), "ngram-counts")
@@ -173,10 +174,14 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
         F.col("w.words").alias("word"), F.col("w.counts").alias("c"))
     total, distinct = known.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     mass = total + 0.5 * (distinct + 1)
-    frequent = sorted((r.word % 2**64, r.c) for r in known.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).collect())
+    frequent = known.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toArrow()
+    words = np.append(frequent["word"].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
+    order = np.argsort(words, kind="stable")
+    word_counts = np.append(frequent["c"].to_numpy(), 0).astype(float)[order]
+    bits = model.select("segment", "bits").toArrow()
     tools = spark.sparkContext.broadcast((
-        LogFrequencyFilter({r.segment: bytes(r.bits) for r in model.select("segment", "bits").collect()}),
-        np.array([w for w, _ in frequent] + [2**64 - 1], np.uint64), np.array([c for _, c in frequent] + [0], float)))
+        LogFrequencyFilter(dict(zip(bits["segment"].to_pylist(), bits["bits"].to_pylist()))), words[order], word_counts))
+    del bits
 
     def run(memo: WordHashes, ids: list, texts: list) -> dict:
         counts, words, word_counts = tools.value
@@ -203,7 +208,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
                 "base": base.tolist(), "pairs": mixed.tolist(), "rare": [w.view(np.int64).tolist() for w, _ in left],
                 "times": [n.tolist() for _, n in left]}
 
-    scored = stored(map_columns(docs.select(F.col(id_col).cast("long"), utf8(text_col)), run,
+    scored = stored(map_columns(source_columns(docs, F.col(id_col).cast("long"), utf8(text_col)), run,
                                 "doc_id long, n_tokens long, n_frequent long, base double, pairs double, "
                                 "rare array<long>, times array<long>", setup=WordHashes)
                     .withColumn("row", F.monotonically_increasing_id()), "ngram-scores")

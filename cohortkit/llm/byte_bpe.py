@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import map_columns
+from cohortkit.llm.batches import map_columns, source_columns
 from cohortkit.session import stored
 
 # The split pattern that belongs to the rank files.
@@ -118,7 +118,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     their ids be NULL; other columns are not read."""
     ranks = read_ranks(docs.sparkSession, ranks_path)
     size = F.length("text")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = source_columns(docs, F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def whole(frame: DataFrame) -> DataFrame:
         return map_columns(frame.select("id", "text"), lambda coder, ids, texts: {

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm import cover_tree
-from cohortkit.llm.batches import map_columns
+from cohortkit.llm.batches import map_columns, source_columns
 from cohortkit.operators.graph import edge_components
 from cohortkit.session import stored
 
@@ -96,7 +96,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_co
     non-finite number link with nothing, nor do vectors of different length.  A row
     without an id takes no part: 0 links, NULL component, kept.  Repeated ids must not
     occur.  Other columns are not read."""
-    units = stored(map_columns(vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")),
+    units = stored(map_columns(source_columns(vectors, F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")),
                                lambda ids, vs: {"id": ids, "unit": [unit_vector(v) for v in vs]},
                                "id long, unit binary"), "units")
     classes = (units.where("id is not null and unit is not null").groupBy("unit")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import map_columns
+from cohortkit.llm.batches import map_columns, source_columns
 from cohortkit.llm.byte_bpe import encode_text, encoding, read_ranks
 from cohortkit.session import stored
 
@@ -87,7 +87,7 @@ def pack(docs: DataFrame, ranks_path: str, end_id: int = 1, sequence_length: int
         return {"id": keys, "n": [len(i) for i in ids], "ids": [i.astype(kind).tobytes() for i in ids],
                 "point": [(signs[i].sum(axis=0, dtype=np.int64) / len(i)).tolist() for i in ids]}
 
-    texts = docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
+    texts = source_columns(docs, F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
     tokens = stored(map_columns(texts, tokenise, "id long, n long, ids binary, point array<double>", setup)
                     .withColumn("row", F.monotonically_increasing_id()), "pack-tokens")
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import map_columns
+from cohortkit.llm.batches import map_columns, source_columns
 from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.session import stored
 
@@ -146,8 +146,8 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, id_col: str = "page_id
     NULL and empty pages have the text "".  Pages without a URL count as one host.  Repeated rows
     are kept and count as one page; rows without an id keep what only counting could delete.
     Other columns are not read."""
-    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
-                        F.coalesce(F.col(html_col), F.lit("")).alias("html"))
+    rows = source_columns(pages, F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
+                          F.coalesce(F.col(html_col), F.lit("")).alias("html"))
 
     def subtrees(ids: list, urls: list, texts: list) -> dict:
         return {"page_id": ids, "url": urls, "subtrees": [sorted({h for h in subtree_hashes(*parse(t)) if h is not None})

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm import boosting
-from cohortkit.llm.batches import map_columns
+from cohortkit.llm.batches import map_columns, source_columns
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -144,7 +144,7 @@ def find_spans(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", text_c
         return {"doc_id": ids, "spans": [[{"kind": KINDS[k], "start": a, "stop": b, "by_rule": rule}
                                           for a, k, b, rule in model.find(t)] for t in texts]}
 
-    return map_columns(docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))), run,
+    return map_columns(source_columns(docs, F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))), run,
                        "doc_id long, spans array<struct<kind string, start int, stop int, by_rule boolean>>")
 
 

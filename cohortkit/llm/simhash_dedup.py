@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import map_columns, utf8
+from cohortkit.llm.batches import map_columns, source_columns, utf8
 from cohortkit.operators.graph import edge_components
 from cohortkit.session import stored
 
@@ -61,7 +61,7 @@ def fingerprint(text: bytes, words_per_shingle: int) -> int:
 def fingerprints(docs: DataFrame, words_per_shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, print`` for every row; NULL text counts as empty."""
     return map_columns(
-        docs.select(F.col(id_col).cast("long"), utf8(text_col)),
+        source_columns(docs, F.col(id_col).cast("long"), utf8(text_col)),
         lambda ids, texts: {"id": ids, "print": [fingerprint(t, words_per_shingle) for t in texts]},
         "id long, print long")
 
