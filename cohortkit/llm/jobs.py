@@ -58,7 +58,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
 
     sure = F.filter("spans", lambda s: s.by_rule)
-    counts = [F.size(F.filter(sure, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform(sure, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
