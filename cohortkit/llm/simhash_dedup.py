@@ -106,7 +106,8 @@ def close_prints(prints: DataFrame, max_distance: int) -> DataFrame:
              .select("a", F.col("c.i").alias("i"), F.col("c.s").alias("s"),
                      F.col("c.t").bitwiseXOR(F.col("flip")).alias("t")))
     differ = F.col("a").bitwiseXOR(F.col("b"))
-    pairs = asked.join(known, ["i", "s", "t"]).where("a < b")
+    # Sizes are estimated before the rows are multiplied, so neither side may be broadcast.
+    pairs = asked.join(known.hint("merge"), ["i", "s", "t"]).where("a < b")
     for length in range(3, m):
         within = F.bit_count(differ.bitwiseAND(F.element_at(masks(length), F.col("i") + 1)))
         pairs = pairs.where(within <= length * max_distance // m)
