@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Clean decimal text: optional '-', digits, optional '.digits'.
-NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_clean_number(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ from cohortkit.operators.patients import (latest_delivery, loaded_patients,
                                           patients_from_csv as patients_from_csv_rows,
                                           project_rename as project_rename_df,
                                           split_bad_birth_dates, with_age)
-from cohortkit.session import lake_root
+from cohortkit.session import fresh_lake
 from cohortkit.sources import lake
 from cohortkit.sources.tables import read_table
 
@@ -96,13 +96,13 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 def table_write(spark: SparkSession, root: str) -> DataFrame:
     """Publish the loaded patients as a new load of the lake table and
     return the rows of exactly that load."""
-    location = f"{lake_root(spark, root)}/blocks/patients"
+    location = f"{fresh_lake(spark)}/blocks/patients"
     return spark.read.parquet(lake.table_write(_patients(spark, root), location))
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """Publish the loaded patients, then read the latest complete load."""
-    location = f"{lake_root(spark, root)}/blocks/patients"
+    location = f"{fresh_lake(spark)}/blocks/patients"
     lake.table_write(_patients(spark, root), location)
     return lake.table_scan(spark, location)
 
@@ -110,7 +110,7 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
 def table_replace(spark: SparkSession, root: str) -> DataFrame:
     """Create or replace the working table ``raw_patients``."""
     return lake.table_replace(_patients(spark, root), "raw_patients",
-                              path=f"{lake_root(spark, root)}/blocks/raw_patients")
+                              path=f"{fresh_lake(spark)}/blocks/raw_patients")
 
 
 def _entries(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from cohortkit.operators.quantiles import lower_quantile
 from cohortkit.operators.ranking import top_k_per_group
 from cohortkit.operators.regression import category_ols
 from cohortkit.operators.versions import latest_encounters, merge_versions
-from cohortkit.session import lake_root
+from cohortkit.session import fresh_lake
 from cohortkit.sources.lake import list_loads, table_scan, table_write
 from cohortkit.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def encounter_quarantine_reason(df: DataFrame) -> F.Column:
 def encounter_csv_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Full replace of the encounters lake table; rows without ids or with a
     stop before the start go to a quarantine table with a reason."""
-    lake = lake or lake_root(spark, root)
+    lake = lake or fresh_lake(spark)
     extract = read_table(spark, root, "encounter_extract")
     tagged = extract.withColumn("reason", encounter_quarantine_reason(extract))
     table_write(tagged.where(F.col("reason").isNotNull()), f"{lake}/encounters_quarantine")
@@ -69,18 +69,12 @@ def encounter_latest_version(spark: SparkSession, root: str, lake: str | None =
     """Current encounters table: one row per encounter id, its latest version
     and how many rows carried that id.
 
-    The table is merged incrementally: a run reads only extract rows loaded
-    after the table's newest ``ingested_at`` (a filter that reaches the
-    Parquet scan), merges them by id and publishes the result as a new load.
-    Applying the same rows again finds nothing newer and changes nothing.
+    Every run reads the whole extract, so rows that arrive late, or with the same load
+    time as rows already seen, count like any others.
     """
-    lake = lake or lake_root(spark, root)
+    lake = lake or fresh_lake(spark)
     location = f"{lake}/encounters_current"
-    current = table_scan(spark, location) if list_loads(spark, location) else None
-    watermark = current.agg(F.max("ingested_at")).first()[0] if current is not None else None
     rows = read_table(spark, root, "encounter_extract").where(F.col("Id").isNotNull())
-    if watermark is not None:
-        rows = rows.where(F.col("ingested_at") > F.lit(watermark))
     incoming = rows.select(
         F.col("Id").alias("encounter_id"), F.col("START").alias("start_ts"),
         F.col("STOP").alias("stop_ts"), F.col("PATIENT").alias("patient_id"),
@@ -88,9 +82,7 @@ def encounter_latest_version(spark: SparkSession, root: str, lake: str | None =
         F.col("ENCOUNTERCLASS").alias("encounter_class"),
         F.col("TOTAL_CLAIM_COST").alias("total_claim_cost"),
         F.col("PAYER_COVERAGE").alias("payer_coverage"), "ingested_at")
-    if current is not None and incoming.limit(1).count() == 0:
-        return current
-    merged = merge_versions(current, incoming, ["encounter_id"],
+    merged = merge_versions(None, incoming, ["encounter_id"],
                             ["ingested_at", "total_claim_cost", "payer_coverage"])
     table_write(merged.select("encounter_id", "start_ts", "stop_ts", "patient_id", "organization_id",
                               "encounter_class", "total_claim_cost", "payer_coverage", "ingested_at",

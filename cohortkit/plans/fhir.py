@@ -16,7 +16,7 @@ from cohortkit.operators import fhir
 from cohortkit.operators.checks import check_column_type, check_summary
 from cohortkit.operators.parallel import spread_for_cpu
 from cohortkit.operators.versions import latest_encounters, merge_versions, pick_per_key
-from cohortkit.session import lake_root, workspace
+from cohortkit.session import fresh_lake, workspace
 from cohortkit.sources.lake import list_loads, model_view, table_scan, table_write
 from cohortkit.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def fhir_patient_staging_typed(spark: SparkSession, root: str, lake: str | None
     those compact rows are checkpointed, and the quarantine and the staging
     rows are both read from them.
     """
-    lake = lake or lake_root(spark, root)
+    lake = lake or fresh_lake(spark)
     workspace(spark)
     bundles = spread_for_cpu(_bundles(spark, root))
     parsed = bundles.select("bundle_id", "source_file", "received_at",
@@ -124,27 +124,19 @@ def fhir_patient_latest_version(spark: SparkSession, root: str, lake: str | None
     """Current FHIR patient table: per id the version from the most recently
     received bundle, and how many Patient entries carried that id.
 
-    Merged incrementally: a run parses only bundles received after the
-    table's newest ``received_at``, records the unparsable ones among them in
-    the quarantine, merges their Patient entries by id and publishes the
-    result as a new load.  A rerun with nothing newer changes nothing.
+    Every run reads all bundles, so late ones count like any others; those that can't be
+    parsed are recorded in a quarantine of this job's own.
     """
-    lake = lake or lake_root(spark, root)
+    lake = lake or fresh_lake(spark)
     location = f"{lake}/fhir_patients_current"
-    current = table_scan(spark, location) if list_loads(spark, location) else None
-    watermark = current.agg(F.max("received_at")).first()[0] if current is not None else None
     bundles = _bundles(spark, root)
-    if watermark is not None:
-        bundles = bundles.where(F.col("received_at") > F.lit(watermark))
-    if current is not None and bundles.limit(1).count() == 0:
-        return current.drop("neg_index")
-    table_write(fhir.bundle_parse_failures(bundles), f"{lake}/fhir_quarantine")
+    table_write(fhir.bundle_parse_failures(bundles), f"{lake}/fhir_patients_quarantine")
     rows = (fhir.filter_resource_type(fhir.bundle_entries(bundles, keep=("bundle_id", "received_at")),
                                       "Patient")
             .where(F.col("resource_id").isNotNull())
             .select(F.col("resource_id").alias("patient_id"), "bundle_id", "received_at",
                     (-F.col("entry_index")).alias("neg_index"), *fhir.patient_fields("resource")))
-    merged = merge_versions(current, rows, ["patient_id"], ["received_at", "bundle_id", "neg_index"])
+    merged = merge_versions(None, rows, ["patient_id"], ["received_at", "bundle_id", "neg_index"])
     table_write(merged.select("patient_id", "bundle_id", "received_at", "versions", "birth_date",
                               "last_name", "first_name", "gender", "neg_index"), location)
     return table_scan(spark, location).drop("neg_index")

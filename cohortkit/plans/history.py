@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.versions import PATIENT_TUPLE, chosen_patient_rows
-from cohortkit.session import lake_root
+from cohortkit.session import fresh_lake
 from cohortkit.sources.lake import list_loads, table_scan, table_write
 from cohortkit.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def _versions(extract: DataFrame) -> DataFrame:
 def patient_change_history(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Validity ranges of each patient's unchanged attribute versions,
     written to the history lake table."""
-    lake = lake or lake_root(spark, root)
+    lake = lake or fresh_lake(spark)
     extract = read_table(spark, root, "patient_extract")
     deliveries = _deliveries(extract)
     versions = _versions(extract)
@@ -124,19 +124,15 @@ def patient_current_merge(spark: SparkSession, root: str, lake: str | None = Non
     """Apply every delivery in order to the current patients table.
 
     Deliveries arrive one at a time in practice, so each is merged as its own
-    step and the state is written as a new load of the merge table; a rerun
-    resumes after the last applied delivery.  The list of delivery values
-    is small (one per extract), and each step is a distributed join.
+    step and the state is written as a new load of the merge table.  Every run starts
+    from the first delivery, so a file that lands late takes effect.  The list of delivery
+    values is small (one per extract), and each step is a distributed join.
     """
-    lake = lake or lake_root(spark, root)
+    lake = lake or fresh_lake(spark)
     location = f"{lake}/patient_merge_state"
     extract = read_table(spark, root, "patient_extract")
-    state = table_scan(spark, location) if list_loads(spark, location) else None
-    applied = state.agg(F.max("last_delivery")).first()[0] if state is not None else None
-    pending = [r["delivery"] for r in
-               extract.select("delivery").distinct().orderBy("delivery").collect()
-               if applied is None or r["delivery"] > applied]
-    for delivery in pending:
+    state = None
+    for (delivery,) in extract.select("delivery").distinct().orderBy("delivery").collect():
         rows = chosen_patient_rows(extract.where(F.col("delivery") == delivery))
         table_write(merge_delivery(state, rows, delivery), location)
         state = table_scan(spark, location)

@@ -14,7 +14,7 @@ from cohortkit.functions.numbers import clean_number
 from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.operators.sessions import session_starts
 from cohortkit.operators.versions import first_copies, latest_encounters, pick_per_key
-from cohortkit.session import lake_root
+from cohortkit.session import fresh_lake
 from cohortkit.sources.lake import table_scan, table_write
 from cohortkit.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def observation_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def observation_value_quarantine(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Numeric-type readings with a missing or unclean value, written to a
     side table."""
-    lake = lake or lake_root(spark, root)
+    lake = lake or fresh_lake(spark)
     reason = (F.when(F.col("VALUE").isNull(), "null_value")
               .when(clean_number("VALUE").isNull(), "not_numeric"))
     bad = (readings(spark, root, "TYPE", "CODE").where(F.col("TYPE") == "numeric")

@@ -8,15 +8,10 @@ invented here.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Version of the lake folder layout; a new layout starts new tables and
-# streaming checkpoints instead of resuming incompatible ones.
-LAKE_LAYOUT = "v8"
-
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -56,22 +51,17 @@ def workspace(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def dataset_tag(source: str) -> str:
-    """A folder-safe name that tells apart jobs over different source folders."""
-    tag = re.sub(r"[^A-Za-z0-9._-]+", "_", source.strip("/"))
-    return tag[-80:] or "root"
-
-
-def lake_root(spark: SparkSession, source: str) -> str:
-    """Stable lake folder for tables derived from the source folder ``source``."""
-    return f"{workspace(spark)}/cohortkit/{LAKE_LAYOUT}/{dataset_tag(source)}"
-
-
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the workspace, unique to this call."""
     return f"{workspace(spark)}/cohortkit/_runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def fresh_lake(spark: SparkSession) -> str:
+    """An empty lake folder, for a run that isn't told where to continue: it covers the
+    whole source table and can't meet results of another data set or an earlier state."""
+    return scratch_dir(spark, "lake")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once, write it to a fresh shared folder and read it back.
 

@@ -12,6 +12,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path of a source table for a file stream.  Being a pattern, it takes a table stored as one
+    file as well as a folder of part files; a plain path only takes folders."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read source table ``name`` from the data-set folder ``root``.
 

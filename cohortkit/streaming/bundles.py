@@ -8,6 +8,7 @@ from pyspark.storagelevel import StorageLevel
 
 from cohortkit.operators import fhir
 from cohortkit.operators.parallel import spread_for_cpu
+from cohortkit.sources.tables import stream_path
 from cohortkit.streaming.common import file_stream, read_appended, run_until_caught_up, write_batch
 
 BUNDLE_SCHEMA = "bundle_id bigint, raw_json_data string, source_file string, received_at timestamp"
@@ -60,7 +61,6 @@ def type_table(resources: str, resource_type: str) -> str:
 
 def fhir_bundle_stream_flatten(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Flatten ``fhir_bundles`` from the data-set folder as a stream."""
-    from cohortkit.session import lake_root
-    lake = lake or lake_root(spark, root)
-    return flatten_bundles(spark, root, lake, f"{lake}/_checkpoints/bundles",
-                           name_glob="fhir_bundles.parquet")
+    from cohortkit.session import fresh_lake
+    lake = lake or fresh_lake(spark)
+    return flatten_bundles(spark, stream_path(root, "fhir_bundles"), lake, f"{lake}/_checkpoints/bundles")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.versions import pick_per_key
 from cohortkit.sources.lake import list_loads, table_scan, table_write
+from cohortkit.sources.tables import stream_path
 from cohortkit.streaming.common import (file_stream, read_appended, run_until_caught_up,
                                         table_exists, write_batch)
 
@@ -82,7 +83,7 @@ def compact(spark: SparkSession, changes: str, current: str) -> None:
 
 def encounter_stream_upsert(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Upsert ``encounter_extract`` from the data-set folder as a stream."""
-    from cohortkit.session import lake_root
-    lake = lake or lake_root(spark, root)
-    return upsert_encounters(spark, root, lake, f"{lake}/_checkpoints/encounters",
-                             name_glob="encounter_extract.parquet")
+    from cohortkit.session import fresh_lake
+    lake = lake or fresh_lake(spark)
+    return upsert_encounters(spark, stream_path(root, "encounter_extract"), lake,
+                             f"{lake}/_checkpoints/encounters")

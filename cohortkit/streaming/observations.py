@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.versions import first_copies
+from cohortkit.sources.tables import stream_path
 from cohortkit.streaming.common import file_stream, read_appended, run_until_caught_up, write_batch
 
 OBSERVATION_SCHEMA = ("message_id bigint, DATE timestamp, PATIENT string, ENCOUNTER string, "
@@ -18,8 +19,7 @@ OBSERVATION_COLUMNS = ("message_id", "DATE", "PATIENT", "ENCOUNTER", "CATEGORY",
 
 
 def ingest_observations(spark: SparkSession, landing: str, lake: str, checkpoint: str,
-                        name_glob: str | None = None, max_files: int | None = None,
-                        lookback_days: int | None = None) -> DataFrame:
+                        name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Append each message once to the observations lake table.
 
     Within a batch the first copy of each message_id is kept (least
@@ -28,10 +28,8 @@ def ingest_observations(spark: SparkSession, landing: str, lake: str, checkpoint
     in later batches never duplicate a message.  Only the id column of
     earlier batches is read.
 
-    The table is partitioned by arrival month (``yyyy-MM``).  By default every
-    earlier id is checked, which is exact whatever the delay between copies; a
-    deployment that knows its redelivery horizon can pass ``lookback_days`` so
-    that only the month partitions reaching into that horizon are read.
+    The table is partitioned by arrival month (``yyyy-MM``).  Every earlier id is
+    checked, which is exact whatever the delay between copies.
     """
     table = f"{lake}/observations"
 
@@ -39,12 +37,6 @@ def ingest_observations(spark: SparkSession, landing: str, lake: str, checkpoint
         fresh = first_copies(batch.select(*OBSERVATION_COLUMNS)).withColumn(
             "arrival_month", F.date_format("arrived_at", "yyyy-MM"))
         seen = read_appended(spark, table, INGESTED_SCHEMA, before_batch=batch_id)
-        if lookback_days is not None:
-            first = fresh.agg(F.min("arrived_at")).first()[0]
-            if first is not None:
-                horizon = F.date_format(F.lit(first) - F.expr(f"INTERVAL {int(lookback_days)} DAYS"),
-                                        "yyyy-MM")
-                seen = seen.where(F.col("arrival_month") >= horizon)
         write_batch(fresh.join(seen.select("message_id"), "message_id", "left_anti"), table,
                     batch_id, partition_by=["arrival_month"])
 
@@ -55,7 +47,7 @@ def ingest_observations(spark: SparkSession, landing: str, lake: str, checkpoint
 
 def observation_stream_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Ingest ``observation_stream`` from the data-set folder as a stream."""
-    from cohortkit.session import lake_root
-    lake = lake or lake_root(spark, root)
-    return ingest_observations(spark, root, lake, f"{lake}/_checkpoints/observations",
-                               name_glob="observation_stream.parquet")
+    from cohortkit.session import fresh_lake
+    lake = lake or fresh_lake(spark)
+    return ingest_observations(spark, stream_path(root, "observation_stream"), lake,
+                               f"{lake}/_checkpoints/observations")

@@ -1,25 +1,24 @@
-"""Event-time windows over vital-sign readings, as a stream.
+"""Event-time windows over vital-sign readings.
 
 Readings come from the exactly-once observations table (see
-``cohortkit.streaming.observations``), read as a file stream.  Each reading
-is assigned to its event-time window(s); a reading that arrived more than
-the allowed lateness after its window closed is dropped, and a watermark of
-the same delay lets Spark close windows and append them to the window table
-(a Parquet file sink, exactly once through its commit log).
-
-When the input has been consumed, windows that end after the final
-watermark (max event time minus the lateness) are still open; ``run``
-reports them from a batch query over just that tail, so the returned table
-holds every window with at least one kept reading.
+``cohortkit.streaming.observations``).  Each is assigned to its event-time window(s); one
+that arrived more than the allowed lateness after its window closed is dropped.
+
+A window is final once the newest arrival is past its end by that lateness, because later
+readings would be dropped anyway.  Final windows are appended to the window table once; the rest
+are computed from the readings that reach into them.  Event times don't decide this, so a reading
+dated in the future closes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cohortkit.functions.numbers import clean_number
-from cohortkit.streaming.common import file_stream, table_exists
+from cohortkit.sources.tables import stream_path
+from cohortkit.streaming.common import read_appended, write_batch
 from cohortkit.streaming.observations import INGESTED_SCHEMA, ingest_observations
 
 LATENESS = "2 hours"
@@ -39,34 +38,31 @@ def _finish(df: DataFrame, by: list[str], metrics: list[str]) -> DataFrame:
                      *metrics)
 
 
-def window_stream(spark: SparkSession, observations: str, out: str, checkpoint: str,
-                  size: str, slide: str | None, where, by: list[str], aggregates: list,
-                  metrics: list[str]) -> DataFrame:
-    """Stream the observations table through event-time windows and return
-    closed windows from the sink plus the still-open tail."""
-    stream = (file_stream(spark, observations, "parquet", INGESTED_SCHEMA)
-              .where(where).withWatermark("DATE", LATENESS))
-    windows = _finish(_windowed(stream, size, slide, by, aggregates), by, metrics)
-    query = (windows.writeStream.format("parquet").outputMode("append")
-             .option("path", out).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-    ingested = spark.read.schema(INGESTED_SCHEMA).parquet(observations).where(where)
-    watermark = ingested.agg(F.max("DATE") - F.expr(f"INTERVAL {LATENESS}")).first()[0]
-    recent = ingested.where(F.col("DATE") >= F.lit(watermark) - F.expr("INTERVAL 1 DAY"))
-    open_tail = (_finish(_windowed(recent, size, slide, by, aggregates), by, metrics)
-                 .where(F.col("window_end") > F.lit(watermark)))
-    closed = spark.read.parquet(out) if table_exists(spark, out) else open_tail.limit(0)
-    return closed.select(*open_tail.columns).unionByName(open_tail)
+def window_table(spark: SparkSession, observations: str, out: str, size: str, slide: str | None,
+                 where, by: list[str], aggregates: list, metrics: list[str]) -> DataFrame:
+    """Append the windows that became final since the last run; return all final and open ones."""
+    readings = spark.read.schema(INGESTED_SCHEMA).parquet(observations)
+    windows = _finish(_windowed(readings.where(where), size, slide, by, aggregates), by, metrics)
+    table = StructType([*windows.schema.fields, StructField("batch_id", LongType())])
+    # The second up to which windows are final numbers the batch that holds them.
+    final = readings.agg(F.unix_seconds(F.max("arrived_at") - F.expr(f"INTERVAL {LATENESS}"))).first()[0]
+    if final is None:
+        return windows
+    done = read_appended(spark, out, table).agg(F.max("batch_id")).first()[0]
+    end = F.unix_seconds("window_end")
+    if done is None or final > done:
+        fresh = windows.where(end <= final)
+        write_batch(fresh if done is None else fresh.where(end > done), out, final)
+    return (read_appended(spark, out, table).select(*windows.columns)
+            .unionByName(windows.where(end > max(final, done or final))))
 
 
 def hourly_vital_windows(spark: SparkSession, landing: str, lake: str,
                          name_glob: str | None = None) -> DataFrame:
     """Hourly tumbling windows of numeric vital signs per patient and code."""
     ingest_observations(spark, landing, lake, f"{lake}/_checkpoints/observations", name_glob)
-    return window_stream(
-        spark, f"{lake}/observations", f"{lake}/vitals_hourly", f"{lake}/_checkpoints/vitals_hourly",
+    return window_table(
+        spark, f"{lake}/observations", f"{lake}/vitals_hourly",
         "1 hour", None, F.col("CATEGORY") == "vital-signs", ["PATIENT", "CODE"],
         [F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"),
          F.max("value").alias("max_value"), F.avg("value").alias("avg_value")],
@@ -77,20 +73,19 @@ def sliding_heart_rate_windows(spark: SparkSession, landing: str, lake: str,
                                name_glob: str | None = None) -> DataFrame:
     """One-hour heart-rate windows every fifteen minutes per patient."""
     ingest_observations(spark, landing, lake, f"{lake}/_checkpoints/observations", name_glob)
-    return window_stream(
-        spark, f"{lake}/observations", f"{lake}/vitals_sliding", f"{lake}/_checkpoints/vitals_sliding",
+    return window_table(
+        spark, f"{lake}/observations", f"{lake}/vitals_sliding",
         "60 minutes", "15 minutes", F.col("CODE") == "VS-001", ["PATIENT"],
         [F.count(F.lit(1)).alias("n"), F.avg("value").alias("avg_value")], ["n", "avg_value"])
 
 
 def vitals_hourly_windows(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Hourly vital windows over ``observation_stream`` of the data-set folder."""
-    from cohortkit.session import lake_root
-    return hourly_vital_windows(spark, root, lake or lake_root(spark, root), "observation_stream.parquet")
+    from cohortkit.session import fresh_lake
+    return hourly_vital_windows(spark, stream_path(root, "observation_stream"), lake or fresh_lake(spark))
 
 
 def vitals_sliding_windows(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Sliding heart-rate windows over ``observation_stream`` of the data-set folder."""
-    from cohortkit.session import lake_root
-    return sliding_heart_rate_windows(spark, root, lake or lake_root(spark, root),
-                                      "observation_stream.parquet")
+    from cohortkit.session import fresh_lake
+    return sliding_heart_rate_windows(spark, stream_path(root, "observation_stream"), lake or fresh_lake(spark))

@@ -95,6 +95,12 @@ def test_connected_components_match_union_find(spark):
                    "g": "g", "z": "z"}
 
 
+def test_long_chain_is_one_component(spark):
+    rows = [(i, k) for i in range(300) for k in (i, i + 1)]
+    got = connected_components(spark.range(302), spark.createDataFrame(rows, "id long, key long"))
+    assert {r.component for r in got.where("id < 300").collect()} == {0}
+
+
 def test_salted_top_k_equals_plain_ranking(spark):
     rng = random.Random(11)
     rows = [("hot" if i % 2 else f"g{i % 5}", f"p{rng.randint(0, 300):03d}", rng.randint(1, 20))

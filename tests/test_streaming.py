@@ -9,11 +9,11 @@ import time
 
 import pytest
 
-from cohortkit.streaming.bundles import flatten_bundles
-from cohortkit.streaming.encounters import upsert_encounters
-from cohortkit.streaming.observations import ingest_observations
+from cohortkit.streaming.bundles import fhir_bundle_stream_flatten, flatten_bundles
+from cohortkit.streaming.encounters import encounter_stream_upsert, upsert_encounters
+from cohortkit.streaming.observations import ingest_observations, observation_stream_ingest
 from cohortkit.streaming.patients import ingest_patient_arrivals
-from cohortkit.streaming.vitals import hourly_vital_windows
+from cohortkit.streaming.vitals import hourly_vital_windows, vitals_hourly_windows, vitals_sliding_windows
 
 T0 = dt.datetime(2024, 5, 1, 8, 0)
 
@@ -55,14 +55,13 @@ def test_observation_ingest_exactly_once(spark, scratch):
     assert again.count() == 3
 
 
-def test_observation_ingest_with_lookback(spark, scratch):
+def test_observation_redelivered_days_later(spark, scratch):
     landing = f"{scratch}/landing"
     now = time.time()
     land(spark, spark.createDataFrame(obs_rows([(1, "70", 1), (2, "71", 2)]), SCHEMA), landing, "a", now - 100)
     land(spark, spark.createDataFrame(obs_rows([(2, "72", 60 * 24 * 3), (3, "73", 60 * 24 * 3)]), SCHEMA),
          landing, "b", now - 50)
-    exact = ingest_observations(spark, landing, f"{scratch}/lake", f"{scratch}/ck", max_files=1,
-                                lookback_days=7)
+    exact = ingest_observations(spark, landing, f"{scratch}/lake", f"{scratch}/ck", max_files=1)
     assert sorted((r.message_id, r.VALUE) for r in exact.collect()) == [(1, "70"), (2, "71"), (3, "73")]
 
 
@@ -182,3 +181,32 @@ def test_empty_landing_folder_loads_nothing(spark, scratch):
     out = ingest_patient_arrivals(spark, f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/ck")
     assert out.count() == 0
     assert ingest_patient_arrivals(spark, f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/ck").count() == 0
+
+
+def test_windows_survive_text_and_future_readings(spark, scratch):
+    landing, now = f"{scratch}/landing", time.time()
+
+    def reading(mid, hour, value, day=1):
+        event = T0.replace(day=day, hour=hour)
+        return (mid, event, "p1", None, "vital-signs", "VS-001", "Heart rate", value, "/min", "numeric",
+                T0.replace(hour=min(hour, 20), minute=5))
+
+    land(spark, spark.createDataFrame([reading(1, 8, "70"), reading(2, 20, "n/a"), reading(3, 20, "71", day=9)], SCHEMA),
+         landing, "a", now - 100)
+    out = hourly_vital_windows(spark, landing, f"{scratch}/lake")
+    assert sorted((r.window_start.day, r.window_start.hour) for r in out.collect()) == [(1, 8), (9, 20)]
+    land(spark, spark.createDataFrame([reading(4, 20, "72"), reading(5, 19, "73")], SCHEMA), landing, "b", now - 50)
+    out = hourly_vital_windows(spark, landing, f"{scratch}/lake")
+    assert sorted((r.window_start.day, r.window_start.hour) for r in out.collect()) == [(1, 8), (1, 19), (1, 20), (9, 20)]
+
+
+@pytest.mark.parametrize("job", [observation_stream_ingest, encounter_stream_upsert, fhir_bundle_stream_flatten,
+                                 vitals_hourly_windows, vitals_sliding_windows])
+def test_table_in_one_file_or_a_folder_gives_the_same(spark, scratch, data_dir, job):
+    parts = f"{scratch}/parts"
+    for table in ("observation_stream", "encounter_extract", "fhir_bundles"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{parts}/{table}.parquet")
+    whole, split = job(spark, f"{data_dir}/sf0.001"), job(spark, parts)
+    assert whole.count() == split.count() > 0
+    keys = [c for c, kind in whole.dtypes if kind in ("string", "bigint", "timestamp")]
+    assert whole.select(keys).exceptAll(split.select(keys)).count() == 0
