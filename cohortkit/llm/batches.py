@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,11 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import cohortkit
 from cohortkit.operators.parallel import spread_for_cpu
 
 
+def share_package(df: DataFrame) -> None:
+    """Let Python workers import this package from where the session's own process found it.
+
+    This serves sessions started without the package on PYTHONPATH.  Where executors run on other
+    machines, install the package there or pass it with ``--py-files``."""
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(cohortkit.__file__)))
+    workers = df.sparkSession.sparkContext.environment
+    path = workers.get("PYTHONPATH", "")
+    if folder not in [*path.split(os.pathsep), *os.environ.get("PYTHONPATH", "").split(os.pathsep)]:
+        workers["PYTHONPATH"] = os.pathsep.join(filter(None, [path, folder]))
+
+
 def source_columns(df: DataFrame, *columns: Column) -> DataFrame:
     """Columns of an input table, spread over all cores if it comes in fewer pieces."""
+    share_package(df)
     return spread_for_cpu(df.select(*columns))
 
 
@@ -33,6 +48,7 @@ def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, setup
     It gets one list per column, in order (after the value of ``setup()``, which runs
     once per task, if given) and returns a dict of equally long columns named as in
     ``schema``; their length may differ from the input's."""
+    share_package(df)
     out = StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,8 +57,8 @@ def rule_spans(text: str) -> list[tuple[int, int, int, bool]]:
         return []
     found, done = [], 0
     for m in DOMAIN.finditer(text):
-        before = text[done:m.start()]
-        start = done + len(before.rstrip(LOCAL_PART))
+        start = done + len(text[done:m.start()].rstrip(LOCAL_PART))
+        done = m.start() + 1    # a later local part can't reach over this "@"
         if start < m.start():
             good = "." in m[0]
             found.append((start, 0, m.end(), good))
