@@ -22,6 +22,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
+
+
 def strict_date(c: Column | str) -> Column:
     """The date named by exact ``yyyy-MM-dd`` text, else NULL."""
     c = _col(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Bytes from which valid text may not fit into a VARIANT, and from which none does.
+LARGE_TEXT, LARGEST_TEXT = 16 << 20, 128 << 20
+
+
+def parsed_json(df: DataFrame, text: str, strict: bool = False) -> Column:
+    """The JSON text in a column of ``df`` as a VARIANT.  Malformed text fails the job when ``strict``, else gives NULL.
+
+    Of a repeated key the last value counts.  Text too large for a VARIANT
+    always fails the job: it must not pass for malformed."""
+    # Sessions made elsewhere may not have it.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if strict:
+        return F.parse_json(text)
+    size = F.octet_length(text)
+    too_large = (size > LARGEST_TEXT) | (size > LARGE_TEXT) & F.get_json_object(text, "$").isNotNull()
+    return F.coalesce(F.try_parse_json(text),
+                      F.when(too_large, F.raise_error(F.lit("JSON document too large to parse"))))
+
+
 def json_text(v: Column | str, path: str) -> Column:
     """The value at ``path`` as text (``->>``)."""
     return F.try_variant_get(_col(v), path, "string")
@@ -51,11 +70,12 @@ FRACTION_TYPES = ("DECIMAL", "DOUBLE", "FLOAT")
 
 
 def json_number_text(v: Column | str, path: str) -> Column:
-    """A JSON number at ``path`` as the text a JSON reader prints for it:
-    integers as their digits, other numbers as a double (``20.0``, ``37.1``).
-    VARIANT keeps ``20.0`` as an exact decimal whose plain text would drop the
-    fraction, so it is formatted through a double.  NULL for non-numbers."""
+    """A JSON number at ``path`` as its digits: ``20``, ``20.0``, ``0.0005``.
+    VARIANT drops zeros at the end of a fraction; one is put back, so a number
+    written with a fraction keeps one.  Numbers with an exponent are printed as a
+    double.  NULL for non-numbers."""
     raw = F.try_variant_get(_col(v), path, "variant")
     kind = json_type(raw)
     return (F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(raw, "$", "bigint").cast("string"))
+            .when(kind == "DECIMAL", F.regexp_replace(F.try_variant_get(raw, "$", "string"), r"^(-?[0-9]+)$", "$1.0"))
             .when(kind.isin(*FRACTION_TYPES), F.try_variant_get(raw, "$", "double").cast("string")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import iso_instant, strict_date
 from cohortkit.operators.parallel import spread_for_cpu
 from cohortkit.functions.json import (INTEGER_TYPES, FRACTION_TYPES, json_number_text, json_text,
-                                      json_type, strip_reference)
+                                      json_type, parsed_json, strip_reference)
 
 # Prefixes a subject reference may carry before the patient id.
 PATIENT_REF_PREFIXES = ("urn:uuid:", "Patient/")
@@ -32,10 +32,8 @@ def parse_bundles(bundles: DataFrame, json_col: str = "raw_json_data",
     """Add ``doc``, the parsed bundle.  Non-strict parsing drops bundles that
     are not valid JSON (and rows without text)."""
     bundles = spread_for_cpu(bundles)
-    if strict:
-        return bundles.withColumn("doc", F.parse_json(F.col(json_col)))
-    return (bundles.withColumn("doc", F.try_parse_json(F.col(json_col)))
-            .where(F.col("doc").isNotNull()))
+    parsed = bundles.withColumn("doc", parsed_json(bundles, json_col, strict))
+    return parsed if strict else parsed.where(F.col("doc").isNotNull())
 
 
 def explode_entries(parsed: DataFrame, keep: Sequence[str] = ("bundle_id",)) -> DataFrame:
@@ -59,9 +57,8 @@ def json_explode(df: DataFrame, col: str, path: str = "$.entry", strict: bool =
     ``col``, with its zero-based position.  A missing, NULL or non-array
     value gives no rows; malformed text fails the job when ``strict``,
     otherwise gives no rows."""
-    parse = F.parse_json if strict else F.try_parse_json
     return (spread_for_cpu(df)
-            .select("*", F.posexplode(F.try_variant_get(parse(F.col(col)), path, "array<variant>"))
+            .select("*", F.posexplode(F.try_variant_get(parsed_json(df, col, strict), path, "array<variant>"))
                     .alias(index, out)))
 
 
@@ -170,15 +167,13 @@ def bundle_parse_failures(bundles: DataFrame, json_col: str = "raw_json_data",
     or ``no_entry_array`` when the document is not an object or its ``entry``
     is missing, NULL or not an array.  An empty array is fine."""
     bundles = spread_for_cpu(bundles)
-    reason = parse_failure_reason(F.try_parse_json(F.col(json_col)))
+    reason = parse_failure_reason(parsed_json(bundles, json_col))
     return (bundles.select(*keep, reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
 def parse_failure_reason(doc: Column) -> Column:
-    """Why a parsed bundle (``try_parse_json`` result) cannot be flattened,
+    """Why a parsed bundle (NULL: not valid JSON) cannot be flattened,
     or NULL when it can."""
-    entry_type = json_type(F.try_variant_get(doc, "$.entry", "variant"))
     return (F.when(doc.isNull(), F.lit("malformed_json"))
-            .when((json_type(doc) != "OBJECT") | entry_type.isNull() | (entry_type != "ARRAY"),
-                  F.lit("no_entry_array")))
+            .when(F.try_variant_get(doc, "$.entry", "array<variant>").isNull(), F.lit("no_entry_array")))

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.dates import utc_date
+
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -69,8 +71,8 @@ def daily_occupancy(stays: DataFrame, group: str, start: str, stop: str,
     """
     lo, hi = F.lit(first_day), F.lit(last_day)
     clipped = (stays.select(F.col(group).alias("g"),
-                            F.greatest(F.to_date(start), lo).alias("d0"),
-                            F.least(F.to_date(stop), hi).alias("d1"))
+                            F.greatest(utc_date(start), lo).alias("d0"),
+                            F.least(utc_date(stop), hi).alias("d1"))
                .where(F.col("d0") <= F.col("d1")))
     events = (clipped.select("g", F.col("d0").alias("day"), F.lit(1).alias("delta"))
               .unionByName(clipped.select("g", F.date_add("d1", 1).alias("day"),

@@ -1,14 +1,13 @@
-"""Ordinary least squares from sufficient statistics.
+"""Ordinary least squares with one numeric feature and indicators of one category.
 
-The design has an intercept, one numeric feature and indicators of one
-category.  Its normal equations need only, per category, the count and the
-sums of x, x*x, y and x*y, so one grouped aggregation over the data yields
-them (partially on the map side); the small system is solved on the driver.
+Within a category the best line has the common slope and passes through the category's
+means.  So the fit needs only each category's count, means, variance and covariance: one
+grouped aggregation, partial on the map side.  Centred sums keep a category of a few
+rows exact beside one of very many.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,33 +15,19 @@ from pyspark.sql import functions as F
 def category_ols(df: DataFrame, y: str, x: str, category: str, baseline: str,
                  x_name: str | None = None) -> list[tuple[str, float]]:
     """Coefficients of y ~ 1 + x + sum_c [category == c] for every category
-    with rows except ``baseline``; minimises the plain sum of squares."""
+    with rows except ``baseline``; minimises the plain sum of squares.
+
+    Where several fits are equally good, the slope is 0 if ``x`` never varies within a
+    category, and without baseline rows the other coefficients have the least sum of squares."""
     stats = (df.where(F.col(y).isNotNull() & F.col(x).isNotNull() & F.col(category).isNotNull())
              .groupBy(category).agg(
-                 F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"),
-                 F.sum(F.col(x) * F.col(x)).alias("sxx"), F.sum(y).alias("sy"),
-                 F.sum(F.col(x) * F.col(y)).alias("sxy"))
+                 F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"),
+                 F.var_pop(x).alias("spread"), F.covar_pop(x, y).alias("joint"))
              .orderBy(category).collect())
     if not stats:
         return []
-    levels = [r[category] for r in stats if r[category] != baseline]
-    terms = ["intercept", x_name or x, *levels]
-    k = len(terms)
-    xtx = np.zeros((k, k))
-    xty = np.zeros(k)
-    for r in stats:
-        n, sx, sxx, sy, sxy = (float(r[c]) for c in ("n", "sx", "sxx", "sy", "sxy"))
-        xtx[0, 0] += n
-        xtx[0, 1] += sx
-        xtx[1, 1] += sxx
-        xty[0] += sy
-        xty[1] += sxy
-        if r[category] != baseline:
-            j = 2 + levels.index(r[category])
-            xtx[0, j] += n
-            xtx[1, j] += sx
-            xtx[j, j] += n
-            xty[j] += sy
-    xtx = np.triu(xtx) + np.triu(xtx, 1).T
-    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
-    return list(zip(terms, (float(b) for b in beta)))
+    spread = sum(r.n * r.spread for r in stats)
+    slope = sum(r.n * r.joint for r in stats) / spread if spread else 0.0
+    level = {r[category]: float(r.mean_y) - slope * float(r.mean_x) for r in stats}
+    intercept = level.pop(baseline) if baseline in level else sum(level.values()) / (len(level) + 1)
+    return [("intercept", intercept), (x_name or x, slope), *((c, v - intercept) for c, v in level.items())]

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.dates import age_band, strict_date
+from cohortkit.functions.dates import age_band, strict_date, utc_date
 from cohortkit.operators.intervals import (daily_occupancy, minutes_between,
                                            overlapping_pairs, readmissions)
 from cohortkit.operators.joins import broadcast_if_small
@@ -132,7 +132,7 @@ def org_monthly_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Monthly encounters, distinct patients and claim cost per organization."""
     return (_latest(spark, root, "ORGANIZATION", "START", "PATIENT")
             .groupBy(F.col("ORGANIZATION").alias("organization_id"),
-                     F.date_format("START", "yyyy-MM").alias("month"))
+                     F.date_format(utc_date("START"), "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("encounters"),
                  F.countDistinct("PATIENT").alias("patients"),
                  F.sum("TOTAL_CLAIM_COST").alias("total_claim_cost")))
@@ -249,7 +249,7 @@ def encounter_class_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     latest = _latest(spark, root, "ENCOUNTERCLASS", "PATIENT", "START")
     joined = latest.join(births.withColumnRenamed("Id", "pid"),
                          latest["PATIENT"] == F.col("pid"), "left")
-    age = F.year("START") - F.year("birth_date")
+    age = F.year(utc_date("START")) - F.year("birth_date")
     return (joined.groupBy(F.col("ENCOUNTERCLASS").alias("encounter_class"),
                            age_band(age, 10).alias("age_band"))
             .agg(F.count(F.lit(1)).alias("encounters")))

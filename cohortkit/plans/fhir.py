@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.dates import age_band, age_years, strict_date
-from cohortkit.functions.json import json_text
+from cohortkit.functions.dates import age_band, age_years, strict_date, utc_date
+from cohortkit.functions.json import json_text, parsed_json
 from cohortkit.operators import fhir
 from cohortkit.operators.checks import check_column_type, check_summary
 from cohortkit.operators.parallel import spread_for_cpu
@@ -58,7 +58,7 @@ def fhir_patient_staging_typed(spark: SparkSession, root: str, lake: str | None
     workspace(spark)
     bundles = spread_for_cpu(_bundles(spark, root))
     parsed = bundles.select("bundle_id", "source_file", "received_at",
-                            F.try_parse_json("raw_json_data").alias("doc"))
+                            parsed_json(bundles, "raw_json_data").alias("doc"))
     rows = parsed.select(
         "bundle_id", "source_file", "received_at",
         fhir.parse_failure_reason(F.col("doc")).alias("reason"),
@@ -301,5 +301,5 @@ def condition_onset_before_birth(spark: SparkSession, root: str) -> DataFrame:
                   .select("bundle_id", F.col("resource_id").alias("condition_id"),
                           F.col("patient_ref").alias("patient_id"), "code", "onset"))
     return (conditions.join(births, "patient_id")
-            .where(F.to_date("onset") < F.col("birth_date"))
+            .where(utc_date("onset") < F.col("birth_date"))
             .select("bundle_id", "condition_id", "patient_id", "code", "onset", "birth_date"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.dates import utc_date
 from cohortkit.functions.numbers import clean_number
 from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.operators.sessions import session_starts
@@ -49,7 +50,7 @@ def observation_latest_value(spark: SparkSession, root: str) -> DataFrame:
 def observation_daily_code_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily count, mean and sample standard deviation per code."""
     r = readings(spark, root, "CODE", "DATE").withColumn("value", clean_number("VALUE"))
-    return (r.groupBy("CODE", F.to_date("DATE").alias("day"))
+    return (r.groupBy("CODE", utc_date("DATE").alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count("value").alias("numeric_readings"),
                  F.avg("value").alias("avg_value"),
@@ -63,7 +64,7 @@ def observation_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
                      ["message_id"], ["arrived_at", "VALUE"], greatest=False, count_as="copies")
     delay = F.unix_micros("arrived_at") - F.unix_micros("DATE")
     return (r.withColumn("delay", delay)
-            .groupBy(F.to_date("DATE").alias("day"))
+            .groupBy(utc_date("DATE").alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count(F.when(F.col("delay") > HOUR_MICROS, 1)).alias("late"),
                  F.count(F.when(F.col("delay") > 24 * HOUR_MICROS, 1)).alias("very_late"),

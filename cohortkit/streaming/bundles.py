@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from cohortkit.functions.json import parsed_json
 from cohortkit.operators import fhir
 from cohortkit.operators.parallel import spread_for_cpu
 from cohortkit.sources.tables import stream_path
@@ -27,7 +28,7 @@ def flatten_bundles(spark: SparkSession, landing: str, lake: str, checkpoint: st
     quarantine = f"{lake}/fhir_stream_quarantine"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = spread_for_cpu(batch).withColumn("doc", F.try_parse_json("raw_json_data"))
+        parsed = spread_for_cpu(batch).withColumn("doc", parsed_json(batch, "raw_json_data"))
         write_batch(parsed.where(F.col("doc").isNull()).select("bundle_id", "source_file",
                                                                   "received_at"),
                     quarantine, batch_id)

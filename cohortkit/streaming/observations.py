@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.versions import first_copies
 from cohortkit.sources.tables import stream_path
+from cohortkit.functions.dates import utc_date
 from cohortkit.streaming.common import file_stream, read_appended, run_until_caught_up, write_batch
 
 OBSERVATION_SCHEMA = ("message_id bigint, DATE timestamp, PATIENT string, ENCOUNTER string, "
@@ -35,7 +36,7 @@ def ingest_observations(spark: SparkSession, landing: str, lake: str, checkpoint
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = first_copies(batch.select(*OBSERVATION_COLUMNS)).withColumn(
-            "arrival_month", F.date_format("arrived_at", "yyyy-MM"))
+            "arrival_month", F.date_format(utc_date("arrived_at"), "yyyy-MM"))
         seen = read_appended(spark, table, INGESTED_SCHEMA, before_batch=batch_id)
         write_batch(fresh.join(seen.select("message_id"), "message_id", "left_anti"), table,
                     batch_id, partition_by=["arrival_month"])

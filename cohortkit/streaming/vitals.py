@@ -41,7 +41,7 @@ def _finish(df: DataFrame, by: list[str], metrics: list[str]) -> DataFrame:
 def window_table(spark: SparkSession, observations: str, out: str, size: str, slide: str | None,
                  where, by: list[str], aggregates: list, metrics: list[str]) -> DataFrame:
     """Append the windows that became final since the last run; return all final and open ones."""
-    readings = spark.read.schema(INGESTED_SCHEMA).parquet(observations)
+    readings = read_appended(spark, observations, INGESTED_SCHEMA)
     windows = _finish(_windowed(readings.where(where), size, slide, by, aggregates), by, metrics)
     table = StructType([*windows.schema.fields, StructField("batch_id", LongType())])
     # The second up to which windows are final numbers the batch that holds them.

@@ -106,3 +106,19 @@ def test_condition_onset_before_birth(spark, scratch):
                                 "received_at timestamp").coalesce(1).write.parquet(f"{folder}/fhir_bundles.parquet")
     got = sorted((r.condition_id, r.birth_date) for r in condition_onset_before_birth(spark, folder).collect())
     assert got == [("c1", dt.date(1991, 1, 1)), ("c2", dt.date(1991, 1, 1))]
+
+
+def test_document_with_repeated_key_is_not_malformed(spark):
+    # Made up for this test: of the repeated key, the last value counts.
+    twice = spark.createDataFrame([(1, '{"entry":[],"entry":[{"resource":{"resourceType":"Patient","id":"z"}}]}')],
+                                  "bundle_id bigint, raw_json_data string")
+    assert fhir.bundle_parse_failures(twice, keep=["bundle_id"]).count() == 0
+    assert [r.patient_id for r in fhir.patients_from_fhir(twice, strict=False).collect()] == ["z"]
+
+
+@pytest.mark.parametrize("number", ["20", "20.0", "0.0005", "12345678.9", "-3.25"])
+def test_observation_value_keeps_its_digits(spark, number):
+    from cohortkit.functions.json import json_number_text
+    from pyspark.sql import functions as F
+    doc = spark.range(1).select(F.parse_json(F.lit('{"v": %s}' % number)).alias("doc"))
+    assert doc.select(json_number_text("doc", "$.v")).first()[0] == number

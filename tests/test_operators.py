@@ -132,6 +132,29 @@ def test_category_ols_matches_numpy(spark):
     assert [got["intercept"], got["h"], got["inpatient"], got["urgent"]] == pytest.approx(beta, rel=1e-6)
 
 
+def test_category_ols_keeps_a_tiny_class_beside_a_huge_one(spark):
+    from pyspark.sql import functions as F
+    rows = spark.range(200_000).select(F.lit("ambulatory").alias("c"), (F.col("id") % 7 + 1e7).alias("h"),
+                                       (2 * (F.col("id") % 7 + 1e7)).alias("y"))
+    few = spark.createDataFrame([("rare", 1e7 + k, 2 * (1e7 + k) + 800) for k in range(5)], "c string, h double, y double")
+    got = dict(category_ols(rows.union(few), "y", "h", "c", "ambulatory"))
+    assert got["rare"] == pytest.approx(800, abs=1e-3) and got["h"] == pytest.approx(2, abs=1e-9)
+
+
+def test_utc_day_in_any_session_time_zone(spark):
+    import datetime as dt
+    from cohortkit.functions.dates import utc_date
+    df = spark.sql("SELECT timestamp_micros(n) AS t FROM VALUES (-1L), (0L), (86399999999L), (86400000000L) AS v(n)")
+    days = [dt.date(1969, 12, 31), dt.date(1970, 1, 1), dt.date(1970, 1, 1), dt.date(1970, 1, 2)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert [r.d for r in df.select(utc_date("t").alias("d")).collect()] == days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_histogram_width_rule(spark):
     df = spark.createDataFrame([(v,) for v in [3, 3, 57, 99, -2]], "age long")
     rows = histogram(df, "age", max_bins=20).orderBy("bin_start").collect()

@@ -111,24 +111,24 @@ def test_bundle_stream_tables_per_type(spark, scratch):
     assert flatten_bundles(spark, landing, f"{scratch}/lake", f"{scratch}/ck").count() == 2
 
 
-def test_replayed_batch_is_not_written_twice_and_nothing_is_deleted(spark, scratch):
-    from cohortkit.streaming.common import batch_folder_state, write_batch
-    table = f"{scratch}/table"
+def test_batches_count_once_and_only_when_committed(spark, scratch):
+    from cohortkit.streaming.common import read_appended, write_batch
+    table, schema = f"{scratch}/table", "id int, v string, batch_id bigint"
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+
+    def rows():
+        return sorted(map(tuple, read_appended(spark, table, schema).select("id", "v", "batch_id").collect()))
+
     write_batch(df, table, 0, ["v"])
-    assert batch_folder_state(spark, f"{table}/batch_id=0") == "committed"
     write_batch(df, table, 0, ["v"])
-    assert spark.read.parquet(table).count() == 2
-    os.makedirs(f"{table}/batch_id=1/_temporary/0")
-    assert batch_folder_state(spark, f"{table}/batch_id=1") == "empty"
-    write_batch(df, table, 1, ["v"])
-    assert spark.read.parquet(table).count() == 4
-    os.makedirs(f"{table}/batch_id=2")
     # A made-up, deliberately broken data file standing in for an interrupted commit.
-    with open(f"{table}/batch_id=2/part-0.parquet", "wb") as f:
+    os.makedirs(f"{table}/batch_id=1/attempt=0/v=a")
+    with open(f"{table}/batch_id=1/attempt=0/v=a/part-0.parquet", "wb") as f:
         f.write(b"left by an interrupted commit")
-    with pytest.raises(RuntimeError):
-        write_batch(df, table, 2, ["v"])
+    assert rows() == [(1, "a", 0), (2, "b", 0)]
+    write_batch(df, table, 1, ["v"])
+    assert rows() == [(1, "a", 0), (1, "a", 1), (2, "b", 0), (2, "b", 1)]
+    assert os.path.exists(f"{table}/batch_id=1/attempt=0/v=a/part-0.parquet")
 
 
 def test_patient_arrivals_keep_greatest_delivery(spark, scratch):
