@@ -3,8 +3,10 @@
 Counts of words and word pairs are rounded to powers of ``BASE``.  A pair of level ``q`` is put
 into the filter ``q`` times, as (pair, 1) to (pair, q), so probing rising levels until one is
 missing gives the rounded count back.  The filter is built in segments by Spark, each from
-the exact counts of its share of all n-grams, and broadcast.  Its size has a fixed bound: a
-corpus that outgrows it loses precision (more false hits), never n-grams.
+the exact counts of its share of all n-grams, with the same bits an entry for any corpus: false
+hits don't grow with it.  Segments are broadcast in rounds of bounded size.  Where there are
+several, a task hashes a large block of texts and probes one round after the other, so that
+it holds only one in memory.
 
 Word-pair probabilities are smoothed towards the word's own frequency with several strengths,
 and a text's probability is the average over those strengths and the plain word
@@ -18,18 +20,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cohortkit.llm.batches import SLICE_ROWS, map_columns, source_columns, utf8
+from cohortkit.llm.batches import SLICE_ROWS, source_columns, utf8
 from cohortkit.session import stored
 
 BASE = 1.5
 SEGMENTS = 256
 PROBES = 4
 BITS_PER_ENTRY = 10
-MAX_SEGMENT_BYTES = 1 << 18     # at most 64 MB in all
+ROUND_BYTES = 1 << 25           # segments broadcast and held together; at least one
+PROBE_TOKENS = 2_000_000        # probed together where there are several rounds
 FREQUENT_WORDS = 200_000        # looked up in the tasks; the rest is joined
 STRENGTHS = (2.0, 20.0, 200.0, 2000.0)
 # Tokens counted together before their counts are passed on.
@@ -80,7 +87,7 @@ def _places(keys: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.nd
 def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Bits, as bytes, that hold the rounded count of each key."""
     levels = 1 + np.floor(np.log(counts) / np.log(BASE) + 1e-9).astype(np.int64)
-    size = min(MAX_SEGMENT_BYTES, 8 + int(levels.sum()) * BITS_PER_ENTRY // 8)
+    size = 8 + int(levels.sum()) * BITS_PER_ENTRY // 8
     bits = np.zeros(size * 8, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         held = keys[levels >= level]
@@ -114,6 +121,37 @@ class LogFrequencyFilter:
         return found
 
 
+def rounds_of(sizes: dict[int, int]) -> list[tuple[int, int]]:
+    """First and last segment of each round, given the bytes of all segments."""
+    rounds, held = [], 0
+    for part, size in sorted(sizes.items()):
+        if rounds and held + size <= ROUND_BYTES:
+            rounds[-1], held = (rounds[-1][0], part), held + size
+        else:
+            rounds, held = [*rounds, (part, part)], size
+    return rounds
+
+
+def _opened(part: Broadcast) -> LogFrequencyFilter:
+    """One of several rounds, read from the worker's disk and not kept by Spark.  With encrypted
+    broadcasts there is no such file; Spark then holds all rounds."""
+    path = getattr(part, "_path", None)
+    return part.load_from_path(path) if path else part.value
+
+
+def rounded_counts(rounds: list[tuple[int, int]], filters: list[Broadcast], keys: np.ndarray) -> np.ndarray:
+    if len(rounds) == 1:
+        return filters[0].value.count(keys)
+    found, part = np.zeros(len(keys)), segment(keys).astype(np.uint8)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    for (first, last), held in zip(rounds, filters):
+        at = order[np.searchsorted(part, first):np.searchsorted(part, last, "right")]
+        if len(at):
+            found[at] = _opened(held).count(keys[at])
+    return found
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the words and pairs of a block of texts, packed by segment."""
     memo, held, size = WordHashes(), [], 0
@@ -144,7 +182,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _merge(table: pa.Table) -> pa.Table:
     """Exact counts of one segment's words and pairs: the words' counts and the filter's bits."""
     def total(pairs: bool) -> tuple[np.ndarray, np.ndarray]:
-        rows = table.filter(pa.compute.equal(table["pairs"], pairs))
+        rows = table.filter(pc.equal(table["pairs"], pairs))
         keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
         counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32)
         distinct, where = np.unique(keys, return_inverse=True)
@@ -178,14 +216,35 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     words = np.append(frequent["word"].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
     order = np.argsort(words, kind="stable")
     word_counts = np.append(frequent["c"].to_numpy(), 0).astype(float)[order]
-    bits = model.select("segment", "bits").toArrow()
-    tools = spark.sparkContext.broadcast((
-        LogFrequencyFilter(dict(zip(bits["segment"].to_pylist(), bits["bits"].to_pylist()))), words[order], word_counts))
-    del bits
-
-    def run(memo: WordHashes, ids: list, texts: list) -> dict:
-        counts, words, word_counts = tools.value
-        each = [tokens(memo, t) for t in texts]
+    frequent_words = spark.sparkContext.broadcast((words[order], word_counts))
+    rounds = rounds_of(dict(model.select("segment", F.length("bits")).collect()))
+    filters = []
+    for first, last in rounds:
+        bits = model.where(F.col("segment").between(first, last)).select("segment", "bits").toArrow()
+        filters.append(spark.sparkContext.broadcast(
+            LogFrequencyFilter(dict(zip(bits["segment"].to_pylist(), bits["bits"].to_pylist())))))
+        del bits
+    block_tokens = PROBE_TOKENS if len(rounds) > 1 else 0
+    schema = StructType.fromDDL("doc_id long, n_tokens long, n_frequent long, base double, pairs double, "
+                                "rare array<long>, times array<long>")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo, arrow, ids, each, size = WordHashes(), to_arrow_schema(schema), [], [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                keys, texts = (c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns)
+                ids += keys
+                for text in texts:
+                    each.append(tokens(memo, text))
+                    size += len(each[-1])
+                if size >= block_tokens:
+                    yield pa.RecordBatch.from_pydict(scores(ids, each), schema=arrow)
+                    ids, each, size = [], [], 0
+        if ids:
+            yield pa.RecordBatch.from_pydict(scores(ids, each), schema=arrow)
+
+    def scores(ids: list, each: list[np.ndarray]) -> dict:
+        words, word_counts = frequent_words.value
         flat, doc = np.concatenate(each), np.repeat(np.arange(len(each)), [len(e) for e in each])
         at = np.searchsorted(words, flat)
         c = np.where(words[at] == flat, word_counts[at], 0)
@@ -193,12 +252,14 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
         per_doc = lambda values: np.bincount(doc, values, len(each))
         base = per_doc(np.where(rare, 0, np.log10((c + 0.5) / mass)))
         # Within the model, rare words have their rounded counts.
-        c[rare] = counts.count(flat[rare])
+        found = rounded_counts(rounds, filters, np.concatenate([flat[rare], *map(pair_keys, each)]))
+        n_rare = np.count_nonzero(rare)
+        c[rare] = found[:n_rare]
         own = (c + 0.5) / mass
         first = np.concatenate(([True], doc[1:] != doc[:-1]))
         ends = word_counts[np.searchsorted(words, END)] if total else 0
         before = np.where(first, ends, np.concatenate(([0], c[:-1])))
-        pair = np.minimum(counts.count(np.concatenate([pair_keys(e) for e in each])), before)
+        pair = np.minimum(found[n_rare:], before)
         logs = np.array([per_doc(np.log10((pair + s * own) / (before + s))) for s in STRENGTHS])
         top = logs.max(axis=0)
         mixed = top + np.log10((10 ** (logs - top)).mean(axis=0))
@@ -208,9 +269,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
                 "base": base.tolist(), "pairs": mixed.tolist(), "rare": [w.view(np.int64).tolist() for w, _ in left],
                 "times": [n.tolist() for _, n in left]}
 
-    scored = stored(map_columns(source_columns(docs, F.col(id_col).cast("long"), utf8(text_col)), run,
-                                "doc_id long, n_tokens long, n_frequent long, base double, pairs double, "
-                                "rare array<long>, times array<long>", setup=WordHashes)
+    scored = stored(source_columns(docs, F.col(id_col).cast("long"), utf8(text_col)).mapInArrow(run, schema)
                     .withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
     rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
             .select("row", F.col("r.rare").alias("word"), F.col("r.times").alias("n"))

@@ -24,6 +24,23 @@ def test_filter_returns_rounded_counts():
     assert (held.count(rng.integers(0, 2**64, 20_000, np.uint64)) == 0).mean() > 0.97
 
 
+def test_false_hits_stay_rare_in_large_segments():
+    keys = np.random.default_rng(2).integers(0, 2**56, 700_000, np.uint64)     # all in the first segment
+    held = LogFrequencyFilter({0: build_segment(keys[:600_000], np.ones(600_000)).tobytes()})
+    assert (held.count(keys[:600_000]) >= 1).all()
+    assert (held.count(keys[600_000:]) > 0).mean() < 0.03
+
+
+def test_scores_are_the_same_in_any_number_of_rounds(spark, monkeypatch):
+    df = spark.createDataFrame([(i, f"w{i % 7} w{i % 5} common w{i}") for i in range(300)], "doc_id long, text string")
+    monkeypatch.setattr(bloom_lm, "FREQUENT_WORDS", 3)
+    once = sorted(score(df, df.where("doc_id < 200")).collect())
+    monkeypatch.setattr(bloom_lm, "ROUND_BYTES", 500)
+    monkeypatch.setattr(bloom_lm, "PROBE_TOKENS", 100)
+    assert len(bloom_lm.rounds_of(dict.fromkeys(range(256), 20))) == 11
+    assert [tuple(r) for r in sorted(score(df, df.where("doc_id < 200")).collect())] == [pytest.approx(tuple(r)) for r in once]
+
+
 def test_scores_equal_plain_counts(spark, monkeypatch):
     texts = ["The cat sat", "the CAT ran\tfar", None, "", "a b É é", "the the the", "new words only", "the cat sat"] + ["filler text"] * 20
     rows = [(i, t, 1.0) for i, t in enumerate(texts)] + [(None, "the cat", 0.0)]
