@@ -3,7 +3,7 @@
 Every container element of a page is hashed with all text below it.  Spark counts on how
 many pages of a host each such subtree occurs; one that recurs on many is part of the site's
 template and is deleted wherever it stands.  Elements that name their role (``nav``, ``footer``,
-``class="ad"``) go even on hosts with few pages.  If a page marks its article, only the article stays.
+``class="ad"``) go even on hosts with few pages, but a name never deletes an article.  If a page marks its article, only the article stays.
 
 Paragraphs, headings and list items are not hashed on their own: a page published twice keeps
 its text.
@@ -36,7 +36,16 @@ CONTAINER = frozenset("aside details div dl fieldset figure footer form header m
 CHROME = frozenset("aside button dialog footer form header menu nav select svg".split())
 ROLES = frozenset("ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
-                  "related share sharing sidebar social sponsor sponsored subscribe widget".split())
+                  "related share sharing sidebar social sponsor sponsored subscribe widget "
+                  # Compound names count only as a whole: "share-price" and "with-sidebar" name content.
+                  "ad-banner ad-container ad-slot ad-unit ad-wrapper author-social comment-form comment-list comments-area "
+                  "comments-section cookie-banner cookie-bar cookie-consent cookie-notice footer-links footer-menu footer-nav "
+                  "global-footer global-header global-nav header-menu header-nav left-sidebar main-footer main-header main-menu "
+                  "main-nav main-navigation mobile-menu mobile-nav nav-bar nav-links nav-menu newsletter-form newsletter-signup "
+                  "page-footer post-navigation primary-menu primary-nav related-articles related-content related-links related-posts "
+                  "right-sidebar share-bar share-buttons share-links sidebar-left sidebar-right site-footer site-header site-nav "
+                  "site-navigation social-icons social-links social-media social-share top-bar top-menu top-nav "
+                  "widget-area".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 MODULUS, FACTOR = (1 << 61) - 1, 1_000_003
 
@@ -45,8 +54,10 @@ MODULUS, FACTOR = (1 << 61) - 1, 1_000_003
 class Element:
     tag: str
     start: int          # first piece below it
-    chrome: bool        # names itself as something other than content
+    chrome: bool        # says by tag or name that it isn't content
+    named: bool         # by its name alone
     stop: int = -1
+    has_article: bool = False
 
 
 def parse(page: str) -> tuple[list[str | None], list[Element]]:
@@ -88,12 +99,18 @@ def parse(page: str) -> tuple[list[str | None], list[Element]]:
         elif tag not in VOID:
             if path and path[-1].tag == "p" and tag not in INLINE:
                 close(len(path) - 1)
-            names = {w for g in NAMED.findall(m[3] or m[6] or "") for w in re.split(r"[^a-z]+", "".join(g).lower())}
+            names = {w for g in NAMED.findall(m[3] or m[6] or "") for w in "".join(g).lower().replace("_", "-").split()}
             in_article = bool(open_tags.get("article"))
-            chrome = tag not in ("html", "body") and (bool(names & ROLES) or tag in CHROME and not (tag == "header" and in_article))
-            path.append(Element(tag, len(pieces), chrome))
+            by_tag = tag in CHROME and not (tag == "header" and in_article)
+            named = not by_tag and tag not in ("html", "body") and bool(names & ROLES)
+            path.append(Element(tag, len(pieces), by_tag or named, named))
             elements.append(path[-1])
             open_tags[tag] = open_tags.get(tag, 0) + 1
+            if tag in ("article", "main"):
+                for e in reversed(path):
+                    if e.has_article:
+                        break
+                    e.has_article, e.chrome = True, e.chrome and not e.named
     if at < len(page):
         pieces.append(html.unescape(page[at:]))
     close(0)

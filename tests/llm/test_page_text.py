@@ -24,6 +24,14 @@ def test_text(page, text):
     assert text_of(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    '<main class="with-sidebar"><p>t</main>', '<div id="page" class="no-sidebar"><p>t</div>', '<article class="social-science">t</article>',
+    '<div class="share-price">t</div>', '<article class="notice">t</article>', '<div class="widget"><section><main>t</main></section></div>',
+    '<p>t</p><div class="site_footer">f</div><div class="x Share-Buttons">s</div>'])
+def test_names_delete_only_what_they_name(page):
+    assert text_of(page) == "t"
+
+
 def test_long_and_deep_pages_take_linear_time():
     assert text_of("<div>" * 20_000 + "x") == "x"
     assert text_of("<p>y" * 50_000).count("y") == 50_000
