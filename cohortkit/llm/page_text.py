@@ -1,8 +1,8 @@
 """Main text of web pages, without the parts that a site repeats.
 
 Every container element of a page is hashed with all text below it.  Spark counts on how
-many pages of a host each such subtree occurs; one that recurs on many is part of the site's
-template and is deleted wherever it stands.  Elements that name their role (``nav``, ``footer``,
+many pages of a host each such subtree occurs; one that recurs on a good share of them is part of
+the site's template and is deleted wherever it stands, unless that took most of an article.  Elements that name their role (``nav``, ``footer``,
 ``class="ad"``) go even on hosts with few pages, but a name never deletes an article.  If a page marks its article, only the article stays.
 
 Paragraphs, headings and list items are not hashed on their own: a page published twice keeps
@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from itertools import accumulate
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.session import stored
 
 MIN_PAGES = 5
+MIN_SHARE = 0.05        # of a host's pages; small tables and lists recur by chance on large hosts
+WHOLE_PAGE = -1         # stands among a page's subtrees, to count the host's pages
 
 # A comment, a declaration or a tag; a quoted value may hold ">".  The last form is a tag cut off by the page's end.
 MARKUP = re.compile(r"""<!--|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"'<]++|"[^"<]*+"|'[^'<]*+')*+)>"""
@@ -33,6 +36,7 @@ RAW = frozenset("script style textarea title noscript iframe template".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 CONTAINER = frozenset("aside details div dl fieldset figure footer form header menu nav ol section table ul".split())
+PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6".split())
 CHROME = frozenset("aside button dialog footer form header menu nav select svg".split())
 ROLES = frozenset("ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
@@ -129,36 +133,51 @@ def subtree_hashes(pieces: list[str | None], elements: list[Element]) -> list[in
             if e.tag in CONTAINER and words[e.stop] > words[e.start] else None for e in elements]
 
 
+def _cover(n: int, elements: list[Element]) -> list[int]:
+    """How many of the elements stand over each of the ``n`` pieces."""
+    edge = [0] * (n + 1)
+    for e in elements:
+        edge[e.start] += 1
+        edge[e.stop] -= 1
+    return list(accumulate(edge))
+
+
+def _repeated(pieces: list[str | None], elements: list[Element], kept: list[Element], found: list[Element]) -> list[Element]:
+    """The template elements ``found`` that can go.  If they hold most of the article (without a marked
+    one: of the paragraphs), the page is a copy of others, and only those outside the article go."""
+    n = len(pieces)
+    article = _cover(n, kept or [e for e in elements if e.tag in PARAGRAPH])
+    chrome, template = _cover(n, [e for e in elements if e.chrome]), _cover(n, found)
+    sizes = [len("".join(p.split())) if p and a and not c else 0 for p, a, c in zip(pieces, article, chrome)]
+    if 2 * sum(size for size, t in zip(sizes, template) if t) <= sum(sizes):
+        return found
+    before = [0, *accumulate(sizes)]
+    return [e for e in found if before[e.stop] == before[e.start]]
+
+
 def main_text(pieces: list[str | None], elements: list[Element], hashes: list[int | None], template: set[int]) -> str:
     """The blocks that remain, one a line, white space inside each made one space."""
     for region in ("article", "main", None):
         kept = [e for e in elements if e.tag == region and not e.chrome]
         if kept:
             break
-    edge = [0] * (len(pieces) + 1)      # how many deleted elements start or end here
-    inside = [0] * (len(pieces) + 1)
-    for e, h in zip(elements, hashes):
-        if e.chrome or h in template:
-            edge[e.start] += 1
-            edge[e.stop] -= 1
-    for e in kept:
-        inside[e.start] += 1
-        inside[e.stop] -= 1
-    blocks, deleted, within = [[]], 0, 0
+    found = [e for e, h in zip(elements, hashes) if h in template and not e.chrome] if template else []
+    deleted = _cover(len(pieces), [e for e in elements if e.chrome] + (_repeated(pieces, elements, kept, found) if found else []))
+    within = _cover(len(pieces), kept)
+    blocks = [[]]
     for i, piece in enumerate(pieces):
-        deleted += edge[i]
-        within += inside[i]
         if piece is None:
             blocks.append([])
-        elif not deleted and (within or not kept):
+        elif not deleted[i] and (within[i] or not kept):
             blocks[-1].append(piece)
     lines = (" ".join("".join(b).split()) for b in blocks if b)
     return "\n".join(line for line in lines if line)
 
 
 def extract(pages: DataFrame, min_pages: int = MIN_PAGES, id_col: str = "page_id", url_col: str = "url",
-            html_col: str = "html") -> DataFrame:
-    """``page_id, url, text`` for every page; a subtree on ``min_pages`` or more pages of a host is template.
+            html_col: str = "html", min_share: float = MIN_SHARE) -> DataFrame:
+    """``page_id, url, text`` for every page; a subtree on ``min_pages`` or more pages of a host, and at
+    least ``min_share`` of them, is template.
 
     NULL and empty pages have the text "".  Pages without a URL count as one host.  Repeated rows
     are kept and count as one page; rows without an id keep what only counting could delete.
@@ -167,15 +186,18 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, id_col: str = "page_id
                           F.coalesce(F.col(html_col), F.lit("")).alias("html"))
 
     def subtrees(ids: list, urls: list, texts: list) -> dict:
-        return {"page_id": ids, "url": urls, "subtrees": [sorted({h for h in subtree_hashes(*parse(t)) if h is not None})
-                                                          for t in texts]}
+        return {"page_id": ids, "url": urls, "subtrees": [
+            [WHOLE_PAGE, *sorted({h for h in subtree_hashes(*parse(t)) if h is not None})] for t in texts]}
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     seen = stored(map_columns(rows.where("page_id is not null"), subtrees, "page_id long, url string, subtrees array<long>")
                   .select("page_id", host.alias("host"), F.explode("subtrees").alias("subtree")), "page-subtrees")
-    template = (seen.distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-                .where(F.col("pages") >= min_pages).select("host", "subtree"))
-    deleted = stored(seen.join(template, ["host", "subtree"]).groupBy(F.col("page_id").alias("page"))
+    counted = stored(seen.distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+                     .where(F.col("pages") >= min_pages), "page-counts")
+    hosts = counted.where(F.col("subtree") == WHOLE_PAGE).select("host", F.col("pages").alias("host_pages"))
+    template = (counted.where(F.col("subtree") != WHOLE_PAGE).join(broadcast_if_small(hosts), "host")
+                .where(F.col("pages") >= min_share * F.col("host_pages")).select("host", "subtree"))
+    deleted = stored(seen.where(F.col("subtree") != WHOLE_PAGE).join(template, ["host", "subtree"]).groupBy(F.col("page_id").alias("page"))
                      .agg(F.collect_set("subtree").alias("template")), "page-templates")
 
     def text(ids: list, urls: list, texts: list, templates: list) -> dict:

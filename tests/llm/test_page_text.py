@@ -48,3 +48,14 @@ def test_subtrees_that_recur_on_a_host_go(spark):
     assert got == sorted([(False, i, f"same\nown {i}") for i in (0, 1, 2, 3, 4, 4)] + [
         (False, 9, "same\nRead our terms"), (False, 10, ""), (True, 0, "Read our terms")])
     assert extract(df.where("false")).count() == 0
+
+
+def test_chance_repeats_and_copied_articles_stay(spark):
+    menu = "<div>Our shops</div>"
+    rows = [(i, "http://large.example/", f"{menu}<article><p>own {i}</p>{'<ul><li>yes</ul>' if i < 6 else ''}</article>") for i in range(200)]
+    rows += [(200 + i, "http://small.example/", f"{menu}<div><p>A text published</p></div><div><p>more than once</p></div>") for i in range(6)]
+    rows += [(300 + i, "http://marked.example/", f"{menu}<article><h1>Head</h1><section>One body</section></article>") for i in range(6)]
+    got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: f"own {i}\nyes" if i < 6 else f"own {i}" for i in range(200)}
+                   | {200 + i: "A text published\nmore than once" for i in range(6)}
+                   | {300 + i: "Head\nOne body" for i in range(6)})
