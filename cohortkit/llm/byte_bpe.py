@@ -125,8 +125,9 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
             "id": ids, "ids": [encode_text(coder, t).tobytes() for t in texts]},
             "id long, ids binary", setup=lambda: encoding(ranks))
 
-    long_rows = (rows.where(size > chunk_chars + overlap_chars).withColumn("row", F.monotonically_increasing_id())
-                 .withColumn("chunks", F.ceil((size - overlap_chars) / chunk_chars).cast("int")))
+    # Written once: row numbers depend on row order, which can differ each time the rows are computed.
+    long_rows = stored(rows.where(size > chunk_chars + overlap_chars).withColumn("row", F.monotonically_increasing_id())
+                       .withColumn("chunks", F.ceil((size - overlap_chars) / chunk_chars).cast("int")), "bpe-long-texts")
     chunks = (long_rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
               .select("id", "row", "chunk", "chunks",
                       F.substring("text", F.col("chunk") * chunk_chars + 1,

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortkit.llm import byte_bpe
@@ -38,6 +39,21 @@ def test_encodes_like_one_pass_and_decodes(spark, coder):
     assert got == want
 
 
+def test_long_texts_stay_whole_when_row_order_changes(spark):
+    def shuffled(batches):
+        rows = [r for b in batches for r in b.to_pylist()]
+        random.SystemRandom().shuffle(rows)
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("text", pa.string())]))
+
+    parts = spark.sparkContext.defaultParallelism
+    texts = (spark.range(0, 6 * parts, 1, parts)
+             .selectExpr("id as doc_id", "concat(repeat(if(id % 6 = 0, 'x', 'a b '), 400), id) as text")
+             .mapInArrow(shuffled, "doc_id long, text string"))
+    got = byte_bpe.decode(byte_bpe.encode(texts, RANKS, chunk_chars=200, overlap_chars=60), RANKS).collect()
+    assert sorted((r.id, bytes(r.bytes).decode()) for r in got) == [
+        (i, ("a b " if i % 6 else "x") * 400 + str(i)) for i in range(6 * parts)]
+
+
 def test_neighbouring_chunks_meet_at_a_boundary(coder):
     text, step, overlap = odd_text(random.Random(6), 900), 300, 60
     count = -(-(len(text) - overlap) // step)
