@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.license_texts import KNOWN_TEXTS
+from cohortkit.llm.license_texts import KNOWN_TEXTS, full_texts
 from cohortkit.operators.joins import broadcast_if_small
 
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright\b|copr\b|\(c\)|©|all rights reserved)(?! (?:notice|holder|owner))[^\n]*+$"
@@ -44,7 +44,7 @@ def scan(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id"
     NULL, empty and blank texts match nothing.  If two known texts are alike, the first name counts.
     Repeated rows and rows without an id are kept.  Other columns are not read."""
     if known is None:
-        known = docs.sparkSession.createDataFrame(KNOWN_TEXTS, "license string, text string")
+        known = docs.sparkSession.createDataFrame(KNOWN_TEXTS + full_texts(), "license string, text string")
     names = (known.select("license", canonical(F.col("text")).alias("text")).where("text <> ''")
              .groupBy(_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license")))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"),

@@ -1,4 +1,6 @@
-"""Licence texts and notices that the scan knows, by SPDX identifier."""
+"""Licence texts and notices that the scan knows, by SPDX identifier.  Long ones are files in ``licenses``."""
+
+from importlib.resources import files
 
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
 INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
@@ -69,3 +71,15 @@ specific language governing permissions and limitations under the License."""),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licences from files, also without the instructions for use that follow the terms of some."""
+    found = []
+    for file in sorted((files("cohortkit.llm") / "licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        found += [(name, text), *([(name, terms), (name, terms + end)] if end else [])]
+    return found

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cohortkit.llm.license_scan import scan
-from cohortkit.llm.license_texts import KNOWN_TEXTS
+from cohortkit.llm.license_texts import KNOWN_TEXTS, full_texts
 
 
 def test_variants_match_and_others_do_not(spark):
@@ -23,3 +23,11 @@ def test_variants_match_and_others_do_not(spark):
             assert (r.license, r.line_licenses) == texts[r.doc_id][:2], r.doc_id
     assert len({r.text_digest for r in got if r.doc_id in (0, 1, 2)}) == 1
     assert scan(df.where("false")).count() == 0
+
+
+def test_full_texts_are_found(spark):
+    texts = full_texts()
+    assert {name for name, _ in texts} == {"Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only",
+                                           "MPL-2.0", "Unlicense", "Zlib"}
+    df = spark.createDataFrame([(i, text.upper()) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.license for r in scan(df).collect()} == {i: name for i, (name, _) in enumerate(texts)}
