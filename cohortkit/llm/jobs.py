@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import bloom_lm, byte_bpe, license_scan, page_text, personal_data, quality
 from cohortkit.llm.embedding_dedup import near_duplicate_vectors
+from cohortkit.llm.exact_dedup import deduplicate
 from cohortkit.llm.packing import pack
 from cohortkit.llm.paragraph_sketch import compare_versions
 from cohortkit.llm.simhash_dedup import near_duplicate_classes
@@ -101,3 +102,9 @@ def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licences that documents are or state."""
     return license_scan.scan(read_table(spark, root, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of every document that differ in white space only, and which of them stays."""
+    return deduplicate(read_table(spark, root, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
