@@ -13,7 +13,6 @@ from cohortkit.llm import bloom_lm, byte_bpe, license_scan, page_text, personal_
 from cohortkit.llm.embedding_dedup import near_duplicate_vectors
 from cohortkit.llm.exact_dedup import deduplicate
 from cohortkit.llm.packing import pack
-from cohortkit.llm.paragraph_sketch import compare_versions
 from cohortkit.llm.simhash_dedup import near_duplicate_classes
 from cohortkit.sources.tables import read_table
 
@@ -94,11 +93,6 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of every document, of an edited version, and how alike they are."""
-    return compare_versions(read_table(spark, root, "documents"))
-
-
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licences that documents are or state."""
     return license_scan.scan(read_table(spark, root, "documents"))

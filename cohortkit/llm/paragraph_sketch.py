@@ -1,90 +1,100 @@
-"""Document fingerprints that tell which paragraphs differ between two versions.
+"""Document fingerprints that tell which passages differ between two versions.
 
-A text is cut into short passages, each a digest.  An invertible Bloom lookup sketch keeps, for
-each of its cells, the XOR of the digests that hash to it and the XOR of their checksums.
-Subtracting two versions' cells cancels all passages in common.  A cell left with a single digest
-(its checksum matches) gives that digest away; taking it out of its other cells uncovers more
-(peeling) until nothing is left.  If cells remain, a larger sketch is tried.
+A text is cut into short passages, each a digest.  Its fingerprint is an invertible Bloom lookup
+sketch: each digest belongs to one cell in each third of the sketch, and a cell holds the XOR of its
+digests and the XOR of their checksums.  Subtracting two texts' cells cancels all passages in
+common.  A cell left with a single digest (its checksum matches) gives that digest away; taking it
+out of its other cells uncovers more (peeling) until nothing is left.
 
-Everything is built from Spark's own column functions.  Long texts are dealt into groups of few
-passages by digest, each with a sketch of its own, so work stays close to the text's length.
+Fingerprints have one size, made for versions with few changes.  Where peeling gets stuck, both texts
+are sketched again in a larger size: their digests are dealt into groups of few, each with a sketch of
+its own that grows until it can be peeled.  Everything is built from Spark's own column functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A passage is a line, or a part of it: up to 12 words in short texts and 60 in others.
-SHORT_CHARS = 1000
-PASSAGE = r"(?:[^\s]++[^\S\n]*+){1,%d}+"
-FINGERPRINT_CELLS = 8
-GROUP_PASSAGES = 4
-# Cells of each of the three parts of a group's sketch; the next is tried when peeling gets stuck.
-PART_CELLS = (7, 24, 128, 1024)
-PEELINGS = 5
-# Neighbouring ids that one task sorts.
-ID_RANGE = 1024
+# Up to so many characters of a sentence in one line, with what ends it, or other marks.
+PASSAGE_CHARS = 96
+PASSAGE = rf"[^\s.!?][^.!?\n]{{0,{PASSAGE_CHARS - 1}}}+[.!?]*+|[.!?]++"
+# Cells of each third of a fingerprint, and how often singles are looked for.
+THIRD = 12
+PEELINGS = 12
+# Digests of both texts that share a larger sketch on average, its thirds, and their peelings.
+GROUP_DIGESTS = 8
+LARGER = (8, 32, 256)
+GROUP_PEELINGS = 6
+CELL_HEX = 32
 
 
-def digests(text: Column, like: Column | None = None) -> Column:
-    """Distinct passage digests of a text, with passages as long as in the text ``like`` (default: itself)."""
-    passages = F.when(F.length(text if like is None else like) <= SHORT_CHARS, F.regexp_extract_all(text, F.lit(PASSAGE % 12), F.lit(0))
-                      ).otherwise(F.regexp_extract_all(text, F.lit(PASSAGE % 60), F.lit(0)))
-    return F.array_distinct(F.transform(passages, lambda passage: F.xxhash64(F.rtrim(passage))))
+def digests(text: Column | str) -> Column:
+    """Distinct digests of a text's passages; NULL counts as empty."""
+    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)), lambda passage: F.xxhash64(F.rtrim(passage))))
 
 
-def fingerprint(items: Column) -> Column:
-    """XOR of the digests in each of a few cells, as hexadecimal text."""
-    cells = F.transform(F.sequence(F.lit(0), F.lit(FINGERPRINT_CELLS - 1)), lambda i: F.lpad(F.hex(F.aggregate(
-        F.filter(items, lambda d: F.pmod(d, F.lit(FINGERPRINT_CELLS)) == i), F.lit(0).cast("long"),
-        lambda a, d: a.bitwiseXOR(d))), 16, "0"))
-    return F.lower(F.concat(F.array_join(cells, ""), F.lpad(F.hex(F.size(items)), 8, "0")))
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _item(digest: Column, width: int) -> Column:
-    """A digest with its checksum and its cell in each third; each third looks at other bits."""
-    place = [(F.pmod(F.shiftright(digest, shift), F.lit(width)) + third * width).cast("int").alias(f"p{third}")
-             for third, shift in enumerate((5, 23, 41))]
-    return F.struct(digest.alias("k"), F.xxhash64(digest).alias("c"), *place)
+def _places(items: Column, third: int) -> Column:
+    """Each digest with its checksum and its cell in every third; each third looks at other bits."""
+    return F.transform(items, lambda d: F.struct(d.alias("k"), F.xxhash64(d).alias("c"), *(
+        (F.pmod(F.shiftright(d, shift), F.lit(third)) + i * third).cast("int").alias(f"p{i}") for i, shift in enumerate((5, 23, 41)))))
 
 
-def _toggled(cell: Column, index: Column, items: Column) -> Column:
-    """A cell after XORing all items that belong to it."""
-    mine = F.filter(items, lambda d: (d.p0 == index) | (d.p1 == index) | (d.p2 == index))
-    return F.aggregate(mine, cell, lambda a, d: F.struct(a.k.bitwiseXOR(d.k).alias("k"), a.c.bitwiseXOR(d.c).alias("c")))
+def _xor(cell: Column, placed: Column) -> Column:
+    return F.aggregate(placed, cell, lambda a, d: F.struct(a.k.bitwiseXOR(d.k).alias("k"), a.c.bitwiseXOR(d.c).alias("c")))
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
+def _toggled(cell: Column, index: Column, placed: Column) -> Column:
+    """A cell after XORing all digests that belong to it."""
+    return _xor(cell, F.filter(placed, lambda d: (d.p0 == index) | (d.p1 == index) | (d.p2 == index)))
 
 
-def _sketch(items: Column, width: int) -> Column:
+def sketch(items: Column, third: int = THIRD) -> Column:
+    """The cells of a text's digests: an array of digest sums ``k`` and checksum sums ``c``."""
     empty = F.struct(F.lit(0).cast("long").alias("k"), F.lit(0).cast("long").alias("c"))
-    return _let(F.transform(items, lambda d: _item(d, width)), lambda held: F.transform(
-        F.sequence(F.lit(0), F.lit(3 * width - 1)), lambda i: _toggled(empty, i, held)))
 
+    def part(placed: Column, i: int) -> Column:
+        return F.transform(F.sequence(F.lit(i * third), F.lit((i + 1) * third - 1)),
+                           lambda cell: _xor(empty, F.filter(placed, lambda d: d[f"p{i}"] == cell)))
 
-def _peeled(cells: Column, width: int) -> Column:
-    """Number of digests recovered from subtracted cells; NULL if some can't be."""
-    def once(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.transform(F.filter(state.cells, lambda c: (c.k != 0) & (F.xxhash64(c.k) == c.c)),
-                                              lambda c: c.k))
-        return _let(F.transform(single, lambda d: _item(d, width)), lambda found: F.when(F.size(found) == 0, state).otherwise(
-            F.struct(F.transform(state.cells, lambda c, i: _toggled(c, i, found)).alias("cells"),
-                     (state.n + F.size(found)).alias("n"))))
+    return _let(_places(items, third), lambda placed: F.concat(*(part(placed, i) for i in range(3))))
+
+
+def fingerprint(cells: Column) -> Column:
+    """The cells as hexadecimal text; texts with the same passages have the same."""
+    return F.lower(F.array_join(F.transform(cells, lambda c: F.concat(F.lpad(F.hex(c.k), 16, "0"), F.lpad(F.hex(c.c), 16, "0"))), ""))
+
+
+def cells_of(fingerprint: Column) -> Column:
+    """The cells that a stored fingerprint was written from."""
+    def number(start: Column) -> Column:
+        return F.conv(F.substring(fingerprint, start, F.lit(16)), 16, -10).cast("long")
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("n"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, once,
-                       lambda end: F.when(~F.exists(end.cells, lambda c: (c.k != 0) | (c.c != 0)), end.n))
+    return F.transform(F.sequence(F.lit(0), (F.length(fingerprint) / CELL_HEX).cast("int") - 1), lambda i: F.struct(
+        number(i * CELL_HEX + 1).alias("k"), number(i * CELL_HEX + 17).alias("c")))
 
 
-def _differing(a: Column, b: Column) -> Column:
-    """Number of digests in one of two small groups only."""
-    tries = [_peeled(F.zip_with(_sketch(a, width), _sketch(b, width), lambda x, y: F.struct(
-        x.k.bitwiseXOR(y.k).alias("k"), x.c.bitwiseXOR(y.c).alias("c"))), width) for width in PART_CELLS]
-    return F.when(F.size(a) + F.size(b) == 0, 0).otherwise(F.coalesce(*tries))
+def recovered(a: Column, b: Column) -> Column:
+    """Digests in one of two texts only, from their cells; NULL if peeling gets stuck."""
+    return _peeled(F.zip_with(a, b, lambda x, y: F.struct(x.k.bitwiseXOR(y.k).alias("k"), x.c.bitwiseXOR(y.c).alias("c"))), THIRD, PEELINGS)
+
+
+def _peeled(cells: Column, third: int, peelings: int) -> Column:
+    def once(state: Column, _: Column) -> Column:
+        single = F.array_distinct(F.transform(F.filter(state.cells, lambda c: (c.k != 0) & (F.xxhash64(c.k) == c.c)), lambda c: c.k))
+        return _let(_places(single, third), lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
+            F.transform(state.cells, lambda c, i: _toggled(c, i, found)).alias("cells"),
+            F.concat(state.found, found.k).alias("found"))))
+
+    start = F.struct(cells.alias("cells"), F.array().cast("array<long>").alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(peelings)), start, once,
+                       lambda end: F.when(~F.exists(end.cells, lambda c: (c.k != 0) | (c.c != 0)), end.found))
 
 
 def _dealt(items: Column, ways: Column) -> Column:
@@ -96,51 +106,30 @@ def _dealt(items: Column, ways: Column) -> Column:
                                  lambda g: split(g, lambda d: F.pmod(F.shiftright(d, 12), ways))))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of passages in common, of all in either text (1 for two texts without any), from
-    the differing digests that subtracting the texts' sketches recovers."""
-    total = F.size(a) + F.size(b)
-    ways = F.greatest(F.lit(1), F.ceil(F.sqrt(total / (2.0 * GROUP_PASSAGES)))).cast("long")
-    differ = F.aggregate(F.zip_with(_dealt(a, ways), _dealt(b, ways), _differing), F.lit(0), lambda n, d: n + d)
-    return F.when(total == 0, 1.0).otherwise((total - differ) / (total + differ))
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """Add ``next_text``, the text of the document with the next smaller ``id`` (the largest's for
-    the smallest).  Ids are sorted in ranges; only one document of each range crosses to another."""
-    ranged = docs.withColumn("range", F.coalesce(F.floor(F.col("id") / ID_RANGE), F.lit(-2**62)))
-    order = Window.partitionBy("range").orderBy(F.desc_nulls_last("id"))
-    top = F.max_by("text", F.struct(F.col("id").isNotNull(), "id"))
-    firsts = ranged.groupBy("range").agg(top.alias("first_text"))
-    # One row per range, without texts: its next range, the topmost following the last.
-    ranges = ranged.select("range").distinct()
-    following = ranges.select("range", F.coalesce(
-        F.lead("range").over(Window.orderBy(F.desc("range"))),
-        F.max("range").over(Window.orderBy(F.desc("range")))).alias("after"))
-    crossing = following.join(firsts.withColumnRenamed("range", "after"), "after").select("range", "first_text")
-    last = F.lead(F.lit(True)).over(order).isNull()
-    return (ranged.withColumn("next_text", F.lead("text").over(order)).withColumn("last", last)
-            .join(crossing, "range")
-            .select("id", "text", F.when(F.col("last"), F.col("first_text")).otherwise(F.col("next_text")).alias("next_text")))
-
-
-def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint every document and an edited version whose last third comes from the next one.
-
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next`` (likeness to the edited version and to the next document).
-    NULL texts count as empty; a text without words has no passages.  Repeated rows follow each
-    other; rows without an id come last.  Other columns are not read."""
-    rows = with_next(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
-    cut = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next_text", F.lit(1), cut))
-    text = F.col("text")
-    made = (rows.withColumn("edited", edited)
-            .select("id", F.length("text").cast("long").alias("n_chars"),
-                    F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), digests(text).alias("own"),
-                    digests(F.col("edited")).alias("edited_own"), digests(F.col("edited"), text).alias("new"),
-                    digests(F.col("next_text"), text).alias("next")))
-    return made.select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-                       fingerprint(F.col("edited_own")).alias("edited_fingerprint"),
-                       likeness(F.col("own"), F.col("new")).alias("near_edited"),
-                       likeness(F.col("own"), F.col("next")).alias("near_next"))
+def _larger(a: Column, b: Column) -> Column:
+    """Differing digests by larger sketches of all digests."""
+    def group(x: Column, y: Column) -> Column:
+        # Sketched together, digests in common cancel as they do when one sketch is subtracted from the other.
+        tries = [_peeled(sketch(F.concat(x, y), third), third, GROUP_PEELINGS) for third in LARGER]
+        # Digests that share all their cells in every size can only be told apart one by one.
+        return F.when(F.size(x) + F.size(y) <= 1, F.concat(x, y)).otherwise(F.coalesce(*tries, F.concat(F.array_except(x, y), F.array_except(y, x))))
+
+    ways = F.ceil(F.sqrt((F.size(a) + F.size(b)) / F.lit(float(GROUP_DIGESTS)))).cast("long")
+    return _let(ways, lambda w: F.flatten(F.zip_with(_dealt(a, w), _dealt(b, w), group)))
+
+
+def differing(a: Column, b: Column) -> Column:
+    """Digests in one of two texts only.  ``a`` and ``b`` are structs of a text's ``items`` (its digests) and
+    ``cells`` (their sketch); the items are read only where the cells can't be peeled."""
+    return F.coalesce(recovered(a.cells, b.cells), _larger(a.items, b.items))
+
+
+def likeness(a: Column, b: Column, differ: Column) -> Column:
+    """Share of passages in common, of all in either text; 1 for two texts without any."""
+    total = F.size(a.items) + F.size(b.items)
+    return F.when(total == 0, 1.0).otherwise((total - F.size(differ)) / (total + F.size(differ)))
+
+
+def sketched(text: Column | str) -> Column:
+    """Struct of a text's digests, ``items``, and their sketch, ``cells``."""
+    return _let(digests(text), lambda items: F.struct(items.alias("items"), sketch(items).alias("cells")))

@@ -22,7 +22,7 @@ def root(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job", [jobs.bpe_round_trip, jobs.version_fingerprints, jobs.language_model_scores,
+@pytest.mark.parametrize("job", [jobs.bpe_round_trip, jobs.exact_duplicates, jobs.language_model_scores,
                                  jobs.simhash_near_duplicates, jobs.document_quality, jobs.document_licenses, jobs.personal_data_spans])
 def test_one_row_per_document(spark, root, job):
     ids = [r.doc_id for r in job(spark, root).select("doc_id").collect()]

@@ -1,41 +1,42 @@
-"""Sketches recover exactly the passages in which two versions differ."""
-
 from __future__ import annotations
 
-import hashlib
 import random
-import re
 
 import pytest
+from pyspark.sql import functions as F
+
+from cohortkit.llm import paragraph_sketch as ps
+
+
+def words(n: int, seed: int) -> str:
+    pick = random.Random(seed)
+    return "".join(f"{pick.choice('abcdefgh')}{pick.randrange(999)}{pick.choice(['. ', ' ', ' ', ' ', chr(10)])}" for _ in range(n))
+
+
+def pairs(spark, rows):
+    return spark.createDataFrame(rows, "id int, a string, b string").select(
+        "id", "a", "b", ps.sketched("a").alias("x"), ps.sketched("b").alias("y"))
+
+
+@pytest.mark.parametrize("length", [60, 990, 1010, 60_000])
+def test_stored_fingerprints_give_the_differing_passages(spark, length):
+    text = words(length // 3, length)[:length]
+    middle = text.index(" ", length // 2)
+    rows = [(1, text, text), (2, text, text[:middle] + " changed" + text[middle:]), (3, text, text + "\nAdded line.\nAnother one!")]
+    stored = pairs(spark, rows).select("id", "x", "y", ps.fingerprint(F.col("x.cells")).alias("f"), ps.fingerprint(F.col("y.cells")).alias("g"))
+    found = stored.withColumn("differ", ps.recovered(ps.cells_of(F.col("f")), ps.cells_of(F.col("g")))).collect()
+    for r in found:
+        assert set(r.differ) == set(r.x["items"]) ^ set(r.y["items"]) and len(set(r.differ)) == len(r.differ)
+        assert (r.f == r.g) == (r.id == 1) == (not r.differ)
+
 
-from cohortkit.llm.paragraph_sketch import compare_versions
-
-
-def passages(text: str, size: int) -> set[str]:
-    return {" ".join(words[i:i + size]) for line in text.split("\n") for words in [re.findall(r"\S+", line)]
-            for i in range(0, len(words), size)}
-
-
-def jaccard(a: str, b: str) -> float:
-    size = 12 if len(a) <= 1000 else 60
-    x, y = passages(a, size), passages(b, size)
-    return len(x & y) / len(x | y) if x | y else 1.0
-
-
-def test_likeness_equals_set_comparison(spark):
-    rng = random.Random(2)
-    words = [f"w{i}" for i in range(300)]
-    text = lambda n: "".join(rng.choice(words) + rng.choice(" " * 9 + "\n") for _ in range(n))
-    texts = [None, "", " \n ", "one", "one", *(text(n) for n in (5, 30, 100, 400, 2000, 6000)), "é " * 40]
-    ids = [3000 - 411 * i for i in range(len(texts))]
-    df = spark.createDataFrame([(i, t, "x") for i, t in zip(ids, texts)], "doc_id long, text string, fingerprint string")
-    got = {r.doc_id: r for r in compare_versions(df).collect()}
-    assert len(got) == len(texts)
-    for k, (i, t) in enumerate(zip(ids, texts)):
-        t, following, r = t or "", texts[(k + 1) % len(texts)] or "", got[i]
-        cut = len(t) // 3
-        edited = t[:len(t) - cut] + following[:cut]
-        assert (r.n_chars, r.edited_sha256) == (len(t), hashlib.sha256(edited.encode()).hexdigest())
-        assert r.near_edited == pytest.approx(jaccard(t, edited)) and r.near_next == pytest.approx(jaccard(t, following))
-    assert got[ids[3]].fingerprint == got[ids[4]].fingerprint != got[ids[5]].fingerprint
-    assert compare_versions(df.where("false")).count() == 0
+def test_larger_sketches_recover_all_differences(spark):
+    rows = [(i, words(n, i), words(m, i + 1000)) for i, (n, m) in enumerate([(0, 0), (0, 9), (5, 5), (200, 3), (300, 300), (5000, 40), (9000, 9000)] * 5)]
+    rows += [(100, None, "Some text."), (101, None, None), (102, "...", "?!"), (103, "Same. " * 5000, "Same.")]
+    x, y = F.col("x"), F.col("y")
+    found = pairs(spark, rows).withColumn("differ", ps.differing(x, y)).withColumn("alike", ps.likeness(x, y, F.col("differ"))).collect()
+    for r in found:
+        a, b = set(r.x["items"]), set(r.y["items"])
+        assert sorted(r.differ) == sorted(a ^ b)
+        assert r.alike == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+    assert len(found) == len(rows)
