@@ -2,8 +2,11 @@
 
 Text access follows SQL JSON conventions: a string gives its value, a number
 its digits, an array or object its JSON text, and a missing key, an index out
-of range or a JSON null gives NULL.  ``try_variant_get`` behaves exactly so.
-Keys are case-sensitive.
+of range or a JSON null gives NULL.  Keys are case-sensitive.
+
+A VARIANT keeps a number's value, not its spelling: ``98.60`` becomes 98.6.  Where digits matter, parse
+with ``spelled=True``: numbers with a fraction or exponent are then held as marked text, from which
+:func:`json_text` and :func:`json_number_text` give the digits as written, and :func:`json_number` the value.
 """
 
 from __future__ import annotations
@@ -22,13 +25,23 @@ def _col(c: Column | str) -> Column:
 LARGE_TEXT, LARGEST_TEXT = 16 << 20, 128 << 20
 
 
-def parsed_json(df: DataFrame, text: str, strict: bool = False) -> Column:
+# Marks a string that holds a number's digits.
+SPELLED = "\x01"
+# Anything up to a number with a fraction or exponent, strings being skipped whole; then that number.
+FRACTION = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![0-9.eE]))*+)'
+            r'(-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++))')
+SPELLED_NUMBER = r"^\x01(-?[0-9][0-9.eE+-]*)$"
+
+
+def parsed_json(df: DataFrame, text: str, strict: bool = False, spelled: bool = False) -> Column:
     """The JSON text in a column of ``df`` as a VARIANT.  Malformed text fails the job when ``strict``, else gives NULL.
 
     Of a repeated key the last value counts.  Text too large for a VARIANT
     always fails the job: it must not pass for malformed."""
     # Sessions made elsewhere may not have it.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spelled:
+        text = F.regexp_replace(text, FRACTION, r'$1"\\u0001$2"')
     if strict:
         return F.parse_json(text)
     size = F.octet_length(text)
@@ -39,7 +52,10 @@ def parsed_json(df: DataFrame, text: str, strict: bool = False) -> Column:
 
 def json_text(v: Column | str, path: str) -> Column:
     """The value at ``path`` as text (``->>``)."""
-    return F.try_variant_get(_col(v), path, "string")
+    text = F.try_variant_get(_col(v), path, "string")
+    # Within an array or object the marked numbers are strings of its JSON text.
+    return (F.when(~F.contains(text, F.lit(SPELLED)) & ~F.contains(text, F.lit(r"\u0001")), text)
+            .otherwise(F.regexp_replace(F.regexp_replace(text, SPELLED_NUMBER, "$1"), r'"\\u0001(-?[0-9][0-9.eE+-]*)"', "$1")))
 
 
 def json_subdoc(v: Column | str, path: str) -> Column:
@@ -70,12 +86,16 @@ FRACTION_TYPES = ("DECIMAL", "DOUBLE", "FLOAT")
 
 
 def json_number_text(v: Column | str, path: str) -> Column:
-    """A JSON number at ``path`` as its digits: ``20``, ``20.0``, ``0.0005``.
-    VARIANT drops zeros at the end of a fraction; one is put back, so a number
-    written with a fraction keeps one.  Numbers with an exponent are printed as a
-    double.  NULL for non-numbers."""
+    """A JSON number at ``path`` as its digits; NULL for anything else.  Of a VARIANT parsed with
+    ``spelled=True`` they are the digits as written.  Otherwise zeros at the end of a fraction are lost, but
+    for one, and numbers with an exponent are printed as a double."""
     raw = F.try_variant_get(_col(v), path, "variant")
-    kind = json_type(raw)
-    return (F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(raw, "$", "bigint").cast("string"))
-            .when(kind == "DECIMAL", F.regexp_replace(F.try_variant_get(raw, "$", "string"), r"^(-?[0-9]+)$", "$1.0"))
-            .when(kind.isin(*FRACTION_TYPES), F.try_variant_get(raw, "$", "double").cast("string")))
+    text, kind = F.try_variant_get(raw, "$", "string"), json_type(raw)
+    return (F.when(kind == "DECIMAL", F.regexp_replace(text, r"^(-?[0-9]+)$", "$1.0"))
+            .when(kind.isin(*INTEGER_TYPES, *FRACTION_TYPES), text)
+            .when(F.rlike(text, F.lit(SPELLED_NUMBER)), F.substring(text, 2, 2**31 - 1)))
+
+
+def json_number(v: Column | str, path: str) -> Column:
+    """A JSON number at ``path`` as a double; NULL for anything else."""
+    return json_number_text(v, path).cast("double")

@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import iso_instant, strict_date
 from cohortkit.operators.parallel import spread_for_cpu
-from cohortkit.functions.json import (INTEGER_TYPES, FRACTION_TYPES, json_number_text, json_text,
-                                      json_type, parsed_json, strip_reference)
+from cohortkit.functions.json import (json_number, json_number_text, json_text, json_type, parsed_json,
+                                      strip_reference)
 
 # Prefixes a subject reference may carry before the patient id.
 PATIENT_REF_PREFIXES = ("urn:uuid:", "Patient/")
 
 
 def parse_bundles(bundles: DataFrame, json_col: str = "raw_json_data",
-                  strict: bool = False) -> DataFrame:
+                  strict: bool = False, spelled: bool = False) -> DataFrame:
     """Add ``doc``, the parsed bundle.  Non-strict parsing drops bundles that
-    are not valid JSON (and rows without text)."""
+    are not valid JSON (and rows without text).  ``spelled`` keeps the digits of numbers as written."""
     bundles = spread_for_cpu(bundles)
-    parsed = bundles.withColumn("doc", parsed_json(bundles, json_col, strict))
+    parsed = bundles.withColumn("doc", parsed_json(bundles, json_col, strict, spelled))
     return parsed if strict else parsed.where(F.col("doc").isNotNull())
 
 
@@ -63,9 +63,9 @@ def json_explode(df: DataFrame, col: str, path: str = "$.entry", strict: bool =
 
 
 def bundle_entries(bundles: DataFrame, json_col: str = "raw_json_data",
-                   keep: Sequence[str] = ("bundle_id",), strict: bool = False) -> DataFrame:
-    """Parse and explode in one go; see ``explode_entries``."""
-    return explode_entries(parse_bundles(bundles, json_col, strict), keep)
+                   keep: Sequence[str] = ("bundle_id",), strict: bool = False, spelled: bool = False) -> DataFrame:
+    """Parse and explode in one go; see ``parse_bundles`` and ``explode_entries``."""
+    return explode_entries(parse_bundles(bundles, json_col, strict, spelled), keep)
 
 
 def has_resource(entry: Column | str = "entry") -> Column:
@@ -146,17 +146,14 @@ def condition_fields(resource: str = "resource") -> list[Column]:
 
 def observation_fields(resource: str = "resource") -> list[Column]:
     """Observation columns; ``value`` only for a JSON number (a quoted number
-    stays NULL), ``value_text`` the same value as text."""
+    stays NULL), ``value_text`` its digits."""
     r = F.col(resource)
-    raw = F.try_variant_get(r, "$.valueQuantity.value", "variant")
-    is_number = json_type(raw).isin(*INTEGER_TYPES, *FRACTION_TYPES)
-    value = F.when(is_number, F.try_variant_get(raw, "$", "double"))
     return [F.col("resource_id").alias("observation_id"),
             subject_patient(resource).alias("patient_id"),
             json_text(r, "$.code.coding[0].code").alias("code"),
             json_text(r, "$.category[0].coding[0].code").alias("category"),
             iso_instant(json_text(r, "$.effectiveDateTime")).alias("effective"),
-            value.alias("value"),
+            json_number(r, "$.valueQuantity.value").alias("value"),
             json_number_text(r, "$.valueQuantity.value").alias("value_text"),
             json_text(r, "$.valueQuantity.unit").alias("unit")]
 

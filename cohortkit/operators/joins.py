@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +19,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` as ``groupBy`` sees them: rows whose key is NULL belong together."""
+    own = {k: f"_right_{k}" for k in keys}
+    matched = [F.col(k).eqNullSafe(F.col(o)) for k, o in own.items()]
+    return left.join(right.withColumnsRenamed(own), matched, how).drop(*own.values())

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 def category_ols(df: DataFrame, y: str, x: str, category: str, baseline: str,
                  x_name: str | None = None) -> list[tuple[str, float]]:
     """Coefficients of y ~ 1 + x + sum_c [category == c] for every category
-    with rows except ``baseline``; minimises the plain sum of squares.
+    with rows except ``baseline``, to which rows without a category belong; minimises the plain
+    sum of squares.
 
     Where several fits are equally good, the slope is 0 if ``x`` never varies within a
     category, and without baseline rows the other coefficients have the least sum of squares."""
-    stats = (df.where(F.col(y).isNotNull() & F.col(x).isNotNull() & F.col(category).isNotNull())
-             .groupBy(category).agg(
+    stats = (df.where(F.col(y).isNotNull() & F.col(x).isNotNull())
+             .groupBy(F.coalesce(category, F.lit(baseline)).alias(category)).agg(
                  F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"),
                  F.var_pop(x).alias("spread"), F.covar_pop(x, y).alias("joint"))
              .orderBy(category).collect())

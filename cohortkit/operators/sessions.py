@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.operators.joins import join_groups
+
 
 def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
                    chunk: str = "hour", out: str = "session_start") -> DataFrame:
     """Add ``out``: the time of the first reading of the session holding each
     row, where a session ends when the next reading of the key comes more
-    than ``gap_seconds`` later."""
+    than ``gap_seconds`` later.  Rows without a key are one group."""
     gap = F.lit(gap_seconds * 1_000_000)
 
     def micros(c: Column) -> Column:
@@ -33,7 +35,7 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
 
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(ts)
     prev = F.lag(ts).over(in_chunk)
-    rows = rows.join(bounds, [key, "_chunk"])
+    rows = join_groups(rows, bounds, [key, "_chunk"])
     rows = rows.withColumn("_is_start", F.when(prev.isNull(), F.col("_opens"))
                            .otherwise(micros(F.col(ts)) - micros(prev) > gap))
     rows = rows.withColumn("_local", F.last(F.when(F.col("_is_start"), F.col(ts)), ignorenulls=True)
@@ -44,7 +46,7 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
         key, "_chunk",
         F.last("_chunk_last_start", ignorenulls=True)
         .over(per_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
-    rows = rows.join(carried, [key, "_chunk"])
+    rows = join_groups(rows, carried, [key, "_chunk"])
     return (rows.withColumn(out, F.coalesce("_local", "_carried"))
             .drop("_chunk", "_opens", "_is_start", "_local", "_carried"))
 

@@ -126,7 +126,7 @@ def json_explode(spark: SparkSession, root: str) -> DataFrame:
 
 def json_text(spark: SparkSession, root: str) -> DataFrame:
     """Resource type and id of every entry, as text."""
-    return _entries(spark, root).select(
+    return fhir.bundle_entries(_bundles(spark, root), spelled=True).select(
         "bundle_id", "entry_index", json_text_expr("entry", "$.resource.resourceType").alias("resource_type"),
         json_text_expr("entry", "$.resource.id").alias("resource_id"))
 

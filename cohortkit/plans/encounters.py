@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import age_band, strict_date, utc_date
 from cohortkit.operators.intervals import (daily_occupancy, minutes_between,
                                            overlapping_pairs, readmissions)
-from cohortkit.operators.joins import broadcast_if_small
+from cohortkit.operators.joins import broadcast_if_small, join_groups
 from cohortkit.operators.patients import latest_delivery
 from cohortkit.operators.quantiles import lower_quantile
 from cohortkit.operators.ranking import top_k_per_group
@@ -211,7 +211,7 @@ def encounter_length_of_stay(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("encounters"), F.avg("minutes").alias("avg_minutes"),
         F.min("minutes").alias("min_minutes"), F.max("minutes").alias("max_minutes"))
     median = lower_quantile(stays, ["encounter_class"], "minutes", 0.5, out="median_minutes")
-    return stats.join(median, "encounter_class")
+    return join_groups(stats, median, ["encounter_class"])
 
 
 def _inpatient_stays(spark: SparkSession, root: str) -> DataFrame:

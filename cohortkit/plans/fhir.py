@@ -174,7 +174,8 @@ def fhir_condition_staging(spark: SparkSession, root: str) -> DataFrame:
 
 def fhir_observation_staging(spark: SparkSession, root: str) -> DataFrame:
     """Relational observation staging table with numeric values."""
-    return _resources(spark, root, "Observation").select("bundle_id", *fhir.observation_fields())
+    entries = fhir.bundle_entries(_bundles(spark, root), spelled=True)
+    return fhir.filter_resource_type(entries, "Observation").select("bundle_id", *fhir.observation_fields())
 
 
 def fhir_dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:

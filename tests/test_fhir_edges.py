@@ -122,3 +122,16 @@ def test_observation_value_keeps_its_digits(spark, number):
     from pyspark.sql import functions as F
     doc = spark.range(1).select(F.parse_json(F.lit('{"v": %s}' % number)).alias("doc"))
     assert doc.select(json_number_text("doc", "$.v")).first()[0] == number
+
+
+def test_numbers_keep_their_spelling(spark):
+    from cohortkit.functions.json import json_number, json_number_text, json_text, parsed_json
+    numbers = ["20.0", "98.60", "1.50e2", "-0.10", "7", "2E5", "0.0", "-12"]
+    texts = [f'{{"v": {n}, "in text: 1.50": "a \\" 2.50, [3.0]", "all": [{n},{{"k":{n}}}]}}' for n in numbers]
+    df = spark.createDataFrame(list(enumerate(texts)) + [(90, '{"v": "98.60"}'), (91, '{"v": 1.}'), (92, None), (93, '{"v": null}')], "i int, t string")
+    found = df.select("i", parsed_json(df, "t", spelled=True).alias("doc")).select(
+        "i", json_text("doc", "$.v").alias("text"), json_number_text("doc", "$.v").alias("digits"), json_number("doc", "$.v").alias("value"),
+        json_text("doc", "$.all").alias("array"), json_text("doc", "$['in text: 1.50']").alias("quoted")).orderBy("i").collect()
+    for r, n in zip(found, numbers):
+        assert (r.text, r.digits, r.value, r.array, r.quoted) == (n, n, float(n), f'[{n},{{"k":{n}}}]', 'a " 2.50, [3.0]')
+    assert [(r.text, r.digits, r.value) for r in found[len(numbers):]] == [("98.60", None, None), (None, None, None), (None, None, None), (None, None, None)]

@@ -223,3 +223,17 @@ def test_broadcast_only_below_the_counted_bound(spark):
 
     assert "broadcast" in plan(hinted).lower()
     assert "broadcast" not in plan(plain).lower()
+
+
+def test_rows_without_a_group_are_a_group(spark):
+    from cohortkit.operators.quantiles import lower_quantile
+    from cohortkit.operators.regression import category_ols
+    from cohortkit.operators.sessions import session_starts
+    at = [dt.datetime(2024, 1, 1, 0, m) for m in (0, 10, 55)]
+    rows = [(k, t, float(i)) for k in ("a", None) for i, t in enumerate(at)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
+    assert session_starts(df, "k", "ts", 1800, out="s").groupBy("k").agg(F.countDistinct("s").alias("n"), F.count("v").alias("rows")).orderBy("k").collect() \
+        == [(None, 2, 3), ("a", 2, 3)]
+    assert sorted((r.k or "", r.m) for r in lower_quantile(df, ["k"], "v", 0.5, out="m").collect()) == [("", 1.0), ("a", 1.0)]
+    costs = spark.createDataFrame([(None, 1.0, 3.0), ("base", 2.0, 5.0), ("x", 1.0, 13.0), ("x", 2.0, 15.0)], "c string, h double, y double")
+    assert dict(category_ols(costs, "y", "h", "c", "base")) == pytest.approx({"intercept": 1.0, "h": 2.0, "x": 10.0})

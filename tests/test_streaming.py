@@ -132,15 +132,16 @@ def test_batches_count_once_and_only_when_committed(spark, scratch):
 
 
 def test_patient_arrivals_keep_greatest_delivery(spark, scratch):
-    landing = f"{scratch}/landing"
+    landing = f"file:{scratch}/2030-12-31/landing +1%/"     # neither this date nor the one below names a delivery
+    folder = landing.removeprefix("file:")
     header = "Id,BIRTHDATE,DEATHDATE,FIRST,LAST,GENDER,RACE,ETHNICITY,ZIP\n"
     files = [("2024-02-01", "a.csv", "1,1980-01-01,,A,B,F,w,n,01\n2,1980,,C,D,M,w,n,02\n", 100),
              ("2024-04-01", "a.csv", "1,1980-01-01,,A,Z,F,w,n,01\n", 50),
-             ("2024-02-01", "late.csv", "3,1990-01-01,,E,F,F,w,n,03\n", 10)]
+             ("2024-02-01", "2031-01-01/late.csv", "3,1990-01-01,,E,F,F,w,n,03\n", 10)]
     now = time.time()
     for delivery, name, body, age in files:
-        os.makedirs(f"{landing}/{delivery}", exist_ok=True)
-        path = f"{landing}/{delivery}/{name}"
+        path = f"{folder}/{delivery}/{name}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w") as f:
             f.write(header + body)
         os.utime(path, (now - age, now - age))
