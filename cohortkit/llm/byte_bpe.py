@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
+# The splitter of the encoder's library runs out of stack on white space much longer than this.
+LONG_BLANK = regex.compile(r"\s{20000}")
 # A pre-token is certain if it ends this far before the end of its chunk.
 LOOKAHEAD = 2
 
@@ -49,16 +51,31 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first().content)
 
 
+class Coder(tiktoken.Encoding):
+    """The encoder of a rank file."""
+
+    def __init__(self, ranks: bytes):
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        super().__init__("ranks", pat_str=PATTERN, special_tokens={}, mergeable_ranks=self.ranks)
+
+    @cached_property
+    def pieces(self) -> tiktoken.Encoding:
+        """An encoder that takes each text as one pre-token."""
+        return tiktoken.Encoding("pieces", pat_str="(?s:.+)", special_tokens={}, mergeable_ranks=self.ranks)
+
+
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes) -> Coder:
     """The encoder of a rank file, built once per Python process."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    return Coder(ranks)
 
 
-def encode_text(coder: tiktoken.Encoding, text: str) -> np.ndarray:
+def encode_text(coder: Coder, text: str) -> np.ndarray:
     """Ids as little-endian unsigned 32-bit numbers; names of special tokens are plain text."""
+    if LONG_BLANK.search(text):
+        parts = [coder.pieces.encode_to_numpy(m[0], disallowed_special=()) for m in regex.finditer(PATTERN, text)]
+        return np.concatenate(parts).astype("<u4", copy=False)
     return coder.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
 
 
@@ -71,7 +88,7 @@ def boundaries(text: str, last: bool) -> list[int]:
     return [e for e in (m.end() for m in regex.finditer(PATTERN, text)) if e <= limit and not text[e - 1].isspace()]
 
 
-def encode_chunk(coder: tiktoken.Encoding, text: str, first: bool, last: bool, step: int, overlap: int) -> dict:
+def encode_chunk(coder: Coder, text: str, first: bool, last: bool, step: int, overlap: int) -> dict:
     """One chunk's ids up to its common boundary with the next chunk.
 
     ``stop`` is that boundary, counted from the next chunk's start (None: the last chunk,

@@ -102,7 +102,10 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_co
     classes = (units.where("id is not null and unit is not null").groupBy("unit")
                .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
     classes = stored(classes, "vector-classes")
-    n, width = classes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.length("unit")), F.lit(8))).first()
+    n, width = classes.agg(F.count(F.lit(1)), F.max(F.length("unit"))).first()
+    if not n:
+        return units.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
+                            F.lit(True).alias("kept"))
     pivots = [r.unit for r in classes.orderBy(F.xxhash64("unit"), "first")
               .limit(min(MAX_PIVOTS, max(1, -(-n // BLOCK_ROWS)))).select("unit").collect()]
     grid = _matrix(pivots, width)

@@ -3,7 +3,8 @@
 Every container element of a page is hashed with all text below it.  Spark counts on how
 many pages of a host each such subtree occurs; one that recurs on a good share of them is part of
 the site's template and is deleted wherever it stands, unless that took most of an article.  Elements that name their role (``nav``, ``footer``,
-``class="ad"``) go even on hosts with few pages, but a name never deletes an article.  If a page marks its article, only the article stays.
+``class="ad"``) go even on hosts with few pages, but a name never deletes a page's main article.  Reader
+comments and teasers go even where they are marked as articles.  If a page marks its article, only the article stays.
 
 Paragraphs, headings and list items are not hashed on their own: a page published twice keeps
 its text.
@@ -50,6 +51,10 @@ ROLES = frozenset("ad ads advert advertisement advertising alert banner breadcru
                   "right-sidebar share-bar share-buttons share-links sidebar-left sidebar-right site-footer site-header site-nav "
                   "site-navigation social-icons social-links social-media social-share top-bar top-menu top-nav "
                   "widget-area".split())
+# Below such a name an article is a reader's comment or a teaser.
+SIDE = frozenset("comment comments comment-body comment-content comment-item comment-list comment-thread comments-area comments-list "
+                 "comments-section commentlist disqus recommended related related-articles related-content related-links related-posts "
+                 "replies reply teaser teasers".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 MODULUS, FACTOR = (1 << 61) - 1, 1_000_003
 
@@ -59,7 +64,8 @@ class Element:
     tag: str
     start: int          # first piece below it
     chrome: bool        # says by tag or name that it isn't content
-    named: bool         # by its name alone
+    firm: bool          # by its tag, so that it goes even with an article in it
+    side: bool          # belongs to comments or teasers
     stop: int = -1
     has_article: bool = False
 
@@ -106,21 +112,46 @@ def parse(page: str) -> tuple[list[str | None], list[Element]]:
             names = {w for g in NAMED.findall(m[3] or m[6] or "") for w in "".join(g).lower().replace("_", "-").split()}
             in_article = bool(open_tags.get("article"))
             by_tag = tag in CHROME and not (tag == "header" and in_article)
-            named = not by_tag and tag not in ("html", "body") and bool(names & ROLES)
-            path.append(Element(tag, len(pieces), by_tag or named, named))
+            named = tag not in ("html", "body") and bool(names & (ROLES | SIDE))
+            side = named and bool(names & SIDE) or bool(path) and path[-1].side
+            path.append(Element(tag, len(pieces), by_tag or named, by_tag and tag != "form", side))
             elements.append(path[-1])
             open_tags[tag] = open_tags.get(tag, 0) + 1
-            if tag in ("article", "main"):
+            if tag == "main" or tag == "article" and not side:
                 for e in reversed(path):
                     if e.has_article:
                         break
-                    e.has_article, e.chrome = True, e.chrome and not e.named
+                    e.has_article, e.chrome = True, e.chrome and e.firm
+            elif tag == "article":
+                path[-1].chrome = True
     if at < len(page):
         pieces.append(html.unescape(page[at:]))
     close(0)
+    _keep_content(pieces, elements)
     return pieces, elements
 
 
+def _keep_content(pieces: list[str | None], elements: list[Element]) -> None:
+    """Unmark what holds the content after all: the largest article, if a name marks every article, and
+    forms around most of a page's text."""
+    articles = [e for e in elements if e.tag == "article"]
+    forms = [e for e in elements if e.tag == "form" and e.chrome and not e.side]
+    if not forms and (not articles or any(not e.chrome for e in articles)):
+        return
+    sizes = [len("".join(p.split())) if p else 0 for p in pieces]
+    if articles and all(e.side for e in articles):
+        before = [0, *accumulate(sizes)]
+        main = max(articles, key=lambda e: before[e.stop] - before[e.start])
+        for e in elements:
+            if e.start <= main.start and e.stop >= main.stop and not e.firm:
+                e.chrome = False
+    other = _cover(len(pieces), [e for e in elements if e.chrome and e.tag != "form"])
+    before = [0, *accumulate(0 if o else size for size, o in zip(sizes, other))]
+    for e in forms:
+        if 2 * (before[e.stop] - before[e.start]) > before[-1]:
+            e.chrome = False
+
+
 def subtree_hashes(pieces: list[str | None], elements: list[Element]) -> list[int | None]:
     """Hash of each container's text and blocks; None for other elements and empty ones."""
     total, power, words = [0], [1], [0]

@@ -66,6 +66,18 @@ def test_chunks_without_a_common_boundary_are_reported(coder):
     assert byte_bpe.encode_chunk(coder, "z" * 60, True, False, 50, 10)["stop"] is None
 
 
+def test_white_space_of_any_length(spark):
+    texts = ["start" + " " * 3_000_000 + "end", "\n\t" * 600_000 + "x"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in byte_bpe.decode(byte_bpe.encode(df, RANKS), RANKS).collect():
+        assert bytes(r.bytes).decode() == texts[r.id]
+
+
+def test_long_white_space_encodes_like_one_pass(coder):
+    for text in ("a b  " + " " * 30_000 + "x é\n", "hi" + "\n \t" * 9000 + "you 12'll", "\n" * 25_000):
+        assert byte_bpe.encode_text(coder, text).tolist() == coder.encode_ordinary(text)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode(df, RANKS).count() == 0

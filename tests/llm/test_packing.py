@@ -38,5 +38,11 @@ def test_every_id_once_and_sequences_full(spark):
     assert [p.sequence_id * 64 + p.offset for p in stream] == np.cumsum([0, *(p.length for p in stream)]).tolist()[:-1]
 
 
+def test_very_long_white_space(spark):
+    df = spark.createDataFrame([(1, " " * 3_000_000 + "end")], "doc_id long, text string")
+    pieces = pack(df, RANKS).collect()
+    assert sum(p.length for p in pieces) == pieces[0].doc_tokens
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0

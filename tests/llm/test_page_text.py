@@ -59,3 +59,20 @@ def test_chance_repeats_and_copied_articles_stay(spark):
     assert got == ({i: f"own {i}\nyes" if i < 6 else f"own {i}" for i in range(200)}
                    | {200 + i: "A text published\nmore than once" for i in range(6)}
                    | {300 + i: "Head\nOne body" for i in range(6)})
+
+
+def test_comments_and_teasers_marked_as_articles(spark):
+    post = "<article class='post'><h1>Title</h1><p>The post.</p></article>"
+    comment = "<article class='comment-body'><p>First comment, longer than the post itself.</p></article>"
+    assert text_of(f"<main>{post}<div class='comments-area'><ol><li>{comment}</li></ol></div></main>") == "Title\nThe post."
+    assert text_of(f"{post}{comment}<article class='teaser'><h2>Read on</h2></article>") == "Title\nThe post."
+    # The only article is the page's own, whatever stands around it.
+    assert text_of("<div class='related'><article class='comment'><p>All there is.</p></article></div>") == "All there is."
+
+
+def test_page_wrapped_in_a_form(spark):
+    search = "<form action='/find'><label>Search the site</label></form>"
+    body = "<div><p>Long text of the page.</p><p>More of it.</p></div>"
+    assert text_of(f"<body><form id='page'><nav>Menu</nav>{body}</form></body>") == "Long text of the page.\nMore of it."
+    assert text_of(f"<body><form><nav>Menu</nav><article>{body}</article></form></body>") == "Long text of the page.\nMore of it."
+    assert text_of(f"<body>{search}{body}<form class='newsletter'>Subscribe to our letter, which comes each week</form></body>") == "Long text of the page.\nMore of it."
