@@ -24,10 +24,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies.
 
-    A repeated id stays once; documents without an id can't be told apart and all stay."""
+    Rows that repeat an id stay once for each text.  Documents without an id can't be told apart and
+    all stay."""
     classes = near_duplicate_classes(docs, words_per_shingle=4, max_distance=4)
     kept = classes.where("doc_id = component_id").select("doc_id")
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
             .union(docs.where("doc_id is null")).select(docs.columns))
 
 
