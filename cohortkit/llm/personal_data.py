@@ -2,17 +2,19 @@
 
 Rules find e-mail addresses, IP addresses, card numbers and phone numbers in their usual
 form.  Looser generators also propose overlapping spans that people would read as
-such data ("name (at) host (dot) org", a phone number without country code).  Gradient-boosted
-trees judge those from their format and context.
+such data ("name (at) host (dot) org", "192.0[.]2[.]1", an IPv6 address, a card number parted by dots, a phone
+number without country code).  Gradient-boosted trees judge those from their format and context.
 
 The trees learn from the rules: spans that pass a rule's check are examples, spans that
-look alike but fail it are counter-examples.  What a rule checks (digit sums, ranges, the
-plus sign) is not among the features.  A held-out half of the examples calibrates, for each kind,
-the least probability at which a proposal is right often enough to be redacted.
+look alike but fail it are counter-examples.  Each is also rewritten in looser forms where it stands, so
+that the trees know these too.  What a rule checks (digit sums, ranges, the plus sign) is not among the
+features; proposals must pass it before they are judged.  A held-out half of the examples calibrates, for each
+kind, the least probability at which a proposal is right often enough to be redacted.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from dataclasses import dataclass, field
 
@@ -34,8 +36,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ANY = re.compile(r"[0-9@\[(]")
 
 # Proposals in looser forms.
+DOT = r" ?(?:\.|[\[(](?:\.|dot|DOT)[\])]) ?"
 LOOSE = (
-    ("email", re.compile(r"\b[\w.+-]{1,64}+ ?[\[(](?:at|AT)[\])] ?[\w-]{1,64}(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[\w-]{1,64}){1,4}")),
+    ("ip", re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:{DOT}[0-9]{{1,3}}){{3}}(?![0-9]|\.[0-9])")),
+    ("ip", re.compile(r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{0,4}:){2,7}(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9A-Fa-f]{0,4})(?![0-9A-Za-z:])")),
+    ("card", re.compile(r"(?<![0-9])[0-9](?:[ ./_-]{0,3}[0-9]){11,18}(?![0-9])")),
+    ("email", re.compile(r"\b[\w.+-]{1,64}+ ?(?:@|[\[(](?:at|AT)[\])]) ?[\w-]{1,64}(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[\w-]{1,64}){1,4}")),
     ("phone", re.compile(r"(?<![0-9+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-][0-9]{3,5}(?![0-9.-])")),
 )
 
@@ -75,10 +81,38 @@ def rule_spans(text: str) -> list[tuple[int, int, int, bool]]:
     return found
 
 
+def plausible(kind: str, span: str) -> bool:
+    """Whether a span in looser form passes the check of its kind's rule."""
+    digits = re.sub(r"[^0-9]", "", span)
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and _luhn(digits)
+    if kind == "ip":
+        try:
+            return bool(ipaddress.ip_address(span if ":" in span else ".".join(str(int(n)) for n in re.findall("[0-9]+", span))))
+        except ValueError:
+            return False
+    return True
+
+
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
     if not ANY.search(text):
         return []
-    return [(m.start(), KINDS.index(kind), m.end()) for kind, form in LOOSE for m in form.finditer(text)]
+    return [(m.start(), KINDS.index(kind), m.end()) for kind, form in LOOSE for m in form.finditer(text) if plausible(kind, m[0])]
+
+
+def looser_forms(kind: str, span: str) -> list[str]:
+    """A span that a rule looked at, as people write it to hide or to group it."""
+    if kind == "email":
+        return [span.replace("@", " (at) ").replace(".", " [dot] "), span.replace(".", "é.", 1)]
+    if kind == "ip":
+        numbers = [int(n[-5:]) for n in span.split(".")]
+        # What fails as an address is often a version or a time.
+        six = "2001:db8:{:x}:{:x}::{:x}:{:x}" if max(numbers) <= 255 else "{}:{}:{}"
+        return [span.replace(".", "[.]"), six.format(*numbers)]
+    if kind == "card":
+        groups = re.findall("[0-9]{1,4}", re.sub("[^0-9]", "", span))
+        return [".".join(groups), "  ".join(groups)]
+    return []
 
 
 def features(text: str, start: int, kind: int, end: int) -> list[float]:
@@ -87,7 +121,7 @@ def features(text: str, start: int, kind: int, end: int) -> list[float]:
     groups = re.findall(r"[0-9]+", span) or [""]
     word = (before.split() or [""])[-1]
     return [kind, len(span), sum(map(str.isdigit, span)), sum(map(str.isalpha, span)), len(groups), len(groups[0]),
-            len(groups[-1]), max(map(len, groups)), span.count(" "), span.count("-"), span.count("."), span.count("("),
+            len(groups[-1]), max(map(len, groups)), span.count(" "), span.count("-"), span.count("."), span.count("("), span.count(":"), span.count("["),
             before[-1:].isalnum(), after[:1].isalnum(), word[-1:] in (":", "=", '"'), word.istitle(),
             sum(map(str.isdigit, before)), sum(map(str.isdigit, after))]
 
@@ -105,7 +139,10 @@ class SpanModel:
                       and not any(a < s[2] and s[0] < b for a, _, b, _ in sure)] if self.least else []
         if open_spans:
             chance = boosting.probability(self.trees, np.array([features(text, *s) for s in open_spans], float))
-            sure += [(*s, False) for s, p in zip(open_spans, chance) if p >= self.least[s[1]]]
+            # Of overlapping proposals the likeliest stays.
+            for p, (start, kind, end) in sorted(zip(-chance, open_spans)):
+                if -p >= self.least[kind] and not any(a < end and start < b for a, _, b, rule in sure if not rule):
+                    sure.append((start, kind, end, False))
         return sorted(sure)
 
 
@@ -116,7 +153,16 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Sp
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0)
 
     def examples(ids: list, texts: list) -> dict:
-        rows = [(features(t, a, k, b), good) for t in texts for a, k, b, good in rule_spans(t)]
+        rows = []
+        for t in texts:
+            proposals = loose_spans(t)
+            for a, k, b, good in rule_spans(t):
+                if not good and any(k == kind and start <= a < end for start, kind, end in proposals):
+                    continue    # a piece of what is to be judged
+                rows.append((features(t, a, k, b), good))
+                before = t[max(0, a - 40):a]
+                rows += [(features(before + form + t[b:b + 20], len(before), k, len(before) + len(form)), good)
+                         for form in looser_forms(KINDS[k], t[a:b])]
         return {"x": [x for x, _ in rows], "good": [g for _, g in rows]}
 
     rows = (map_columns(sample, examples, "x array<double>, good boolean")
@@ -132,7 +178,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Sp
         p, right = chance[kinds == kind][order], held[kinds == kind][order]
         good = np.flatnonzero(np.cumsum(right) >= PRECISION * np.arange(1, len(right) + 1))
         if len(good) and good[-1] >= 10:
-            least[kind] = max(0.5, float(p[good[-1]]))
+            # Where all examples would do, so does anything likelier than not.
+            least[kind] = max(0.5, float(p[good[-1]])) if good[-1] < len(p) - 1 else 0.5
     return SpanModel(trees, least)
 
 

@@ -59,6 +59,29 @@ def test_trees_add_proposals_and_keep_rule_spans(spark):
     assert texts[400] == "call [phone] now" and texts[401] is None and texts[None] == "[email]"
 
 
+def test_looser_forms_of_every_kind_are_added(spark):
+    """All of it is made up: card numbers are test numbers, addresses come from documentation ranges."""
+    rng = random.Random(9)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "3400 0000 0000 009", "6011000000000004"]
+
+    def row(i: int, **given: str) -> str:
+        part = {"email": f"u{i}.x@host{i}.example.org", "ip": f"{rng.choice(['192.0.2', '198.51.100'])}.{i % 250}", "card": rng.choice(cards),
+                "phone": f"+1 ({number(3)}) 555-{number(4)}", "id": number(9)} | given
+        return (f"mail: {part['email']}, from: {part['ip']}, card: {part['card']}, call: {part['phone']}; "
+                f"release {number(4)}.{i}.0.{number(3)}, id {part['id']} seen by @u{i}")
+
+    asked = [("email", "name@müller.example.de"), ("email", "name (at) example (dot) org"), ("ip", "192[.]0[.]2[.]7"), ("ip", "2001:db8::7:1"),
+             ("card", "4111.1111.1111.1111"), ("card", "5500  0000  0000  0004"), ("phone", "(212) 555-0100"),
+             ("id", "12:30:45"), ("id", "00:1a:2b:3c:4d:5e"), ("id", "4111.1111.1111.1112")]
+    rows = [row(i) for i in range(400)] + [row(i, **{kind: span}) for i, (kind, span) in enumerate(asked, 400)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r for r in find_spans(docs, train(docs)).join(docs, "doc_id").where("doc_id >= 400").collect()}
+    for i, (kind, span) in enumerate(asked, 400):
+        added = [(s.kind, found[i].text[s.start:s.stop]) for s in found[i].spans if not s.by_rule]
+        assert added == ([(kind, span)] if kind != "id" else []), span
+
+
 def test_no_examples_no_model(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert train(empty) == SpanModel() and find_spans(empty, SpanModel()).count() == 0
