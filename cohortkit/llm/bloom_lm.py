@@ -2,15 +2,16 @@
 
 Counts of words and word pairs are rounded to powers of ``BASE``.  A pair of level ``q`` is put
 into the filter ``q`` times, as (pair, 1) to (pair, q), so probing rising levels until one is
-missing gives the rounded count back.  The filter is built in segments by Spark, each from
-the exact counts of its share of all n-grams, with the same bits an entry for any corpus: false
-hits don't grow with it.  Segments are broadcast in rounds of bounded size.  Where there are
+missing gives the rounded count back.  The filter is built in segments by Spark, more of them for a
+larger corpus, each from the exact counts of its share of all n-grams, with the same bits an entry
+for any corpus: false hits don't grow with it.  Segments are broadcast in rounds of bounded size.  Where there are
 several, a task hashes a large block of texts and probes one round after the other, so that
 it holds only one in memory.
 
 Word-pair probabilities are smoothed towards the word's own frequency with several strengths,
 and a text's probability is the average over those strengths and the plain word
-frequencies.  The text so picks what suits it, and can't score much below word
+frequencies.  Counts of pairs are rounded down, and those of the word before up, so that the words that
+can follow one share a probability of 1 at most, but for false hits.  The text so picks what suits it, and can't score much below word
 frequencies alone.
 """
 
@@ -32,7 +33,8 @@ from cohortkit.llm.batches import SLICE_ROWS, source_columns, utf8
 from cohortkit.session import stored
 
 BASE = 1.5
-SEGMENTS = 256
+SEGMENT_BITS = 8                # 2**8 segments for a small corpus
+SEGMENT_TEXT = 4 << 20          # bytes of text for each segment of a large one
 PROBES = 4
 BITS_PER_ENTRY = 10
 ROUND_BYTES = 1 << 25           # segments broadcast and held together; at least one
@@ -74,8 +76,9 @@ def pair_keys(words: np.ndarray) -> np.ndarray:
     return _mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def segment(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(56)).astype(np.int64)
+def segment(keys: np.ndarray, bits: int = SEGMENT_BITS) -> np.ndarray:
+    """Which of ``2**bits`` segments holds each key."""
+    return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _places(keys: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
@@ -99,15 +102,20 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class LogFrequencyFilter:
     """Rounded counts of n-grams, by membership probes."""
 
-    def __init__(self, segments: dict[int, bytes]):
-        parts = [np.frombuffer(segments.get(i, b"\0"), np.uint8) for i in range(SEGMENTS)]
+    def __init__(self, segments: dict[int, bytes], bits: int = SEGMENT_BITS):
+        """``segments`` may be some of the ``2**bits`` segments, if only keys of these are asked for."""
+        self.bits, self.first = bits, min(segments, default=0)
+        parts = [np.frombuffer(segments.get(i, b"\0"), np.uint8) for i in range(self.first, max(segments, default=0) + 1)]
         self.size = np.array([8 * len(p) for p in parts], np.uint64)
         self.start = (np.cumsum(self.size) - self.size).astype(np.int64)
         self.data = np.concatenate(parts)
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         found, open_keys, level = np.zeros(len(keys)), np.arange(len(keys)), 0
-        key, part = keys, segment(keys)
+        place_of = segment(keys, self.bits) - self.first
+        # Segments at either end may be missing, as no n-gram fell there.
+        known = (place_of >= 0) & (place_of < len(self.size))
+        open_keys, key, part = open_keys[known], keys[known], place_of[known]
         start, size = self.start[part], self.size[part]
         while len(open_keys):
             level += 1
@@ -132,6 +140,14 @@ def rounds_of(sizes: dict[int, int]) -> list[tuple[int, int]]:
     return rounds
 
 
+def following(pair: np.ndarray, word: np.ndarray, before: np.ndarray, own: np.ndarray, strength: float) -> np.ndarray:
+    """Probability of a word after another: the pair's count smoothed towards the word's own frequency.
+
+    ``pair`` is rounded down; ``word`` and ``before``, the counts of both words, are rounded up or exact.  A
+    pair can't be more frequent than either."""
+    return (np.minimum(pair, np.minimum(word, before)) + strength * own) / (before + strength)
+
+
 def _opened(part: Broadcast) -> LogFrequencyFilter:
     """One of several rounds, read from the worker's disk and not kept by Spark.  With encrypted
     broadcasts there is no such file; Spark then holds all rounds."""
@@ -139,10 +155,11 @@ def _opened(part: Broadcast) -> LogFrequencyFilter:
     return part.load_from_path(path) if path else part.value
 
 
-def rounded_counts(rounds: list[tuple[int, int]], filters: list[Broadcast], keys: np.ndarray) -> np.ndarray:
+def rounded_counts(rounds: list[tuple[int, int]], filters: list[Broadcast], keys: np.ndarray,
+                   bits: int = SEGMENT_BITS) -> np.ndarray:
     if len(rounds) == 1:
         return filters[0].value.count(keys)
-    found, part = np.zeros(len(keys)), segment(keys).astype(np.uint8)
+    found, part = np.zeros(len(keys)), segment(keys, bits)
     order = np.argsort(part, kind="stable")
     part = part[order]
     for (first, last), held in zip(rounds, filters):
@@ -152,14 +169,14 @@ def rounded_counts(rounds: list[tuple[int, int]], filters: list[Broadcast], keys
     return found
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], bits: int = SEGMENT_BITS) -> Iterator[pa.RecordBatch]:
     """Counts of the words and pairs of a block of texts, packed by segment."""
     memo, held, size = WordHashes(), [], 0
 
     def packed() -> Iterator[pa.RecordBatch]:
         for pairs in (False, True):
             keys, counts = np.unique(np.concatenate([pair_keys(w) if pairs else w for w in held]), return_counts=True)
-            cuts = np.searchsorted(segment(keys), np.arange(SEGMENTS + 1)).tolist()
+            cuts = np.searchsorted(segment(keys, bits), np.arange((1 << bits) + 1)).tolist()
             spans = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield pa.RecordBatch.from_pydict({
                 "segment": pa.array([i for i, _, _ in spans], pa.int32()),
@@ -204,8 +221,10 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     Repeated rows and rows without an id are scored each for itself.  Without training
     texts every token counts as unknown.  Other columns are not read."""
     spark = docs.sparkSession
+    size = training.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    segment_bits = max(SEGMENT_BITS, (size // SEGMENT_TEXT).bit_length())
     counted = (source_columns(training, utf8(text_col).alias("text"))
-               .mapInArrow(_count, "segment int, pairs boolean, keys binary, counts binary"))
+               .mapInArrow(lambda batches: _count(batches, segment_bits), "segment int, pairs boolean, keys binary, counts binary"))
     model = stored(counted.groupBy("segment").applyInArrow(
         _merge, "segment int, bits binary, words array<long>, counts array<long>"), "ngram-counts")
     known = model.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(
@@ -222,7 +241,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     for first, last in rounds:
         bits = model.where(F.col("segment").between(first, last)).select("segment", "bits").toArrow()
         filters.append(spark.sparkContext.broadcast(
-            LogFrequencyFilter(dict(zip(bits["segment"].to_pylist(), bits["bits"].to_pylist())))))
+            LogFrequencyFilter(dict(zip(bits["segment"].to_pylist(), bits["bits"].to_pylist())), segment_bits)))
         del bits
     block_tokens = PROBE_TOKENS if len(rounds) > 1 else 0
     schema = StructType.fromDDL("doc_id long, n_tokens long, n_frequent long, base double, pairs double, "
@@ -252,15 +271,15 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
         per_doc = lambda values: np.bincount(doc, values, len(each))
         base = per_doc(np.where(rare, 0, np.log10((c + 0.5) / mass)))
         # Within the model, rare words have their rounded counts.
-        found = rounded_counts(rounds, filters, np.concatenate([flat[rare], *map(pair_keys, each)]))
+        found = rounded_counts(rounds, filters, np.concatenate([flat[rare], *map(pair_keys, each)]), segment_bits)
         n_rare = np.count_nonzero(rare)
         c[rare] = found[:n_rare]
         own = (c + 0.5) / mass
         first = np.concatenate(([True], doc[1:] != doc[:-1]))
         ends = word_counts[np.searchsorted(words, END)] if total else 0
-        before = np.where(first, ends, np.concatenate(([0], c[:-1])))
-        pair = np.minimum(found[n_rare:], before)
-        logs = np.array([per_doc(np.log10((pair + s * own) / (before + s))) for s in STRENGTHS])
+        above = np.where(rare, c * BASE, c)
+        before = np.where(first, ends, np.concatenate(([0], above[:-1])))
+        logs = np.array([per_doc(np.log10(following(found[n_rare:], above, before, own, s))) for s in STRENGTHS])
         top = logs.max(axis=0)
         mixed = top + np.log10((10 ** (logs - top)).mean(axis=0))
         left = [np.unique(part, return_counts=True) for part in

@@ -31,6 +31,21 @@ def test_false_hits_stay_rare_in_large_segments():
     assert (held.count(keys[600_000:]) > 0).mean() < 0.03
 
 
+@pytest.mark.parametrize("times", [1, 2, 4, 7, 40])
+def test_words_after_a_rare_word_share_one_probability(times):
+    """The rare word comes before ``times`` different words, each of which occurs three times in all."""
+    rng = np.random.default_rng(times)
+    keys = rng.integers(0, 2**64, 2 * times + 1, np.uint64)
+    pairs, words, rare = keys[:times], keys[times:-1], keys[-1:]
+    counts = np.concatenate([np.ones(times), np.full(times, 3), [times]])
+    part = segment(keys, 3)
+    held = LogFrequencyFilter({int(i): build_segment(keys[part == i], counts[part == i]).tobytes() for i in np.unique(part)}, 3)
+    own = held.count(words) / (4 * times)
+    total = [bloom_lm.following(held.count(pairs), bloom_lm.BASE * held.count(words), bloom_lm.BASE * held.count(rare), own, s).sum()
+             for s in bloom_lm.STRENGTHS]
+    assert 0.3 < min(total) and max(total) <= 1
+
+
 def test_scores_are_the_same_in_any_number_of_rounds(spark, monkeypatch):
     df = spark.createDataFrame([(i, f"w{i % 7} w{i % 5} common w{i}") for i in range(300)], "doc_id long, text string")
     monkeypatch.setattr(bloom_lm, "FREQUENT_WORDS", 3)
@@ -41,6 +56,16 @@ def test_scores_are_the_same_in_any_number_of_rounds(spark, monkeypatch):
     assert [tuple(r) for r in sorted(score(df, df.where("doc_id < 200")).collect())] == [pytest.approx(tuple(r)) for r in once]
 
 
+def test_large_corpora_have_more_segments(spark, monkeypatch):
+    df = spark.createDataFrame([(i, f"w{i % 7} w{i % 5} common w{i}") for i in range(300)], "doc_id long, text string")
+    monkeypatch.setattr(bloom_lm, "FREQUENT_WORDS", 3)
+    few = sorted(map(tuple, score(df, df.where("doc_id < 200")).collect()))
+    monkeypatch.setattr(bloom_lm, "SEGMENT_TEXT", 5)
+    many = sorted(map(tuple, score(df, df.where("doc_id < 200")).collect()))
+    # Other segments have other false hits.
+    assert [r[:-1] for r in many] == [pytest.approx(r[:-1]) for r in few] and np.mean([a == pytest.approx(b) for a, b in zip(few, many)]) > 0.9
+
+
 def test_scores_equal_plain_counts(spark, monkeypatch):
     texts = ["The cat sat", "the CAT ran\tfar", None, "", "a b É é", "the the the", "new words only", "the cat sat"] + ["filler text"] * 20
     rows = [(i, t, 1.0) for i, t in enumerate(texts)] + [(None, "the cat", 0.0)]
