@@ -1,7 +1,7 @@
 """Document quality by co-training two views.
 
-One logistic classifier sees only what a text is made of (byte frequencies, word variety),
-the other only what is known about the page (language, source, length, line layout).  Both
+One logistic classifier sees only the text (byte frequencies, word variety, length, lines), the other only
+what is known about the page (language and source).  Both
 learn from the labelled documents.  Over a few rounds each then labels the unlabelled
 documents it is most sure of, and the other learns from those as well.  A held-out part of the
 labels calibrates both views and weighs them against each other.
@@ -34,15 +34,14 @@ def content_view(text: str) -> np.ndarray:
     shares = np.sqrt(np.bincount(np.frombuffer(data, np.uint8), minlength=256) / max(1, len(data)))
     words = data.split()
     variety = len(set(words)) / max(1, len(words)) ** 0.9
-    return np.append(shares, [variety, len(data) / (1 + len(words)) / 10])
+    lines = text.count("\n") + 1
+    return np.append(shares, [variety, len(data) / (1 + len(words)) / 10, *np.log1p([len(text), lines, len(text) / lines])])
 
 
-def metadata_view(text: str, lang: str | None, source: str | None) -> np.ndarray:
-    lines = text.count("\n") + 1
-    out = np.zeros(2 * HASHED + 3)
+def metadata_view(lang: str | None, source: str | None) -> np.ndarray:
+    out = np.zeros(2 * HASHED)
     out[zlib.crc32(str(lang).encode()) % HASHED] = 1
     out[HASHED + zlib.crc32(str(source).encode()) % HASHED] = 1
-    out[-3:] = np.log1p([len(text), lines, len(text) / lines])
     return out
 
 
@@ -114,10 +113,12 @@ def co_train(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> Q
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> QualityModel | None:
     """Fit on at most ``SAMPLE_LABELLED`` labelled documents and about ``SAMPLE_UNLABELLED`` others,
-    both chosen by a hash of ``doc_id``.  None if the labels don't hold both classes."""
+    both chosen by a hash of ``doc_id``.  None if the labels don't hold both classes.  Rows without an
+    id are not learned from; where a label repeats, any one counts; repeated rows are learned from each."""
     chosen = (labels.select(F.col("doc_id").alias("id"), F.col(label_col).cast("double").alias("label"))
               .where("id is not null and label in (0, 1)").dropDuplicates(["id"])
               .orderBy(F.xxhash64("id")).limit(SAMPLE_LABELLED))
+    docs = docs.where("doc_id is not null")
     share = max(1, docs.select("doc_id").count() // SAMPLE_UNLABELLED)
     sample = (docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"), "left")
               .where((F.col("label").isNotNull()) | (F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)))
@@ -125,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> Qua
     def views(ids: list, texts: list, langs: list, sources: list, label: list) -> dict:
         return {"id": ids, "label": label,
                 "content": [content_view(t or "").astype(np.float32).tobytes() for t in texts],
-                "metadata": [metadata_view(t or "", g, s).astype(np.float32).tobytes() for t, g, s in zip(texts, langs, sources)]}
+                "metadata": [metadata_view(g, s).astype(np.float32).tobytes() for g, s in zip(langs, sources)]}
 
     rows = sorted(map_columns(sample.select("doc_id", "text", "lang", "source", "label"), views,
                               "id long, label double, content binary, metadata binary").collect(),
@@ -150,7 +151,7 @@ def quality(model: QualityModel | None) -> Column:
         for at in range(0, len(texts), 256):
             part = [(t or "", g, s) for t, g, s in zip(texts[at:at + 256], langs[at:at + 256], sources[at:at + 256])]
             made.append(model.score(np.array([content_view(t) for t, _, _ in part]),
-                                    np.array([metadata_view(*p) for p in part])))
+                                    np.array([metadata_view(g, s) for _, g, s in part])))
         return pd.DataFrame(np.concatenate(made) if made else np.zeros((0, 3)), columns=["content", "metadata", "both"])
 
     return run("text", "lang", "source")
