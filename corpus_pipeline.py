@@ -16,7 +16,8 @@ from cohortkit.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the co-trained quality classifier rejects."""
+    """Drop documents that the co-trained quality classifier rejects.  A missing text counts as empty, and a
+    missing language or source as one of its own; without labels of both kinds all documents stay."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
     return docs.withColumn("_score", quality.quality(model)).where(quality.is_good(F.col("_score"))).drop("_score")
 
