@@ -6,6 +6,8 @@ Each takes the session and the folder with the source tables, like the jobs in
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from cohortkit.llm.packing import pack
 from cohortkit.llm.simhash_dedup import near_duplicate_classes
 from cohortkit.sources.tables import read_table
 
+# What exact_duplicates returns, in DuckDB's SQL.
+EXACT_DUPLICATES_SQL = (files("cohortkit.llm") / "exact_duplicates.sql").read_text(encoding="utf-8")
+
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document with the multilingual byte-level BPE and decode it again:

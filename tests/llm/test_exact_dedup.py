@@ -2,13 +2,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import cohortkit.llm
 from cohortkit.llm import jobs
 from cohortkit.llm.exact_dedup import deduplicate, sha256
 
@@ -48,8 +46,7 @@ def test_hot_text_is_merged_before_it_is_shuffled(spark):
 
 
 def test_job_equals_reference_sql(spark, data_dir):
-    sql = (Path(cohortkit.llm.__file__).parent / "exact_duplicates.sql").read_text()
     with duckdb.connect() as tables:
         tables.execute(f"create view documents as from '{data_dir}/sf0.001/documents.parquet'")
-        wanted = tables.sql(sql).fetchall()
+        wanted = tables.sql(jobs.EXACT_DUPLICATES_SQL).fetchall()
     assert sorted(map(tuple, jobs.exact_duplicates(spark, f"{data_dir}/sf0.001").collect())) == sorted(wanted)
