@@ -105,3 +105,27 @@ def readmissions(stays: DataFrame, key: str, id_col: str, start: str, stop: str,
             .select(F.col(key).alias("patient_id"), F.col(id_col).alias("encounter_id"),
                     F.col("prev_id").alias("previous_encounter_id"),
                     (gap / float(MICROS_PER_DAY)).alias("days_between")))
+
+
+def next_start(stays: DataFrame, key: str, start: str, stop: str, ended: Column, keep: list[str]) -> DataFrame:
+    """For each stay that has ``ended``, the first start of another stay of the same ``key`` at or
+    after its stop: ``stop``, ``keep`` and ``next_start`` (NULL if there is none).
+
+    Starts and stops are put in order per key and month.  Where a month holds no later start,
+    the key's next one comes from a table with one row per key and month, so no task holds
+    all stays of a hot key."""
+    begins = stays.groupBy(key, F.col(start).alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    ends = stays.where(ended).select(key, F.col(stop).alias("at"), (F.col(start) == F.col(stop)).alias("empty"), *keep)
+    events = (begins.withColumn("begins", F.col("at")).unionByName(ends, allowMissingColumns=True)
+              .withColumn("month", F.date_trunc("month", "at")).withColumn("back", -F.unix_micros("at")))
+    later = Window.partitionBy(key).orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    months = (events.groupBy(key, "month").agg(F.min("begins").alias("first"))
+              .select(key, "month", F.min("first").over(later).alias("beyond")))
+    backwards = Window.partitionBy(key, "month").orderBy("back")
+    here = F.min("begins").over(backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.min("begins").over(backwards.rangeBetween(Window.unboundedPreceding, -1))
+    together = F.sum("n").over(backwards.rangeBetween(Window.currentRow, Window.currentRow))
+    # A stay that stops as it starts must not follow itself.
+    found = events.withColumn("found", F.when(F.col("empty") & (together == 1), after).otherwise(here))
+    return (found.where("empty is not null").join(months, [key, "month"])
+            .select(F.col("at").alias(stop), *keep, F.coalesce("found", "beyond").alias("next_start")))

@@ -62,6 +62,20 @@ def latest_encounters(encounters: DataFrame, count_as: str | None = None,
     return pick_per_key(df, ["Id"], ENCOUNTER_VERSION_ORDER, greatest=True, count_as=count_as)
 
 
+def encounter_versions(encounters: DataFrame, *order: str) -> DataFrame:
+    """Current version of each encounter with the columns ``order``: the newest load, ties by
+    the greatest ``order``.  Every returned column takes part in the choice, so it is never arbitrary."""
+    rows = encounters.where(F.col("Id").isNotNull()).select("Id", "ingested_at", *order)
+    return pick_per_key(rows, ["Id"], ["ingested_at", *order])
+
+
+def reading_versions(messages: DataFrame, *order: str) -> DataFrame:
+    """One row per message_id with VALUE and the columns ``order``: the copy that arrived first,
+    ties by the smallest VALUE, then ``order`` (NULL first)."""
+    rows = messages.select("message_id", "arrived_at", "VALUE", *order)
+    return pick_per_key(rows, ["message_id"], ["arrived_at", "VALUE", *order], greatest=False)
+
+
 def first_copies(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per message_id: the copy that arrived first, ties by the
     smallest VALUE with NULL first.  Redelivered and exact copies collapse.

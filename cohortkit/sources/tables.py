@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SOURCE_TABLES = ("patient_extract", "fhir_bundles", "encounter_extract",
-                 "observation_stream", "organizations")
+                 "observation_stream", "organizations", "payers")
 
 
 def table_path(root: str, name: str) -> str:

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 SOURCE_TABLES = ("patient_extract", "fhir_bundles", "encounter_extract",
-                 "observation_stream", "organizations")
+                 "observation_stream", "organizations", "payers")
 
 
 def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -11,7 +12,8 @@ import numpy as np
 import pytest
 
 from brute import entries, get, instant, resource_type, rows, strict_date, strip, text
-from cohortkit.plans import encounters, fhir, linkage
+from cohortkit.plans import encounters, fhir, linkage, vitals
+from cohortkit.sources.lake import table_scan
 from test_brute_force import same
 
 SCALES = ["sf0.001", "odd"]
@@ -173,3 +175,44 @@ def test_claim_cost_model_matches_numpy(spark, data_dir):
     assert set(got) == set(want)
     for term, value in want.items():
         assert math.isclose(got[term], value, rel_tol=1e-6, abs_tol=1e-6), term
+
+
+def _first_copies(folder):
+    best = {}
+    for r in rows(folder, "observation_stream"):
+        rank = (r["arrived_at"], r["VALUE"] is not None, r["VALUE"] or "", r["CODE"], r["DATE"], r["PATIENT"])
+        if r["message_id"] not in best or rank < best[r["message_id"]][0]:
+            best[r["message_id"]] = (rank, r)
+    return [r for _, r in best.values()]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hypertension_control(spark, data_dir, scratch, scale):
+    folder = f"{data_dir}/{scale}"
+    latest = {}
+    for r in _first_copies(folder):
+        if r["DATE"].year == 2024 and r["VALUE"] and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", r["VALUE"]):
+            key = r["PATIENT"], r["CODE"]
+            latest[key] = max(latest.get(key, ()), (r["DATE"], r["message_id"], float(r["VALUE"])))
+    expected = {}
+    for _, _, e in entries(folder):
+        resource = get(e, "resource")
+        patient = strip(text(get(resource, "subject", "reference")), "urn:uuid:", "Patient/")
+        if (resource_type(e), text(get(resource, "code", "coding", 0, "code")),
+                text(get(resource, "clinicalStatus", "coding", 0, "code"))) == ("Condition", "C0102", "active") and patient is not None:
+            high, low = (latest.get((patient, c), (None,))[-1] for c in ("VS-002", "VS-003"))
+            status = ("high" if (high or 0) >= 140 or (low or 0) >= 90 else
+                      "unknown" if high is None or low is None else "controlled")
+            expected[patient] = (patient, high, low, status)
+    got = vitals.hypertension_control(spark, folder, lake=scratch).collect()
+    same(got, expected.values())
+    share = table_scan(spark, f"{scratch}/hypertension_control_share").first()
+    assert (share.patients, share.controlled) == (len(got), sum(r.status == "controlled" for r in got))
+
+
+def test_encounter_repair_writes_every_reading(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    repaired = {r.message_id: r.encounter_id for r in vitals.observation_encounter_repair(spark, folder, lake=scratch).collect()}
+    written = {r.message_id: r.ENCOUNTER for r in table_scan(spark, f"{scratch}/observations_completed").collect()}
+    assert written == {r["message_id"]: r["ENCOUNTER"] or repaired[r["message_id"]] for r in _first_copies(folder)}
+    assert any(repaired.values())

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import blocks, encounters, fhir, history, linkage, observations, patients
+from cohortkit.plans import blocks, claims, encounters, fhir, history, hospital, linkage, observations, patients, vitals as vital_plans
 from cohortkit.plans.sql import reference_sql
 from cohortkit.streaming import bundles, encounters as encounter_stream, observations as obs_stream
 from cohortkit.streaming import vitals
 from compare import diff, duckdb_connection, duckdb_rows, spark_rows
 
-MODULES = (vitals, blocks, patients, encounters, fhir, history, linkage, observations, bundles,
+MODULES = (vitals, vital_plans, blocks, claims, hospital, patients, encounters, fhir, history, linkage, observations, bundles,
            encounter_stream, obs_stream)
 SQL = reference_sql()
 
