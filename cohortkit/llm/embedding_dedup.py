@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: every pair above a cosine threshold, by dual cover trees.
 
-Equal vectors are merged first.  The rest is dealt into cells around a few pivot
-vectors, and cells into blocks of bounded size.  Cell pairs whose covering radii keep
-them apart are skipped; for each remaining pair of blocks one task builds a cover tree
-per block and traverses both at once (see :mod:`cohortkit.llm.cover_tree`).
+Equal vectors are merged first.  The rest is dealt into cells around pivot vectors, the
+upper level of the tree, and cells into blocks of bounded size.  A vector also visits
+those other cells that neither their covering radius nor the plane between the pivots
+rules out.  For each pair of blocks that meet, one task builds a cover tree per block and
+traverses both at once (see :mod:`cohortkit.llm.cover_tree`).
 
 A task returns link counts and a few edges that keep its links connected, never the
 pairs themselves, so thousands of copies of one vector cost one row each.  Embeddings
@@ -24,7 +25,10 @@ from cohortkit.operators.graph import edge_components
 from cohortkit.session import stored
 
 BLOCK_ROWS = 2048
-MAX_PIVOTS = 256
+GUEST_ROWS = 4 * BLOCK_ROWS
+# 32 MB of vectors with 1024 numbers.
+MAX_PIVOTS = 4096
+SLACK = 1e-9
 
 
 def unit_vector(vector: list | None) -> bytes | None:
@@ -57,8 +61,28 @@ def _spanning(i: np.ndarray, j: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray
             return ids[moved], label[moved]
 
 
+def _placement(grid: np.ndarray, reach: float, width: int):
+    """Each vector's cell, that of the nearest pivot, and the later cells that may hold a vector within ``reach``.
+
+    A vector of another cell is nearer to that cell's pivot, so it lies beyond the plane halfway
+    between both pivots: if that plane is farther than ``reach``, the cell holds no link."""
+    between = np.sqrt(np.maximum(0, 2 - 2 * grid @ grid.T))
+
+    def place(first: list, copies: list, unit: list) -> dict:
+        cosine = _matrix(unit, width) @ grid.T
+        home, rows = cosine.argmax(axis=1), np.arange(len(cosine))
+        best = cosine[rows, home]
+        visits = (best[:, None] - cosine <= reach * between[home] + SLACK) & (np.arange(len(grid)) > home[:, None])
+        distance = np.sqrt(np.maximum(0, 2 - 2 * cosine))
+        return {"first": first, "copies": copies, "unit": unit, "cell": home.tolist(), "apart": distance[rows, home].tolist(),
+                "others": [np.flatnonzero(v).astype(np.int32) for v in visits],
+                "others_apart": [d[v] for d, v in zip(distance, visits)]}
+
+    return place
+
+
 def _compare(least: float, width: int):
-    """The work of one task: all rows of one block, or of a pair of blocks."""
+    """The work of one task: all rows of one block, or of a pair of blocks, the second a part at a time."""
 
     def run(table: pa.Table) -> pa.Table:
         side, ids, copies = (table[c].to_numpy() for c in ("side", "first", "copies"))
@@ -69,7 +93,12 @@ def _compare(least: float, width: int):
             i = j = np.zeros(0, np.int64)
         else:
             tree = cover_tree.build(units[a])
-            i, j = cover_tree.linked(units[a], tree, units[b], tree if side[0] == 2 else cover_tree.build(units[b]), least)
+            if side[0] == 2:
+                i, j = cover_tree.linked(units[a], tree, units[a], tree, least)
+            else:
+                parts = [(k, units[b[k:k + BLOCK_ROWS]]) for k in range(0, len(b), BLOCK_ROWS)]
+                pairs = [(k, cover_tree.linked(units[a], tree, part, cover_tree.build(part), least)) for k, part in parts]
+                i, j = np.concatenate([i for _, (i, _) in pairs]), np.concatenate([k + j for k, (_, j) in pairs])
             i, j = a[i], b[j]
             keep = (size[i] == size[j]) & (i != j)
             i, j = i[keep], j[keep]
@@ -108,41 +137,33 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_co
                             F.lit(True).alias("kept"))
     pivots = [r.unit for r in classes.orderBy(F.xxhash64("unit"), "first")
               .limit(min(MAX_PIVOTS, max(1, -(-n // BLOCK_ROWS)))).select("unit").collect()]
-    grid = _matrix(pivots, width)
-
-    def nearest(first: list, copies: list, unit: list) -> dict:
-        cosine = _matrix(unit, width) @ grid.T if unit else np.zeros((0, 1))
-        cell = cosine.argmax(axis=1)
-        apart = np.sqrt(np.maximum(0, 2 - 2 * cosine.max(axis=1)))
-        return {"first": first, "copies": copies, "unit": unit, "cell": cell.tolist(), "apart": apart.tolist()}
-
-    placed = stored(map_columns(classes.select("first", "copies", "unit"), nearest,
-                                "first long, copies long, unit binary, cell int, apart double"), "vector-cells")
-    cells = {r.cell: (-(-r.n // BLOCK_ROWS), r.radius) for r in
-             placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("radius")).collect()}
     reach = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
-    apart = np.sqrt(np.maximum(0, 2 - 2 * grid @ grid.T)) if cells else None
-    near = [(a, b, cells[a][0], cells[b][0]) for a in sorted(cells) for b in sorted(cells)
-            if a == b or a < b and apart[a, b] <= reach + cells[a][1] + cells[b][1] + 1e-9]
-
-    # One task per pair of blocks; side 2 marks a block compared with itself.
-    spark = vectors.sparkSession
-    tasks = (spark.createDataFrame(near, "a int, b int, blocks_a long, blocks_b long")
-             .withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks_a") - 1)))
-             .withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks_b") - 1)))
-             .where("a < b or i <= j").withColumn("same", F.expr("a = b and i = j"))
-             .withColumn("task", F.xxhash64("a", "b", "i", "j")))
-    sides = tasks.select("task", F.explode(F.when(F.col("same"), F.array(F.struct(
-        F.col("a").alias("cell"), F.col("i").alias("block"), F.lit(2).alias("side"))))
-        .otherwise(F.array(F.struct(F.col("a").alias("cell"), F.col("i").alias("block"), F.lit(0).alias("side")),
-                           F.struct(F.col("b").alias("cell"), F.col("j").alias("block"), F.lit(1).alias("side")))))
-        .alias("s")).select("task", "s.*")
-    blocks = spark.createDataFrame([(c, k) for c, (k, _) in cells.items()], "cell int, blocks long")
-    rows = (placed.join(F.broadcast(blocks), "cell")
-            .withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks"))))
-    found = stored(rows.join(sides, ["cell", "block"]).select("task", "side", "first", "copies", "unit")
-                   .groupBy("task").applyInArrow(_compare(least_cosine, width), "first long, links long, to long"),
-                   "vector-links")
+    placed = stored(map_columns(classes.select("first", "copies", "unit"), _placement(_matrix(pivots, width), reach, width),
+                                "first long, copies long, unit binary, cell int, apart double, others array<int>, "
+                                "others_apart array<double>"), "vector-cells")
+
+    # At most one row per pivot.
+    cells = F.broadcast(placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"),
+                                                   F.max("apart").alias("radius")))
+    vector = ["first", "copies", "unit"]
+    guests = (placed.select(*vector, F.explode(F.arrays_zip("others", "others_apart")).alias("o"))
+              .select(*vector, F.col("o.others").alias("cell"), F.col("o.others_apart").alias("apart"))
+              .join(cells, "cell").where(F.col("apart") <= F.col("radius") + reach + SLACK))
+    guest_blocks = F.broadcast(guests.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / GUEST_ROWS).alias("guest_blocks")))
+
+    # One task per pair of a cell's own blocks (side 2: a block with itself), and per pair of own and guest block.
+    own = (placed.join(cells, "cell").join(guest_blocks, "cell", "left")
+           .withColumn("b", F.pmod(F.xxhash64("first"), "blocks"))
+           .select(*vector, "cell", F.explode(F.expr("""concat(
+               transform(sequence(0, blocks - 1), x -> struct(
+                   false as guests, least(b, x) as i, greatest(b, x) as j, if(b = x, 2, if(b < x, 0, 1)) as side)),
+               if(guest_blocks > 0, transform(sequence(0, guest_blocks - 1), x -> struct(
+                   true as guests, b as i, x as j, 0 as side)), array()))""")).alias("t")))
+    visits = (guests.join(guest_blocks, "cell").withColumn("b", F.pmod(F.xxhash64("first"), "guest_blocks"))
+              .select(*vector, "cell", F.explode(F.expr("""transform(sequence(0, blocks - 1), x -> struct(
+                  true as guests, x as i, b as j, 1 as side))""")).alias("t")))
+    found = stored(own.unionByName(visits).select("cell", "t.*", *vector).groupBy("cell", "guests", "i", "j")
+                   .applyInArrow(_compare(least_cosine, width), "first long, links long, to long"), "vector-links")
 
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
     components = edge_components(found.where("to is not null").select(F.col("first").alias("a"), F.col("to").alias("b")))

@@ -50,3 +50,13 @@ def test_equals_brute_force(spark, monkeypatch, block):
 def test_no_usable_vector(spark, vectors):
     got = near_duplicate_vectors(spark.createDataFrame([(i, v, "x") for i, v in enumerate(vectors)], SCHEMA)).collect()
     assert sorted(map(tuple, got)) == [(i, 0, i, True) for i in range(len(vectors))]
+
+
+def test_clustered_vectors_visit_few_cells():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(200, 64))
+    vectors = np.repeat(centres, 5, axis=0) + rng.normal(scale=0.3, size=(1000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    place = embedding_dedup._placement(vectors[::5], math.sqrt(0.1), 64 * 8)
+    visits = place([0] * 1000, [1] * 1000, [v.tobytes() for v in vectors])["others"]
+    assert sum(map(len, visits)) < 100
