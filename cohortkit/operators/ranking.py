@@ -30,3 +30,17 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
               .where(F.col("_r") <= k).drop("_r", "_salt"))
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def position_per_key(df: DataFrame, key: str, order: Sequence[str], chunk_ts: str, out: str = "position") -> DataFrame:
+    """Add ``out``: the position, from 1, of each row of its ``key`` in ``order``, which starts with
+    the timestamp ``chunk_ts``.
+
+    Rows are numbered per key and month; the rows of earlier months come from a table with one
+    row per key and month, so no task holds all rows of a hot key."""
+    rows = df.withColumn("_month", F.date_trunc("month", chunk_ts))
+    earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(key, "_month").agg(F.count(F.lit(1)).alias("_n"))
+              .select(key, "_month", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    here = F.row_number().over(Window.partitionBy(key, "_month").orderBy(*order))
+    return (rows.join(before, [key, "_month"]).withColumn(out, F.col("_before") + here).drop("_month", "_before"))

@@ -1,0 +1,38 @@
+"""The patient timeline against a plain-Python version."""
+
+from __future__ import annotations
+
+from itertools import groupby
+
+import pytest
+
+from brute import entries, get, instant, resource_type, rows, strip, text
+from cohortkit.plans import timeline
+from test_brute_force_reports import _first_copies, _latest_encounters
+
+
+def _naive(t):
+    return t.replace(tzinfo=None) if t is not None else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_timeline(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    events = [(r["PATIENT"], _naive(r["START"]), "encounter", r["Id"], r["CODE"], None)
+              for r in _latest_encounters(folder).values()]
+    events += [(r["PATIENT"], _naive(r["DATE"]), "observation", str(r["message_id"]), r["CODE"], r["VALUE"])
+               for r in _first_copies(folder)]
+    conditions = {}
+    for b, i, e in entries(folder):
+        resource = get(e, "resource")
+        rank = b["received_at"], b["bundle_id"], -i
+        key = text(get(resource, "id"))
+        if resource_type(e) == "Condition" and key is not None and (key not in conditions or rank > conditions[key][0]):
+            conditions[key] = rank, (strip(text(get(resource, "subject", "reference")), "urn:uuid:", "Patient/"),
+                                     instant(text(get(resource, "onsetDateTime"))), "condition", key,
+                                     text(get(resource, "code", "coding", 0, "code")), None)
+    events += [c for _, c in conditions.values()]
+    events = sorted((e for e in events if e[0] is not None and e[1] is not None), key=lambda e: e[:4])
+    expected = {(p, n, *e[1:]) for p, own in groupby(events, key=lambda e: e[0]) for n, e in enumerate(own, 1)}
+    got = [tuple(r) for r in timeline.patient_timeline(spark, folder).collect()]
+    assert set(got) == expected and len(got) == len(expected)
