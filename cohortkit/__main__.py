@@ -17,7 +17,8 @@ from cohortkit.session import build_session
 
 JOB_MODULES = ("cohortkit.plans.patients", "cohortkit.plans.history", "cohortkit.plans.linkage",
                "cohortkit.plans.encounters", "cohortkit.plans.fhir", "cohortkit.plans.observations",
-               "cohortkit.plans.blocks", "cohortkit.streaming.observations",
+               "cohortkit.plans.blocks", "cohortkit.plans.claims", "cohortkit.plans.hospital",
+               "cohortkit.plans.vitals", "cohortkit.plans.timeline", "cohortkit.streaming.observations",
                "cohortkit.streaming.encounters", "cohortkit.streaming.bundles",
                "cohortkit.streaming.vitals")
 

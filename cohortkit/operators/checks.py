@@ -42,14 +42,13 @@ def check_column_type(df: DataFrame, col: str, expected: str) -> DataFrame:
 def check_summary(df: DataFrame, col: str, type_col: str, expected_type: str) -> DataFrame:
     """The staging model's three declared tests in one pass over the rows:
     unique and not-null on ``col``, declared type of ``type_col``."""
-    spark: SparkSession = df.sparkSession
-    repeated = check_unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
-    nulls = df.agg(F.count(F.when(F.col(col).isNull(), 1)).alias("failures"))
     type_failures = 0 if declared_type(df, type_col) == expected_type else 1
-    typed = spark.range(1).select(F.lit(type_failures).cast("long").alias("failures"))
-    parts = [repeated.select(F.lit("unique").alias("test_name"), F.lit(col).alias("column_name"), "failures"),
-             nulls.select(F.lit("not_null").alias("test_name"), F.lit(col).alias("column_name"), "failures"),
-             typed.select(F.lit("column_type").alias("test_name"), F.lit(type_col).alias("column_name"),
-                          "failures")]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    ids = df.groupBy(F.col(col).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    failures = ids.agg(F.count_if(F.col("id").isNotNull() & (F.col("n") > 1)).alias("unique"),
+                       F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).alias("not_null"))
+    tests = [("unique", col, F.col("unique")), ("not_null", col, F.col("not_null")),
+             ("column_type", type_col, F.lit(type_failures).cast("long"))]
+    out = failures.select(F.inline(F.array(*[
+        F.struct(F.lit(test).alias("test_name"), F.lit(column).alias("column_name"), n.alias("failures"))
+        for test, column, n in tests])))
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -45,16 +45,11 @@ def fhir_patient_staging(spark: SparkSession, root: str) -> DataFrame:
     return model_view(staging, "stg_fhir_patients")
 
 
-def fhir_patient_staging_typed(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Typed patient staging (birth dates as DATE) with unparsable bundles
-    quarantined to a side table; registered as ``stg_fhir_patients_typed``.
+def _patients_and_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Patient entries, and one row with a ``reason`` for every bundle that can't be flattened.
 
-    Each bundle is parsed once: an outer explode keeps one row for every
-    bundle that cannot be flattened next to the Patient entries of the rest,
-    those compact rows are checkpointed, and the quarantine and the staging
-    rows are both read from them.
-    """
-    lake = lake or fresh_lake(spark)
+    Each bundle is parsed once: an outer explode keeps a row for those without entries, and
+    the compact rows are checkpointed for the jobs that read both kinds."""
     workspace(spark)
     bundles = spread_for_cpu(_bundles(spark, root))
     parsed = bundles.select("bundle_id", "source_file", "received_at",
@@ -65,17 +60,28 @@ def fhir_patient_staging_typed(spark: SparkSession, root: str, lake: str | None
         F.posexplode_outer(F.try_variant_get("doc", "$.entry", "array<variant>"))
         .alias("entry_index", "entry"))
     rows = rows.withColumn("resource", F.try_variant_get("entry", "$.resource", "variant"))
-    compact = (rows.where(F.col("reason").isNotNull()
-                          | (json_text("entry", "$.resource.resourceType") == "Patient"))
-               .select("bundle_id", "source_file", "received_at", "reason",
-                       json_text("entry", "$.resource.id").alias("patient_id"),
-                       *fhir.patient_fields("resource"))
-               .checkpoint())
-    table_write(compact.where(F.col("reason").isNotNull())
-                .select("bundle_id", "source_file", "received_at", "reason"), f"{lake}/fhir_quarantine")
-    staging = (compact.where(F.col("reason").isNull())
-               .select("bundle_id", "patient_id", strict_date("birth_date").alias("birth_date"),
-                       "last_name", "first_name", "gender"))
+    return (rows.where(F.col("reason").isNotNull()
+                       | (json_text("entry", "$.resource.resourceType") == "Patient"))
+            .select("bundle_id", "source_file", "received_at", "reason", "entry_index",
+                    json_text("entry", "$.resource.id").alias("patient_id"),
+                    *fhir.patient_fields("resource"))
+            .checkpoint())
+
+
+def _write_failures(rows: DataFrame, location: str) -> DataFrame:
+    """Write the bundles that can't be flattened to a table; returns the Patient entries."""
+    table_write(rows.where(F.col("reason").isNotNull())
+                .select("bundle_id", "source_file", "received_at", "reason"), location)
+    return rows.where(F.col("reason").isNull())
+
+
+def fhir_patient_staging_typed(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Typed patient staging (birth dates as DATE) with unparsable bundles
+    quarantined to a side table; registered as ``stg_fhir_patients_typed``."""
+    lake = lake or fresh_lake(spark)
+    patients = _write_failures(_patients_and_failures(spark, root), f"{lake}/fhir_quarantine")
+    staging = patients.select("bundle_id", "patient_id", strict_date("birth_date").alias("birth_date"),
+                              "last_name", "first_name", "gender")
     return model_view(staging, "stg_fhir_patients_typed")
 
 
@@ -129,13 +135,10 @@ def fhir_patient_latest_version(spark: SparkSession, root: str, lake: str | None
     """
     lake = lake or fresh_lake(spark)
     location = f"{lake}/fhir_patients_current"
-    bundles = _bundles(spark, root)
-    table_write(fhir.bundle_parse_failures(bundles), f"{lake}/fhir_patients_quarantine")
-    rows = (fhir.filter_resource_type(fhir.bundle_entries(bundles, keep=("bundle_id", "received_at")),
-                                      "Patient")
-            .where(F.col("resource_id").isNotNull())
-            .select(F.col("resource_id").alias("patient_id"), "bundle_id", "received_at",
-                    (-F.col("entry_index")).alias("neg_index"), *fhir.patient_fields("resource")))
+    patients = _write_failures(_patients_and_failures(spark, root), f"{lake}/fhir_patients_quarantine")
+    rows = (patients.where(F.col("patient_id").isNotNull())
+            .select("patient_id", "bundle_id", "received_at", (-F.col("entry_index")).alias("neg_index"),
+                    "birth_date", "last_name", "first_name", "gender"))
     merged = merge_versions(None, rows, ["patient_id"], ["received_at", "bundle_id", "neg_index"])
     table_write(merged.select("patient_id", "bundle_id", "received_at", "versions", "birth_date",
                               "last_name", "first_name", "gender", "neg_index"), location)

@@ -16,20 +16,21 @@ from cohortkit.operators import fhir
 from cohortkit.operators.graph import connected_components
 from cohortkit.operators.patients import latest_delivery, loaded_patients
 from cohortkit.operators.versions import pick_per_key
+from cohortkit.session import fresh_lake
+from cohortkit.sources.lake import table_scan, table_write
 from cohortkit.sources.tables import read_table
 
 
+# Fields of a person's master record and the columns that they come from.
+GOLDEN_FIELDS = {"BIRTHDATE": "birth_date", "DEATHDATE": "death_date", "FIRST": "first_name", "LAST": "last_name",
+                 "GENDER": "gender", "RACE": "race", "ETHNICITY": "ethnicity", "ZIP": "zip"}
+
+
 def _keyed(df: DataFrame) -> DataFrame:
-    """Rows ``id, first, last, birth`` with all parts present, names
-    normalised.  Normalisation runs once per distinct name, not per row."""
-    parts = df.where(F.col("id").isNotNull() & F.col("first").isNotNull()
-                     & F.col("last").isNotNull() & F.col("birth").isNotNull())
-    names = (parts.select(F.col("first").alias("name")).union(parts.select(F.col("last").alias("name")))
-             .distinct().withColumn("norm", normalize_name("name")))
-    first = names.select(F.col("name").alias("first"), F.col("norm").alias("first_norm"))
-    last = names.select(F.col("name").alias("last"), F.col("norm").alias("last_norm"))
-    return (parts.join(first, "first").join(last, "last")
-            .select("id", F.col("first_norm").alias("first"), F.col("last_norm").alias("last"), "birth"))
+    """Distinct rows ``id, first, last, birth`` with all parts present, names
+    normalised.  Repeats, as in each delivery, are dropped before that."""
+    parts = df.select("id", "first", "last", "birth").dropna().distinct()
+    return parts.select("id", normalize_name("first").alias("first"), normalize_name("last").alias("last"), "birth")
 
 
 def patient_candidate_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -80,6 +81,33 @@ def patient_record_linkage(spark: SparkSession, root: str) -> DataFrame:
                     "cluster_size"))
 
 
+def patient_golden_record(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """One master record per person over all deliveries.
+
+    Ids that share normalised names and birth date are one person, also through other ids.  Each
+    field is the value of the newest delivery that has one (the smallest, if it has several).
+    Writes which person each patient id belongs to to the lake table ``patient_persons``."""
+    lake = lake or fresh_lake(spark)
+    rows = (read_table(spark, root, "patient_extract").where(F.col("Id").isNotNull())
+            .withColumn("BIRTHDATE", strict_date("BIRTHDATE")))
+    keys = _keyed(rows.select(F.col("Id").alias("id"), F.col("FIRST").alias("first"), F.col("LAST").alias("last"),
+                              F.col("BIRTHDATE").alias("birth")))
+    persons = connected_components(rows.select(F.col("Id").alias("id")),
+                                   keys.select("id", F.struct("first", "last", "birth").alias("key")))
+    table_write(persons.select(F.col("id").alias("patient_id"), F.col("component").alias("person_id")),
+                f"{lake}/patient_persons")
+    persons = table_scan(spark, f"{lake}/patient_persons")
+
+    # Smallest value per delivery first, then the newest delivery that has one.
+    smallest = (rows.join(persons, rows["Id"] == persons["patient_id"]).groupBy("person_id", "delivery")
+                .agg(*[F.min(c).alias(c) for c in GOLDEN_FIELDS]))
+    newest = smallest.groupBy("person_id").agg(*[
+        F.max(F.when(F.col(c).isNotNull(), F.struct("delivery", F.col(c).alias("value")))).alias(c) for c in GOLDEN_FIELDS])
+    ids = persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("ids"))
+    return newest.join(ids, "person_id").select(
+        "person_id", "ids", *[F.col(f"{c}.value").alias(name) for c, name in GOLDEN_FIELDS.items()])
+
+
 def patient_source_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Presence and field agreement per patient id between the latest CSV
     delivery and the latest FHIR Patient versions."""
