@@ -17,8 +17,9 @@ SQL = reference_sql()
 
 def job(name: str):
     for module in MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+        found = getattr(module, name, None)
+        if found and found.__module__ == module.__name__:
+            return found
     raise KeyError(name)
 
 
