@@ -6,7 +6,8 @@ missing gives the rounded count back.  The filter is built in segments by Spark,
 larger corpus, each from the exact counts of its share of all n-grams, with the same bits an entry
 for any corpus: false hits don't grow with it.  Segments are broadcast in rounds of bounded size.  Where there are
 several, a task hashes a large block of texts and probes one round after the other, so that
-it holds only one in memory.
+it holds only one in memory.  Of the block it keeps little more than a key for each n-gram: it probes
+and scores them a few at a time.
 
 Word-pair probabilities are smoothed towards the word's own frequency with several strengths,
 and a text's probability is the average over those strengths and the plain word
@@ -39,6 +40,7 @@ PROBES = 4
 BITS_PER_ENTRY = 10
 ROUND_BYTES = 1 << 25           # segments broadcast and held together; at least one
 PROBE_TOKENS = 2_000_000        # probed together where there are several rounds
+PROBE_KEYS = 1 << 16            # whose places in the filter are held at once
 FREQUENT_WORDS = 200_000        # looked up in the tasks; the rest is joined
 STRENGTHS = (2.0, 20.0, 200.0, 2000.0)
 # Tokens counted together before their counts are passed on.
@@ -157,15 +159,20 @@ def _opened(part: Broadcast) -> LogFrequencyFilter:
 
 def rounded_counts(rounds: list[tuple[int, int]], filters: list[Broadcast], keys: np.ndarray,
                    bits: int = SEGMENT_BITS) -> np.ndarray:
-    if len(rounds) == 1:
-        return filters[0].value.count(keys)
-    found, part = np.zeros(len(keys)), segment(keys, bits)
-    order = np.argsort(part, kind="stable")
-    part = part[order]
-    for (first, last), held in zip(rounds, filters):
-        at = order[np.searchsorted(part, first):np.searchsorted(part, last, "right")]
-        if len(at):
-            found[at] = _opened(held).count(keys[at])
+    """Count of each key.  Equal keys are probed once, and neighbours lie in the same segment."""
+    found, order = np.zeros(len(keys)), np.argsort(keys)
+    starts = np.array([first << (64 - bits) for first, _ in rounds], np.uint64)
+    cuts = [*np.searchsorted(keys, starts, sorter=order).tolist(), len(keys)]
+
+    def probe(ngrams: LogFrequencyFilter, order: np.ndarray) -> None:
+        for i in range(0, len(order), PROBE_KEYS):
+            at = order[i:i + PROBE_KEYS]
+            different, which = np.unique(keys[at], return_inverse=True)
+            found[at] = ngrams.count(different)[which]
+
+    for start, stop, held in zip(cuts, cuts[1:], filters):
+        if start < stop:
+            probe(held.value if len(rounds) == 1 else _opened(held), order[start:stop])
     return found
 
 
@@ -248,30 +255,48 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
                                 "rare array<long>, times array<long>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, arrow, ids, each, size = WordHashes(), to_arrow_schema(schema), [], [], 0
+        memo, arrow, held, parts, size = WordHashes(), to_arrow_schema(schema), [], [], 0
+
+        def scored() -> Iterator[pa.RecordBatch]:
+            cuts = np.cumsum([len(part) for part in parts])[:-1]
+            keys = np.concatenate(parts)
+            parts.clear()
+            found = rounded_counts(rounds, filters, keys, segment_bits)
+            for texts, *ngrams in zip(held, np.split(keys, cuts), np.split(found, cuts)):
+                yield pa.RecordBatch.from_pydict(scores(*texts, *ngrams), schema=arrow)
+            held.clear()
+
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
-                keys, texts = (c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns)
-                ids += keys
-                for text in texts:
-                    each.append(tokens(memo, text))
-                    size += len(each[-1])
+                ids, texts = (c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns)
+                lengths, places, keys = looked_up([tokens(memo, text) for text in texts])
+                held.append((ids, lengths, places))
+                parts.append(keys)
+                size += len(places)
                 if size >= block_tokens:
-                    yield pa.RecordBatch.from_pydict(scores(ids, each), schema=arrow)
-                    ids, each, size = [], [], 0
-        if ids:
-            yield pa.RecordBatch.from_pydict(scores(ids, each), schema=arrow)
-
-    def scores(ids: list, each: list[np.ndarray]) -> dict:
+                    yield from scored()
+                    size = 0
+        if held:
+            yield from scored()
+
+    def looked_up(each: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Length of each text, place of each token among the frequent words (the last: none of them),
+        and the keys to probe: those of all other words, then of all pairs."""
+        words, _ = frequent_words.value
+        flat = np.concatenate(each)
+        places = np.searchsorted(words, flat)
+        rare = words[places] != flat
+        places[rare] = len(words) - 1
+        return (np.array([len(e) for e in each]), places.astype(np.int32),
+                np.concatenate([flat[rare], *map(pair_keys, each)]))
+
+    def scores(ids: list, lengths: np.ndarray, places: np.ndarray, keys: np.ndarray, found: np.ndarray) -> dict:
         words, word_counts = frequent_words.value
-        flat, doc = np.concatenate(each), np.repeat(np.arange(len(each)), [len(e) for e in each])
-        at = np.searchsorted(words, flat)
-        c = np.where(words[at] == flat, word_counts[at], 0)
+        doc, c = np.repeat(np.arange(len(ids)), lengths), word_counts[places]
         rare = c == 0
-        per_doc = lambda values: np.bincount(doc, values, len(each))
+        per_doc = lambda values: np.bincount(doc, values, len(ids))
         base = per_doc(np.where(rare, 0, np.log10((c + 0.5) / mass)))
         # Within the model, rare words have their rounded counts.
-        found = rounded_counts(rounds, filters, np.concatenate([flat[rare], *map(pair_keys, each)]), segment_bits)
         n_rare = np.count_nonzero(rare)
         c[rare] = found[:n_rare]
         own = (c + 0.5) / mass
@@ -283,8 +308,8 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
         top = logs.max(axis=0)
         mixed = top + np.log10((10 ** (logs - top)).mean(axis=0))
         left = [np.unique(part, return_counts=True) for part in
-                np.split(flat[rare], np.searchsorted(doc[rare], np.arange(1, len(each))))]
-        return {"doc_id": ids, "n_tokens": [len(e) for e in each], "n_frequent": per_doc(~rare).astype(int).tolist(),
+                np.split(keys[:n_rare], np.searchsorted(doc[rare], np.arange(1, len(ids))))]
+        return {"doc_id": ids, "n_tokens": lengths.tolist(), "n_frequent": per_doc(~rare).astype(int).tolist(),
                 "base": base.tolist(), "pairs": mixed.tolist(), "rare": [w.view(np.int64).tolist() for w, _ in left],
                 "times": [n.tolist() for _, n in left]}
 

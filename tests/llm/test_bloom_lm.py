@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -56,6 +57,22 @@ def test_scores_are_the_same_in_any_number_of_rounds(spark, monkeypatch):
     assert [tuple(r) for r in sorted(score(df, df.where("doc_id < 200")).collect())] == [pytest.approx(tuple(r)) for r in once]
 
 
+def test_probing_several_rounds_holds_few_bytes_a_key(spark):
+    keys = np.random.default_rng(3).integers(0, 2**64, 50_000, np.uint64)
+    part, rounds = segment(keys), [(0, 127), (128, 255)]
+    held = [LogFrequencyFilter({i: build_segment(keys[part == i], np.full((part == i).sum(), 5)).tobytes() for i in range(first, last + 1)})
+            for first, last in rounds]
+    filters, asked = [spark.sparkContext.broadcast(h) for h in held], np.tile(keys, 20)
+    tracemalloc.start()
+    try:
+        found = bloom_lm.rounded_counts(rounds, filters, asked)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found == np.tile(np.where(part < 128, held[0].count(keys), held[1].count(keys)), 20)).all() and found.min() > 1
+    assert peak < 32 * len(asked)
+
+
 def test_large_corpora_have_more_segments(spark, monkeypatch):
     df = spark.createDataFrame([(i, f"w{i % 7} w{i % 5} common w{i}") for i in range(300)], "doc_id long, text string")
     monkeypatch.setattr(bloom_lm, "FREQUENT_WORDS", 3)
